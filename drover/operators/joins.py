@@ -1,0 +1,24 @@
+"""Join helpers.
+
+Lookups are broadcast only after their size is checked: a lookup that stays
+under the row bound is shipped to every task, a larger one falls back to a
+shuffled join chosen by Catalyst and AQE.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are broadcast; catalogs hold a few dozen.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows, else leave it to the planner.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for the
+    small lookups it is meant for.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
