@@ -1,0 +1,3 @@
+"""Reference SQL for DuckDB that states what some queries return, used to test them."""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drover import config
-from drover.operators import clean, rollup, summary
+from drover.operators import clean, forecast, forecast_tables, insights, reporting, rollup, summary
+from drover.sources import storage
 from drover.sources.tables import Archive
 
 
@@ -45,6 +46,16 @@ class Tables:
         self.settings = settings
         self.archive = Archive(spark, root)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Cut the lineage of a small table that several later steps read.
+
+        ``checkpoint`` writes it to the session's shared checkpoint folder, so
+        later steps read those files instead of recomputing the cleaning
+        chain, and the files survive the loss of an executor.
+        """
+        storage.shared_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def _released(self, df: DataFrame) -> DataFrame:
         if self.as_of is None:
             return df
@@ -88,4 +99,124 @@ class Tables:
 
     @cached_property
     def market_summary(self) -> DataFrame:
-        return summary.market_summary(self.exports_quarterly, self.production_latest, self.settings.core_products)
+        return self._keep(
+            summary.market_summary(self.exports_quarterly, self.production_latest, self.settings.core_products))
+
+
+class Report(Tables):
+    """The report layer over :class:`Tables`: totals, insights, forecasts and cards, all lazy."""
+
+    def __init__(self, *args, forecast_year: int | None = None, **kwargs):
+        super().__init__(*args, **kwargs)
+        self.forecast_year = forecast_year
+
+    # ------------------------------------------------------------ totals
+
+    @cached_property
+    def monthly_totals(self) -> DataFrame:
+        return self._keep(rollup.monthly_product_totals(self.exports_clean, self.settings.mix_products))
+
+    @cached_property
+    def quarterly_totals(self) -> DataFrame:
+        return rollup.quarterly_product_totals(self.exports_quarterly, self.settings.core_products)
+
+    @cached_property
+    def national_totals(self) -> DataFrame:
+        return rollup.national_quarterly_totals(self.production_latest, self.settings.core_products)
+
+    @cached_property
+    def annual(self) -> DataFrame:
+        return self._keep(rollup.annual_market_totals(self.market_summary))
+
+    @cached_property
+    def destination_totals(self) -> DataFrame:
+        return self._keep(rollup.destination_year_totals(self.exports_clean, self.settings.core_products))
+
+    # ------------------------------------------------------------ insights
+
+    @cached_property
+    def years(self) -> DataFrame:
+        return insights.comparison_years(self.annual)
+
+    @cached_property
+    def exports_yoy(self) -> DataFrame:
+        return insights.exports_yoy(self.annual, self.years)
+
+    @cached_property
+    def production_yoy(self) -> DataFrame:
+        return insights.production_yoy(self.annual, self.years)
+
+    @cached_property
+    def export_share_change(self) -> DataFrame:
+        return insights.export_share_change(self.annual, self.years)
+
+    @cached_property
+    def product_mix_share(self) -> DataFrame:
+        return insights.product_mix_share(self.exports_clean, self.years, self.settings.mix_products)
+
+    @cached_property
+    def destination_concentration(self) -> DataFrame:
+        s = self.settings
+        return insights.destination_concentration(self.destination_totals, self.years, s.concentration_k,
+                                                  s.concentration_threshold)
+
+    @cached_property
+    def destination_yoy(self) -> DataFrame:
+        return insights.destination_yoy(self.destination_totals, self.years)
+
+    @cached_property
+    def destination_gainers(self) -> DataFrame:
+        return insights.destination_gainers(self.destination_yoy, self.settings.movers_k)
+
+    @cached_property
+    def destination_decliners(self) -> DataFrame:
+        return insights.destination_decliners(self.destination_yoy, self.settings.movers_k)
+
+    @cached_property
+    def market_insights(self) -> DataFrame:
+        return insights.market_insights(
+            self.exports_yoy, self.production_yoy, self.export_share_change, self.destination_concentration,
+            self.destination_gainers, self.destination_decliners, self.product_mix_share,
+            self.settings.core_products, self.settings.mix_products,
+        )
+
+    @cached_property
+    def key_findings(self) -> DataFrame:
+        return reporting.key_findings(self.market_insights, self.settings.findings_n)
+
+    # ------------------------------------------------------------ forecasts
+
+    @cached_property
+    def horizon(self) -> DataFrame:
+        years = forecast_tables.history_years(self.monthly_totals, self.market_summary, self.settings.core_products)
+        return forecast.horizon(years, self.forecast_year)
+
+    @cached_property
+    def forecast_year_frame(self) -> DataFrame:
+        return forecast_tables.forecast_year_frame(self.horizon)
+
+    @cached_property
+    def monthly_exports_forecast(self) -> DataFrame:
+        return forecast_tables.forecast_monthly_exports(
+            self.monthly_totals, self.forecast_year_frame, self.settings.scenario_pct, self.settings.core_products)
+
+    @cached_property
+    def quarterly_production_forecast(self) -> DataFrame:
+        return forecast_tables.forecast_quarterly_production(
+            self.market_summary, self.forecast_year_frame, self.settings.scenario_pct, self.settings.core_products)
+
+    @cached_property
+    def forecast_rollup(self) -> DataFrame:
+        return forecast_tables.forecast_rollup(self.monthly_exports_forecast, self.quarterly_production_forecast)
+
+    @cached_property
+    def forecast_export_share(self) -> DataFrame:
+        return forecast_tables.forecast_export_share(self.forecast_rollup, self.quarterly_production_forecast)
+
+    @cached_property
+    def market_forecast(self) -> DataFrame:
+        return forecast_tables.market_forecast(self.monthly_exports_forecast, self.quarterly_production_forecast)
+
+    @cached_property
+    def forecast_cards(self) -> DataFrame:
+        return forecast_tables.forecast_base_cards(self.market_forecast)

@@ -1,0 +1,123 @@
+"""A stored clean export table that releases are merged into, one batch at a time.
+
+The latest-release rule is a maximum over a total order (release, file,
+column, row), so merging is associative, commutative and idempotent: any
+order of arrival, any batching and any repeated batch give the full-rebuild
+result, and an older release can never replace a newer one.
+
+Layout under the store folder:
+
+* ``data/v=<n>/year=<Y>``: the rows of report year ``Y`` as written by commit ``n``;
+* ``log``: one row per committed batch and year it touched (``version``,
+  ``batch``, ``year``, ``path``), appended after the data is written.
+
+A batch rewrites only the years it touches, so its cost follows the batch,
+not the table. A crash between writing data and appending the log leaves an
+uncommitted folder that the next commit of that version overwrites; readers
+only follow the log.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from drover.operators.clean import CELL_POSITION, EXPORT_COLUMNS
+from drover.operators.revisions import EXPORT_KEY, latest_by
+
+STATE_COLUMNS = (*EXPORT_COLUMNS, *CELL_POSITION)
+STATE_SCHEMA = T.StructType([
+    T.StructField("release_month", T.StringType()),
+    T.StructField("report_month", T.DateType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("quarter", T.StringType()),
+    T.StructField("destination", T.StringType()),
+    T.StructField("metric_name", T.StringType()),
+    T.StructField("product", T.StringType()),
+    T.StructField("metric_group", T.StringType()),
+    T.StructField("unit", T.StringType()),
+    T.StructField("period_type", T.StringType()),
+    T.StructField("report_scope", T.StringType()),
+    T.StructField("is_cumulative", T.IntegerType()),
+    T.StructField("tonnes", T.DoubleType()),
+    T.StructField("source_file", T.StringType()),
+    T.StructField("col_idx", T.IntegerType()),
+    T.StructField("row_idx", T.IntegerType()),
+])
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+])
+
+
+class ExportStore:
+    """Versioned, year-partitioned store of the latest clean export rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.log_path = f"{self.path}/log"
+        self._log = self._read_log()
+
+    def _read_log(self) -> list[tuple]:
+        """The commit log; one row per committed batch and year, so it stays small."""
+        try:
+            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+        except AnalysisException:
+            return []
+        return [(r["version"], r["batch"], r["year"], r["path"]) for r in rows]
+
+    def applied_batches(self) -> set[str]:
+        """Batches already committed."""
+        return {b for _, b, _, _ in self._log}
+
+    def _manifest(self) -> dict[int, str]:
+        """Path of the newest committed version of each year."""
+        newest: dict[int, tuple[int, str]] = {}
+        for version, _, year, path in self._log:
+            if path is not None and (year not in newest or newest[year][0] < version):
+                newest[year] = (version, path)
+        return {y: p for y, (_, p) in newest.items()}
+
+    def _next_version(self) -> int:
+        return max((v for v, _, _, _ in self._log), default=-1) + 1
+
+    def read(self, years: list[int] | None = None) -> DataFrame | None:
+        """The stored rows, optionally only of some report years; None when empty."""
+        paths = [p for y, p in sorted(self._manifest().items()) if years is None or y in years]
+        if not paths:
+            return None
+        base = self.spark.read
+        frames = [base.option("basePath", p.rsplit("/year=", 1)[0]).parquet(p) for p in paths]
+        return reduce(lambda a, b: a.unionByName(b), frames).select(*STATE_COLUMNS)
+
+    def merge(self, rows: DataFrame, batch: str) -> bool:
+        """Merge cleaned rows (with cell positions) of one batch; False if it was applied before."""
+        if batch in self.applied_batches():
+            return False
+        rows = rows.select(*STATE_COLUMNS)
+        years = sorted(r["year"] for r in rows.select("year").distinct().collect())
+        version = self._next_version()
+        current = self.read(years)
+        merged = rows if current is None else current.unionByName(rows)
+        merged = latest_by(merged, EXPORT_KEY, extra_order=[F.col("tonnes").desc()])
+        target = f"{self.path}/data/v={version}"
+        if years:
+            merged.write.mode("overwrite").partitionBy("year").parquet(target)
+        log_rows = [(version, batch, int(y), f"{target}/year={y}") for y in years] or [(version, batch, None, None)]
+        self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._log.extend(log_rows)
+        return True
+
+    def table(self) -> DataFrame:
+        """The clean export table as stored, without the cell positions."""
+        current = self.read()
+        if current is None:
+            return self.spark.createDataFrame([], STATE_SCHEMA).select(*EXPORT_COLUMNS)
+        return current.select(*EXPORT_COLUMNS)
