@@ -246,3 +246,113 @@ def data_window_filter(df: DataFrame, date_col: str, start: str | None, end: str
     lo = F.make_date(F.lit(sy), F.lit(sm), F.lit(1))
     hi = F.last_day(F.make_date(F.lit(ey), F.lit(em), F.lit(1)))
     return df.filter(F.col(date_col).between(lo, hi))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over the raw tables (registered as views under their
+# names) that state what the cleaning jobs return. Tests run them beside the
+# Spark jobs. The ``*_CTE`` fragments are reused by the SQL of later steps.
+
+EXPORT_ROWS_CTE = r"""
+export_parsed AS (
+    SELECT
+        release_month, source_file, row_idx, col_idx,
+        regexp_extract(report_title,
+            '(January|February|March|April|May|June|July|August|September|October|November|December)\s+([0-9]{4})',
+            1) AS month_name,
+        regexp_extract(report_title,
+            '(January|February|March|April|May|June|July|August|September|October|November|December)\s+([0-9]{4})',
+            2) AS year_text,
+        regexp_replace(destination, '^\s+|\s+$', '', 'g') AS destination,
+        regexp_replace(regexp_replace(metric_name, '\s+', ' ', 'g'), '^ | $', '', 'g') AS metric_name,
+        CASE WHEN regexp_full_match(amount, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN CAST(amount AS DOUBLE) END AS tonnes,
+        lower(source_file) AS lower_file
+    FROM export_obs
+    WHERE regexp_full_match(release_month, '[0-9]{4}-(0[1-9]|1[0-2])')
+),
+export_rows AS (
+    SELECT
+        p.release_month, p.source_file, p.row_idx, p.col_idx,
+        make_date(CAST(p.year_text AS INTEGER),
+                  list_position(['January', 'February', 'March', 'April', 'May', 'June', 'July',
+                                 'August', 'September', 'October', 'November', 'December'], p.month_name),
+                  1) AS report_month,
+        p.destination, p.metric_name, c.product, c.metric_group, c.unit,
+        CASE WHEN lower_file LIKE '%m57dest%' THEN 'monthly' WHEN lower_file LIKE '%c57dest%' THEN 'monthly_release'
+             WHEN lower_file LIKE '%f57dest%' THEN 'monthly_release' ELSE 'unknown' END AS period_type,
+        CASE WHEN lower_file LIKE '%m57dest%' THEN 'monthly_flow' WHEN lower_file LIKE '%c57dest%' THEN 'calendar_ytd'
+             WHEN lower_file LIKE '%f57dest%' THEN 'fiscal_ytd' ELSE 'unknown' END AS report_scope,
+        CASE WHEN lower_file LIKE '%m57dest%' THEN 0 WHEN lower_file LIKE '%c57dest%' THEN 1
+             WHEN lower_file LIKE '%f57dest%' THEN 1 ELSE 0 END AS is_cumulative,
+        p.tonnes
+    FROM export_parsed p
+    JOIN metric_catalog c ON c.metric_name = p.metric_name
+    WHERE p.tonnes > 0
+      AND NOT coalesce(p.destination = ''
+                       OR p.destination IN ('Total Aus', 'All Other Countries')
+                       OR regexp_matches(p.destination, '^(?i)(total|other)\s'), false)
+)"""
+
+CLEAN_EXPORTS_CTE = EXPORT_ROWS_CTE + r""",
+clean_exports AS (
+    SELECT
+        release_month, report_month, year(report_month) AS year,
+        CAST(year(report_month) AS VARCHAR) || 'Q' || CAST(quarter(report_month) AS VARCHAR) AS quarter,
+        destination, metric_name, product, metric_group, unit, period_type, report_scope, is_cumulative,
+        tonnes, source_file
+    FROM export_rows
+    QUALIFY row_number() OVER (
+        PARTITION BY report_month, destination, metric_name
+        ORDER BY release_month DESC, source_file DESC, col_idx DESC, row_idx DESC) = 1
+)"""
+
+CLEAN_EXPORTS_SQL = "WITH" + CLEAN_EXPORTS_CTE + "\nSELECT * FROM clean_exports"
+
+PRODUCTION_ARCHIVE_CTE = r"""
+production_parts AS (
+    SELECT
+        o.release_month, o.source_file, o.row_idx, o.col_idx, o.series_type, o.series_id,
+        w.product, w.metric_group, w.unit,
+        list_filter(list_transform(string_split(o.description, ';'),
+                                   lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '') AS parts,
+        CASE WHEN regexp_full_match(regexp_replace(o.date_text, '^\s+|\s+$', '', 'g'),
+                                    '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?')
+             THEN TRY_CAST(substr(regexp_replace(o.date_text, '^\s+|\s+$', '', 'g'), 1, 10) AS DATE) END AS date,
+        CASE WHEN regexp_full_match(regexp_replace(o.value_text, '^\s+|\s+$', '', 'g'),
+                                    '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+             THEN CAST(regexp_replace(o.value_text, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS value
+    FROM production_obs o
+    JOIN workbook_catalog w ON w.stem = regexp_replace(o.source_file, '\.xlsx$', '')
+    WHERE regexp_full_match(o.release_month, '[0-9]{4}-(0[1-9]|1[0-2])')
+      AND o.series_type = 'Original'
+),
+production_archive AS (
+    SELECT
+        release_month, date,
+        CAST(year(date) AS VARCHAR) || 'Q' || CAST(quarter(date) AS VARCHAR) AS quarter,
+        CAST(date_trunc('quarter', date) AS DATE) AS quarter_start_date,
+        CAST(last_day(date_trunc('quarter', date) + INTERVAL 2 MONTH) AS DATE) AS quarter_end_date,
+        year(date) AS year, product, metric_group, unit, 'quarterly' AS period_type,
+        parts[1] AS measure, parts[2] AS animal,
+        CASE WHEN parts[3] = 'Total (State)' THEN 'Australia' ELSE parts[3] END AS state,
+        series_type, series_id, value, source_file, row_idx, col_idx
+    FROM production_parts
+    WHERE date IS NOT NULL AND value IS NOT NULL AND parts[3] IS NOT NULL
+)"""
+
+PRODUCTION_COLUMN_LIST = ", ".join(PRODUCTION_COLUMNS)
+
+PRODUCTION_ARCHIVE_SQL = "WITH" + PRODUCTION_ARCHIVE_CTE + f"\nSELECT {PRODUCTION_COLUMN_LIST} FROM production_archive"
+
+CLEAN_PRODUCTION_CTE = PRODUCTION_ARCHIVE_CTE + f""",
+clean_production AS (
+    SELECT {PRODUCTION_COLUMN_LIST}
+    FROM production_archive
+    QUALIFY row_number() OVER (
+        PARTITION BY date, series_id
+        ORDER BY release_month DESC, source_file DESC, col_idx DESC, row_idx DESC) = 1
+)"""
+
+CLEAN_PRODUCTION_SQL = "WITH" + CLEAN_PRODUCTION_CTE + "\nSELECT * FROM clean_production"
