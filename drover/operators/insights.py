@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.functions import columns as C
+from drover.operators.summary import ANNUAL_MARKET_TOTALS_CTE
 
 INSIGHT_COLUMNS = (
     "insight_id", "category", "metric", "product", "period", "comparison_period", "value",
@@ -391,3 +392,137 @@ def market_insights(
     # The stacked insights are a few rows per product, so one ordered window is cheap.
     w = Window.orderBy("_section", "_product_order", "_slot", "insight_id")
     return stacked.withColumn("sort_order", F.row_number().over(w).cast("int")).select(*INSIGHT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements that state what the insight kinds return. The comparison
+# years fragment already carries the clean export table.
+
+
+def _growth_case(pct: str) -> str:
+    return (f"CASE WHEN {pct} IS NULL OR isnan({pct}) THEN 'not_available' WHEN {pct} >= 10 THEN 'strong_growth' "
+            f"WHEN {pct} >= 3 THEN 'growth' WHEN {pct} <= -10 THEN 'strong_decline' "
+            f"WHEN {pct} <= -3 THEN 'decline' ELSE 'stable' END")
+
+
+def _points_case(points: str) -> str:
+    return (f"CASE WHEN {points} IS NULL OR isnan({points}) THEN 'not_available' WHEN {points} >= 3 THEN 'rising' "
+            f"WHEN {points} <= -3 THEN 'falling' ELSE 'stable' END")
+
+
+COMPARISON_YEARS_CTE = ANNUAL_MARKET_TOTALS_CTE + r""",
+comparison_years AS (
+    SELECT CAST(max(year) AS INTEGER) AS current_year, CAST(max(year) - 1 AS INTEGER) AS previous_year
+    FROM annual_market_totals
+)"""
+
+COMPARISON_YEARS_SQL = "WITH" + COMPARISON_YEARS_CTE + "\nSELECT * FROM comparison_years"
+
+
+def _yoy_sql(measure: str, suffix: str) -> str:
+    pct = "CASE WHEN p.{m} <> 0 THEN (c.{m} / p.{m} - 1) * 100 END".format(m=measure)
+    return "WITH" + COMPARISON_YEARS_CTE + f"""
+SELECT c.product || '_{suffix}_' || y.current_year AS insight_id, c.product,
+       CAST(y.current_year AS VARCHAR) AS period, CAST(y.previous_year AS VARCHAR) AS comparison_period,
+       c.{measure} AS value, p.{measure} AS comparison_value, c.{measure} - p.{measure} AS change_value,
+       {pct} AS change_pct, {_growth_case(pct)} AS direction
+FROM comparison_years y
+JOIN annual_market_totals c ON c.year = y.current_year
+JOIN annual_market_totals p ON p.year = y.previous_year AND p.product = c.product
+WHERE c.product IN ('beef', 'lamb')"""
+
+
+EXPORTS_YOY_SQL = _yoy_sql("exports_tonnes", "exports_yoy")
+PRODUCTION_YOY_SQL = _yoy_sql("production_tonnes", "production_yoy")
+
+EXPORT_SHARE_CHANGE_SQL = "WITH" + COMPARISON_YEARS_CTE + f"""
+SELECT c.product || '_export_share_' || y.current_year AS insight_id, c.product,
+       c.export_share_pct AS value, p.export_share_pct AS comparison_value,
+       c.export_share_pct - p.export_share_pct AS change_value, CAST(NULL AS DOUBLE) AS change_pct,
+       {_points_case("(c.export_share_pct - p.export_share_pct)")} AS direction
+FROM comparison_years y
+JOIN annual_market_totals c ON c.year = y.current_year
+JOIN annual_market_totals p ON p.year = y.previous_year AND p.product = c.product
+WHERE c.product IN ('beef', 'lamb')"""
+
+PRODUCT_MIX_SHARE_SQL = "WITH" + COMPARISON_YEARS_CTE + f""",
+mix AS (
+    SELECT year, product, sum(tonnes) AS tonnes FROM clean_exports
+    WHERE product IN ('beef', 'lamb', 'mutton') GROUP BY year, product
+),
+mix_share AS (SELECT year, product, tonnes / sum(tonnes) OVER (PARTITION BY year) * 100 AS share FROM mix),
+mix_products AS (SELECT unnest(['beef', 'lamb', 'mutton']) AS product),
+shares AS (
+    SELECT y.current_year, y.previous_year, m.product,
+           coalesce(c.share, 0) AS value, coalesce(p.share, 0) AS comparison_value
+    FROM comparison_years y CROSS JOIN mix_products m
+    LEFT JOIN mix_share c ON c.year = y.current_year AND c.product = m.product
+    LEFT JOIN mix_share p ON p.year = y.previous_year AND p.product = m.product
+    WHERE EXISTS (SELECT 1 FROM mix WHERE year = y.current_year)
+      AND EXISTS (SELECT 1 FROM mix WHERE year = y.previous_year)
+)
+SELECT product || '_export_mix_share_' || current_year AS insight_id, product, value, comparison_value,
+       value - comparison_value AS change_value, CAST(NULL AS DOUBLE) AS change_pct,
+       {_points_case("(value - comparison_value)")} AS direction
+FROM shares"""
+
+DESTINATION_TOTALS_CTE = COMPARISON_YEARS_CTE + r""",
+destination_year_totals AS (
+    SELECT year, product, destination, sum(tonnes) AS tonnes FROM clean_exports
+    WHERE product IN ('beef', 'lamb') AND destination IS NOT NULL
+    GROUP BY year, product, destination
+)"""
+
+DESTINATION_CONCENTRATION_SQL = "WITH" + DESTINATION_TOTALS_CTE + r""",
+ranked AS (
+    SELECT d.*, y.current_year,
+           row_number() OVER (PARTITION BY d.product ORDER BY d.tonnes DESC, d.destination ASC) AS rank
+    FROM destination_year_totals d JOIN comparison_years y ON d.year = y.current_year
+),
+per_product AS (
+    SELECT product, current_year, sum(tonnes) AS total,
+           sum(tonnes) FILTER (WHERE rank <= 4) AS top,
+           string_agg(destination, ', ' ORDER BY rank) FILTER (WHERE rank <= 4) AS top_destinations
+    FROM ranked GROUP BY product, current_year
+)
+SELECT product || '_top4_destination_share_' || current_year AS insight_id, product,
+       CASE WHEN total <> 0 THEN top / total * 100 END AS value, top_destinations,
+       CASE WHEN total <> 0 AND top / total * 100 >= 60 THEN 'high_concentration' ELSE 'balanced' END AS direction
+FROM per_product"""
+
+DESTINATION_YOY_CTE = DESTINATION_TOTALS_CTE + r""",
+destination_yoy AS (
+    SELECT d.product, d.destination,
+           coalesce(sum(d.tonnes) FILTER (WHERE d.year = y.previous_year), 0) AS previous_tonnes,
+           coalesce(sum(d.tonnes) FILTER (WHERE d.year = y.current_year), 0) AS current_tonnes,
+           y.current_year
+    FROM destination_year_totals d JOIN comparison_years y ON d.year IN (y.current_year, y.previous_year)
+    WHERE EXISTS (SELECT 1 FROM destination_year_totals WHERE year = y.current_year)
+      AND EXISTS (SELECT 1 FROM destination_year_totals WHERE year = y.previous_year)
+    GROUP BY d.product, d.destination, y.current_year
+)"""
+
+DESTINATION_YOY_SQL = "WITH" + DESTINATION_YOY_CTE + r"""
+SELECT product, destination, previous_tonnes, current_tonnes, current_tonnes - previous_tonnes AS change,
+       CASE WHEN previous_tonnes <> 0 THEN (current_tonnes / previous_tonnes - 1) * 100 END AS change_pct
+FROM destination_yoy"""
+
+
+def _movers_sql(order: str, label: str) -> str:
+    pct = "CASE WHEN previous_tonnes <> 0 THEN (current_tonnes / previous_tonnes - 1) * 100 END"
+    return "WITH" + DESTINATION_YOY_CTE + f""",
+ranked AS (
+    SELECT *, current_tonnes - previous_tonnes AS change, {pct} AS change_pct,
+           CAST(row_number() OVER (PARTITION BY product
+                                   ORDER BY current_tonnes - previous_tonnes {order}, destination ASC) AS INTEGER)
+               AS rank
+    FROM destination_yoy
+)
+SELECT product || '_{label}_' || rank || '_' || current_year AS insight_id, product, rank, destination,
+       change, change_pct, {_growth_case("change_pct")} AS direction
+FROM ranked WHERE rank <= 3"""
+
+
+DESTINATION_GAINERS_SQL = _movers_sql("DESC", "destination_gain")
+DESTINATION_DECLINERS_SQL = _movers_sql("ASC", "destination_decline")

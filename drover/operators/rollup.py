@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.functions import columns as C
+from drover.operators.clean import CLEAN_EXPORTS_CTE, CLEAN_PRODUCTION_CTE
 
 QUARTERLY_GRAIN = ("quarter", "destination", "product", "metric_group", "unit")
 
@@ -113,3 +114,57 @@ def annual_market_totals(summary: DataFrame) -> DataFrame:
         F.coalesce(F.sum("slaughter_value"), F.lit(0.0)).alias("slaughter_value"),
     )
     return annual.withColumn("export_share_pct", C.safe_ratio_pct("exports_tonnes", "production_tonnes"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements that state what the rollups return, built on the cleaning
+# fragments of :mod:`drover.operators.clean`.
+
+
+EXPORTS_QUARTERLY_CTE = CLEAN_EXPORTS_CTE + r""",
+exports_quarterly AS (
+    SELECT
+        CAST(substr(quarter, 1, 4) AS INTEGER) AS year, quarter,
+        make_date(CAST(substr(quarter, 1, 4) AS INTEGER), CAST(substr(quarter, 6, 1) AS INTEGER) * 3 - 2, 1)
+            AS quarter_start_date,
+        last_day(make_date(CAST(substr(quarter, 1, 4) AS INTEGER), CAST(substr(quarter, 6, 1) AS INTEGER) * 3, 1))
+            AS quarter_end_date,
+        destination, product, metric_group, unit,
+        'quarterly' AS period_type, 'quarterly_sum_from_monthly_flow' AS report_scope, 0 AS is_cumulative,
+        count(DISTINCT report_month) AS months_included,
+        CASE WHEN count(DISTINCT report_month) = 3 THEN 1 ELSE 0 END AS is_complete_quarter,
+        min(report_month) AS min_report_month, max(report_month) AS max_report_month,
+        count(DISTINCT source_file) AS source_file_count,
+        sum(tonnes) AS tonnes
+    FROM clean_exports
+    WHERE report_scope = 'monthly_flow' AND is_cumulative = 0 AND destination IS NOT NULL
+    GROUP BY quarter, destination, product, metric_group, unit
+)"""
+
+EXPORTS_QUARTERLY_SQL = "WITH" + EXPORTS_QUARTERLY_CTE + "\nSELECT * FROM exports_quarterly"
+
+MONTHLY_PRODUCT_TOTALS_SQL = "WITH" + CLEAN_EXPORTS_CTE + r"""
+SELECT report_month, strftime(report_month, '%Y-%m') AS period, product, sum(tonnes) AS tonnes
+FROM clean_exports
+WHERE product IN ('beef', 'lamb', 'mutton')
+GROUP BY report_month, product"""
+
+QUARTERLY_PRODUCT_TOTALS_SQL = "WITH" + EXPORTS_QUARTERLY_CTE + r"""
+SELECT quarter, product, sum(tonnes) AS tonnes
+FROM exports_quarterly
+WHERE product IN ('beef', 'lamb')
+GROUP BY quarter, product"""
+
+NATIONAL_QUARTERLY_TOTALS_SQL = "WITH" + CLEAN_PRODUCTION_CTE + r"""
+SELECT quarter, product, metric_group, sum(value) AS value
+FROM clean_production
+WHERE state = 'Australia' AND product IN ('beef', 'lamb')
+  AND ((metric_group = 'production' AND unit = 'tonnes') OR metric_group = 'slaughter')
+GROUP BY quarter, product, metric_group"""
+
+DESTINATION_YEAR_TOTALS_SQL = "WITH" + CLEAN_EXPORTS_CTE + r"""
+SELECT year, product, destination, sum(tonnes) AS tonnes
+FROM clean_exports
+WHERE product IN ('beef', 'lamb') AND destination IS NOT NULL
+GROUP BY year, product, destination"""

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.operators import rollup
+from drover.operators.clean import CLEAN_PRODUCTION_CTE
+from drover.operators.rollup import EXPORTS_QUARTERLY_CTE
 
 SUMMARY_KEY = ["quarter", "product"]
 
@@ -61,3 +63,83 @@ def market_summary_all_products(
         .join(slaughter, SUMMARY_KEY, "full")
         .select(*SUMMARY_KEY, "exports_tonnes", "production_tonnes", "slaughter_head")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+
+MARKET_SUMMARY_CTE = EXPORTS_QUARTERLY_CTE + "," + CLEAN_PRODUCTION_CTE + r""",
+summary_exports AS (
+    SELECT quarter, product, sum(tonnes) AS exports_tonnes
+    FROM exports_quarterly WHERE product IN ('beef', 'lamb') GROUP BY quarter, product
+),
+summary_production AS (
+    SELECT quarter, product, sum(value) AS production_tonnes
+    FROM clean_production
+    WHERE state = 'Australia' AND product IN ('beef', 'lamb') AND metric_group = 'production' AND unit = 'tonnes'
+    GROUP BY quarter, product
+),
+summary_slaughter AS (
+    SELECT quarter, product, sum(value) AS slaughter_value
+    FROM clean_production
+    WHERE state = 'Australia' AND product IN ('beef', 'lamb') AND metric_group = 'slaughter'
+    GROUP BY quarter, product
+),
+market_summary AS (
+    SELECT coalesce(e.quarter, p.quarter) AS quarter, coalesce(e.product, p.product) AS product,
+           e.exports_tonnes, p.production_tonnes, s.slaughter_value
+    FROM summary_exports e
+    FULL OUTER JOIN summary_production p ON e.quarter = p.quarter AND e.product = p.product
+    LEFT JOIN summary_slaughter s
+        ON s.quarter = coalesce(e.quarter, p.quarter) AND s.product = coalesce(e.product, p.product)
+)"""
+
+MARKET_SUMMARY_SQL = "WITH" + MARKET_SUMMARY_CTE + "\nSELECT * FROM market_summary"
+
+MARKET_SUMMARY_ALL_PRODUCTS_SQL = "WITH" + EXPORTS_QUARTERLY_CTE + "," + CLEAN_PRODUCTION_CTE + r""",
+all_exports AS (
+    SELECT quarter, product, sum(tonnes) AS exports_tonnes FROM exports_quarterly GROUP BY quarter, product
+),
+all_production AS (
+    SELECT quarter, product, sum(value) AS production_tonnes
+    FROM clean_production
+    WHERE state = 'Australia' AND metric_group = 'production' AND unit = 'tonnes'
+    GROUP BY quarter, product
+),
+all_slaughter AS (
+    SELECT quarter, product, sum(value) AS slaughter_head
+    FROM clean_production
+    WHERE state = 'Australia' AND metric_group = 'slaughter' AND unit = 'thousand_head'
+    GROUP BY quarter, product
+),
+keys AS (
+    SELECT quarter, product FROM all_exports UNION SELECT quarter, product FROM all_production
+    UNION SELECT quarter, product FROM all_slaughter
+)
+SELECT k.quarter, k.product, e.exports_tonnes, p.production_tonnes, s.slaughter_head
+FROM keys k
+LEFT JOIN all_exports e USING (quarter, product)
+LEFT JOIN all_production p USING (quarter, product)
+LEFT JOIN all_slaughter s USING (quarter, product)"""
+
+ANNUAL_MARKET_TOTALS_CTE = MARKET_SUMMARY_CTE + r""",
+annual_market_totals AS (
+    SELECT year, product, exports_tonnes, production_tonnes, slaughter_value,
+           CASE WHEN production_tonnes <> 0 THEN exports_tonnes / production_tonnes * 100 END AS export_share_pct
+    FROM (
+        SELECT CAST(substr(quarter, 1, 4) AS INTEGER) AS year, product,
+               coalesce(sum(exports_tonnes), 0) AS exports_tonnes,
+               coalesce(sum(production_tonnes), 0) AS production_tonnes,
+               coalesce(sum(slaughter_value), 0) AS slaughter_value
+        FROM market_summary GROUP BY 1, 2
+    )
+)"""
+
+ANNUAL_MARKET_TOTALS_SQL = "WITH" + ANNUAL_MARKET_TOTALS_CTE + "\nSELECT * FROM annual_market_totals"
+
+# Releases after the cut-off are hidden by shadowing both raw tables.
+AS_OF_MARKET_SUMMARY_SQL = (
+    "WITH export_obs AS (SELECT * FROM main.export_obs WHERE release_month <= '2020-06'),\n"
+    "production_obs AS (SELECT * FROM main.production_obs WHERE release_month <= '2020-06'),"
+    + MARKET_SUMMARY_CTE + "\nSELECT * FROM market_summary"
+)
