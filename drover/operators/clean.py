@@ -356,3 +356,22 @@ clean_production AS (
 )"""
 
 CLEAN_PRODUCTION_SQL = "WITH" + CLEAN_PRODUCTION_CTE + "\nSELECT * FROM clean_production"
+
+RELEASE_REVISION_IMPACT_SQL = "WITH" + EXPORT_ROWS_CTE + r""",
+per_release AS (
+    SELECT * FROM export_rows
+    QUALIFY row_number() OVER (
+        PARTITION BY release_month, report_month, destination, metric_name
+        ORDER BY source_file DESC, col_idx DESC, row_idx DESC, tonnes DESC) = 1
+),
+compared AS (
+    SELECT release_month, tonnes,
+           lag(tonnes) OVER (PARTITION BY report_month, destination, metric_name ORDER BY release_month) AS previous
+    FROM per_release
+)
+SELECT release_month,
+       count(*) FILTER (WHERE previous IS NOT NULL AND tonnes <> previous) AS revised_keys,
+       count(*) FILTER (WHERE previous IS NOT NULL AND tonnes = previous) AS unchanged_keys,
+       coalesce(sum(tonnes - previous), 0) AS net_change_tonnes
+FROM compared
+GROUP BY release_month"""

@@ -8,6 +8,9 @@ input order.
 ``row_number() = 1`` over the key lets Spark plan a partial
 ``WindowGroupLimit`` before the shuffle, so each map task forwards at most one
 row per key: a key that holds a third of all rows still moves one row per task.
+
+:func:`revision_impact` measures how much each release changed figures that
+an earlier release had already published.
 """
 
 from __future__ import annotations
@@ -41,3 +44,35 @@ def latest_release_production(obs: DataFrame, keys: Sequence[str] = PRODUCTION_K
 def latest_release_exports(rows: DataFrame, keys: Sequence[str] = EXPORT_KEY) -> DataFrame:
     """Latest revision per (report_month, destination, metric_name) of clean export rows."""
     return latest_by(rows, keys, extra_order=[F.col("tonnes").desc_nulls_last()])
+
+
+def revision_impact(rows: DataFrame, keys: Sequence[str] = EXPORT_KEY) -> DataFrame:
+    """Per release: keys it revised, keys it left unchanged and the net change, against earlier releases.
+
+    ``rows`` are clean export rows of every release with their cell position.
+    Within a release the row that wins the release order stands for the key;
+    it is compared with the winner of the latest earlier release of the same
+    key. Keys a release publishes for the first time are not compared.
+
+    One shuffle on the key does all the work: rows are sorted by release
+    order inside each key, a row is its release's winner when the next row
+    belongs to another release, and the previous winner is the last winner
+    before it. Both windows share the partitioning and the sort, and each key
+    holds at most a few rows per release, so no key can grow a task beyond
+    the number of releases. The per-release totals are combined map-side.
+    """
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in RELEASE_ORDER],
+                                          F.col("tonnes").asc_nulls_first())
+    nxt = F.lead("release_month").over(w)
+    flagged = rows.select(*keys, *RELEASE_ORDER, "tonnes").withColumn(
+        "_winner", nxt.isNull() | (nxt != F.col("release_month")))
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    compared = flagged.withColumn(
+        "_previous", F.last(F.when(F.col("_winner"), F.col("tonnes")), ignorenulls=True).over(before)
+    ).filter(F.col("_winner"))
+    seen = F.col("_previous").isNotNull()
+    return compared.groupBy("release_month").agg(
+        F.count_if(seen & (F.col("tonnes") != F.col("_previous"))).cast("long").alias("revised_keys"),
+        F.count_if(seen & (F.col("tonnes") == F.col("_previous"))).cast("long").alias("unchanged_keys"),
+        F.coalesce(F.sum(F.when(seen, F.col("tonnes") - F.col("_previous"))), F.lit(0.0)).alias("net_change_tonnes"),
+    )

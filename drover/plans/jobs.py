@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drover import config
-from drover.operators import audit, clean, forecast, forecast_tables, reporting, rollup, summary, warehouse
+from drover.operators import (
+    audit, clean, forecast, forecast_tables, reporting, revisions, rollup, summary, warehouse,
+)
 from drover.plans.context import Report
 from drover.sources import storage, workbooks
 from drover.sources.tables import Archive
@@ -53,6 +55,13 @@ def clean_exports(spark: SparkSession, root: str, month: str | None = None, star
     return storage.write_and_read(df, path, partition_by=["year"])
 
 
+def release_revision_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per release, how many previously published export figures it revised or confirmed, and the net change."""
+    archive = Archive(spark, root)
+    rows = clean.export_rows(archive.export_obs, archive.metric_catalog)
+    return revisions.revision_impact(rows)
+
+
 def production_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every release's typed production rows, stored partitioned by release month."""
     r = _report(spark, root)
