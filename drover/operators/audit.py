@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drover.operators.clean import CLEAN_EXPORTS_CTE, CLEAN_PRODUCTION_CTE
+
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     """Row count and column list of each named table."""
@@ -47,15 +49,25 @@ def distinct_members(production: DataFrame, exports: DataFrame) -> DataFrame:
     return members.join(F.broadcast(counts), "member_type", "inner").select("member_type", "member", "member_count")
 
 
+def rounded_sum(column: str, digits: int = 2) -> F.Column:
+    """Sum rounded half away from zero, exact for inputs of up to six decimals.
+
+    The published figures carry a few decimals, so a double sum can land just
+    below a half and round the wrong way; summing as a decimal keeps the
+    half exact.
+    """
+    return F.round(F.sum(F.col(column).cast("decimal(38,6)")), digits).cast("double")
+
+
 def state_totals(production: DataFrame) -> DataFrame:
     """Total value per state, product, metric group and unit, rounded half away from zero."""
     return production.groupBy("state", "product", "metric_group", "unit").agg(
-        F.round(F.sum("value"), 2).alias("total"))
+        rounded_sum("value").alias("total"))
 
 
 def top_flows(exports: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest (destination, product) flows by rounded tonnes, all products."""
-    flows = exports.groupBy("destination", "product").agg(F.round(F.sum("tonnes"), 2).alias("tonnes"))
+    flows = exports.groupBy("destination", "product").agg(rounded_sum("tonnes").alias("tonnes"))
     ranked = flows.orderBy(F.col("tonnes").desc(), F.col("destination").asc_nulls_last(),
                            F.col("product").asc_nulls_last()).limit(n)
     w = Window.orderBy(F.col("tonnes").desc(), F.col("destination").asc_nulls_last(), F.col("product").asc_nulls_last())
@@ -155,3 +167,98 @@ def constraints(tables: dict[str, tuple[DataFrame, Sequence[str], str]]) -> Data
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements that state what the audits of the clean tables return.
+
+BOTH_CLEAN_CTE = CLEAN_EXPORTS_CTE + "," + CLEAN_PRODUCTION_CTE
+
+PRODUCT_COVERAGE_SQL = "WITH" + BOTH_CLEAN_CTE + r"""
+SELECT 'production' AS fact, product, metric_group, unit, count(*) AS rows, min(date) AS first_date,
+       max(date) AS last_date
+FROM clean_production GROUP BY product, metric_group, unit
+UNION ALL
+SELECT 'exports', product, metric_group, unit, count(*), min(report_month), max(report_month)
+FROM clean_exports GROUP BY product, metric_group, unit"""
+
+DISTINCT_MEMBERS_SQL = "WITH" + BOTH_CLEAN_CTE + r""",
+members AS (
+    SELECT DISTINCT 'state' AS member_type, state AS member FROM clean_production WHERE state IS NOT NULL
+    UNION
+    SELECT DISTINCT 'destination', destination FROM clean_exports WHERE destination IS NOT NULL
+)
+SELECT member_type, member, count(*) OVER (PARTITION BY member_type) AS member_count FROM members"""
+
+STATE_TOTALS_SQL = "WITH" + CLEAN_PRODUCTION_CTE + r"""
+SELECT state, product, metric_group, unit, CAST(round(sum(CAST(value AS DECIMAL(38, 6))), 2) AS DOUBLE) AS total
+FROM clean_production GROUP BY state, product, metric_group, unit"""
+
+TOP_FLOWS_SQL = "WITH" + CLEAN_EXPORTS_CTE + r""",
+flows AS (
+    SELECT destination, product, CAST(round(sum(CAST(tonnes AS DECIMAL(38, 6))), 2) AS DOUBLE) AS tonnes
+    FROM clean_exports GROUP BY destination, product
+)
+SELECT CAST(row_number() OVER (ORDER BY tonnes DESC, destination ASC NULLS LAST, product ASC NULLS LAST)
+            AS INTEGER) AS rank, destination, product, tonnes
+FROM flows
+ORDER BY rank
+LIMIT 20"""
+
+DUPLICATE_KEYS_SQL = "WITH" + BOTH_CLEAN_CTE + r""",
+production_keys AS (
+    SELECT 'production_archive' AS check_name,
+           concat_ws('|', coalesce(CAST(date AS VARCHAR), ''), coalesce(product, ''), coalesce(metric_group, ''),
+                     coalesce(state, ''), coalesce(series_id, '')) AS key_value
+    FROM production_archive
+    UNION ALL
+    SELECT 'production_latest',
+           concat_ws('|', coalesce(CAST(date AS VARCHAR), ''), coalesce(product, ''), coalesce(metric_group, ''),
+                     coalesce(state, ''), coalesce(series_id, ''))
+    FROM clean_production
+    UNION ALL
+    SELECT 'exports_clean',
+           concat_ws('|', coalesce(CAST(report_month AS VARCHAR), ''), coalesce(destination, ''),
+                     coalesce(metric_name, ''))
+    FROM clean_exports
+)
+SELECT check_name, key_value, count(*) AS n FROM production_keys GROUP BY check_name, key_value HAVING count(*) > 1"""
+
+SUPERSEDED_ROWS_SQL = "WITH" + CLEAN_PRODUCTION_CTE + r"""
+SELECT 'archive' AS stage, CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS extra_rows
+FROM (SELECT count(*) AS n FROM production_archive GROUP BY date, series_id)
+UNION ALL
+SELECT 'latest', CAST(coalesce(sum(n - 1), 0) AS BIGINT)
+FROM (SELECT count(*) AS n FROM clean_production GROUP BY date, series_id)"""
+
+PERIOD_MAPPING_SQL = "WITH" + CLEAN_EXPORTS_CTE + r"""
+SELECT DISTINCT release_month, report_month, quarter, report_scope FROM clean_exports"""
+
+VALUE_COUNTS_SQL = "WITH" + CLEAN_EXPORTS_CTE + r"""
+SELECT 'report_month' AS column_name, CAST(report_month AS VARCHAR) AS value, count(*) AS n
+FROM clean_exports GROUP BY 2
+UNION ALL SELECT 'product', product, count(*) FROM clean_exports GROUP BY 2
+UNION ALL SELECT 'metric_group', metric_group, count(*) FROM clean_exports GROUP BY 2
+UNION ALL SELECT 'unit', unit, count(*) FROM clean_exports GROUP BY 2
+UNION ALL SELECT 'report_scope', report_scope, count(*) FROM clean_exports GROUP BY 2"""
+
+QUARTER_TOTALS_SQL = "WITH" + CLEAN_PRODUCTION_CTE + r"""
+SELECT quarter, product, metric_group, unit, sum(value) AS total
+FROM clean_production GROUP BY quarter, product, metric_group, unit"""
+
+PREVIEW_SQL = "WITH" + BOTH_CLEAN_CTE + r"""
+SELECT * FROM (
+    SELECT 'production' AS fact,
+           CAST(row_number() OVER (ORDER BY date, product, state, series_id) AS INTEGER) AS position,
+           date, product, state AS place, value
+    FROM clean_production
+) WHERE position <= 20
+UNION ALL
+SELECT * FROM (
+    SELECT 'exports',
+           CAST(row_number() OVER (ORDER BY report_month, product, destination NULLS FIRST, metric_name) AS INTEGER)
+               AS position,
+           report_month, product, destination, tonnes
+    FROM clean_exports
+) WHERE position <= 20"""
