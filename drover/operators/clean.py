@@ -68,11 +68,14 @@ def export_rows(
     metric_catalog: DataFrame,
     scopes: Sequence[str] | None = None,
     extra_keys: Sequence[str] = (),
+    catalog_fits_broadcast: bool | None = None,
 ) -> DataFrame:
     """Clean export cells of every release, before the latest-release rule.
 
     Keeps the cell position so that revisions can break ties. ``scopes``
-    restricts report scopes before revisions are resolved.
+    restricts report scopes before revisions are resolved. A caller that
+    cleans many batches checks the catalog's size once and passes the answer
+    as ``catalog_fits_broadcast``; by default it is checked here.
     """
     title_month = C.month_from_title("report_title")
     rows = (
@@ -98,7 +101,11 @@ def export_rows(
     )
     if scopes is not None:
         rows = rows.filter(F.col("report_scope").isin(*scopes))
-    catalog = bounded_broadcast(metric_catalog.select("metric_name", "product", "metric_group", "unit"))
+    catalog = metric_catalog.select("metric_name", "product", "metric_group", "unit")
+    if catalog_fits_broadcast is None:
+        catalog = bounded_broadcast(catalog)
+    elif catalog_fits_broadcast:
+        catalog = F.broadcast(catalog)
     return (
         rows.join(catalog, "metric_name", "inner")
         .withColumn("year", F.year("report_month"))

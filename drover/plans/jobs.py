@@ -575,15 +575,22 @@ def cached_report_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_release_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge releases one at a time, in a scrambled order with one repeat, into a fresh store."""
+    """Merge releases one at a time, in a scrambled order with one repeat, into a fresh store.
+
+    The raw export cells are first laid out as one folder per release, the
+    way releases arrive, so each batch reads only its own files.
+    """
     from drover.streaming.releases import upsert_releases
 
     a = Archive(spark, root)
-    releases = [row["release_month"] for row in a.export_obs.select("release_month").distinct()
+    run = storage.fingerprint({"root": root, "run": _run_id()})
+    incoming = storage.table_dir(spark, "upsert", run, "incoming")
+    a.export_obs.write.partitionBy("release_month").parquet(incoming)
+    arrived = spark.read.schema(a.export_obs.schema).parquet(incoming)
+    releases = [row["release_month"] for row in arrived.select("release_month").distinct()
                 .orderBy(F.xxhash64("release_month")).collect()]
     order = releases + releases[:1]
-    store_path = storage.table_dir(spark, "upsert", storage.fingerprint({"root": root, "run": _run_id()}))
-    store = upsert_releases(spark, a.export_obs, a.metric_catalog, store_path, order)
+    store = upsert_releases(spark, arrived, a.metric_catalog, storage.table_dir(spark, "upsert", run, "store"), order)
     return store.table().select(
         "release_month", "report_month", "destination", "metric_name", "product", "report_scope",
         "is_cumulative", "tonnes", "source_file")

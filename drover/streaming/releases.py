@@ -22,15 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drover.operators.clean import export_rows
+from drover.operators.joins import fits_broadcast
+from drover.operators.revisions import EXPORT_KEY, latest_by
 from drover.sources.tables import EXPORT_OBS
-from drover.streaming.store import STATE_COLUMNS, ExportStore
+from drover.streaming.store import STATE_COLUMNS, ExportStore, batch_token
 
 
-def clean_release_rows(export_obs: DataFrame, metric_catalog: DataFrame) -> DataFrame:
+def clean_release_rows(
+    export_obs: DataFrame,
+    metric_catalog: DataFrame,
+    catalog_fits_broadcast: bool | None = None,
+) -> DataFrame:
     """Cleaned rows of a batch, deduplicated within the batch, with cell positions kept."""
-    from drover.operators.revisions import EXPORT_KEY, latest_by
-
-    rows = export_rows(export_obs, metric_catalog)
+    rows = export_rows(export_obs, metric_catalog, catalog_fits_broadcast=catalog_fits_broadcast)
     return latest_by(rows, EXPORT_KEY, extra_order=[F.col("tonnes").desc()]).select(*STATE_COLUMNS)
 
 
@@ -41,11 +45,19 @@ def upsert_releases(
     store_path: str,
     releases: Iterable[str],
 ) -> ExportStore:
-    """Merge the given releases into the store in the given order, each as one batch."""
+    """Merge the given releases into the store in the given order, each as one batch.
+
+    Releases the store has already applied are skipped before any work, so a
+    restarted run resumes after the last committed release.
+    """
     store = ExportStore(spark, store_path)
+    small_catalog = fits_broadcast(metric_catalog)
     for release in releases:
+        batch_id = f"release={release}"
+        if batch_token(batch_id) in store.applied_batches():
+            continue
         batch = export_obs.filter(F.col("release_month") == release)
-        store.merge(clean_release_rows(batch, metric_catalog), f"release={release}")
+        store.merge(clean_release_rows(batch, metric_catalog, small_catalog), batch_id)
     return store
 
 
@@ -64,8 +76,10 @@ def run_export_stream(
     """
     store = ExportStore(spark, store_path)
 
+    small_catalog = fits_broadcast(metric_catalog)
+
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(clean_release_rows(batch, metric_catalog), f"epoch={epoch_id}")
+        store.merge(clean_release_rows(batch, metric_catalog, small_catalog), f"epoch={epoch_id}")
 
     stream = (
         spark.readStream.schema(EXPORT_OBS)

@@ -5,20 +5,18 @@ column, row), so merging is associative, commutative and idempotent: any
 order of arrival, any batching and any repeated batch give the full-rebuild
 result, and an older release can never replace a newer one.
 
-Layout under the store folder:
-
-* ``data/v=<n>/year=<Y>``: the rows of report year ``Y`` as written by commit ``n``;
-* ``log``: one row per committed batch and year it touched (``version``,
-  ``batch``, ``year``, ``path``), appended after the data is written.
-
-A batch rewrites only the years it touches, so its cost follows the batch,
-not the table. A crash between writing data and appending the log leaves an
-uncommitted folder that the next commit of that version overwrites; readers
-only follow the log.
+Layout under the store folder: ``data/v=<n>/batch=<id>/year=<Y>`` holds the
+rows of report year ``Y`` as written by commit ``n``, which merged batch
+``id``. The folder names are the commit log: Spark's file commit makes a
+version appear only once all of its files are written, so a crash mid-write
+leaves nothing that a reader follows, and the newest version of each year is
+the table. A batch that leaves no rows writes no folder; applying it again is
+harmless because merging is idempotent.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -48,12 +46,12 @@ STATE_SCHEMA = T.StructType([
     T.StructField("col_idx", T.IntegerType()),
     T.StructField("row_idx", T.IntegerType()),
 ])
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("batch", T.StringType()),
-    T.StructField("year", T.IntegerType()),
-    T.StructField("path", T.StringType()),
-])
+_VERSION_DIR = re.compile(r"^(.*/data/v=([0-9]+)/batch=([^/]+)/year=([0-9]+))/[^/]+$")
+
+
+def batch_token(batch: str) -> str:
+    """A folder-safe form of a batch id."""
+    return re.sub(r"[^A-Za-z0-9._-]", "_", batch)
 
 
 class ExportStore:
@@ -62,19 +60,23 @@ class ExportStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/log"
         self._log = self._read_log()
 
     def _read_log(self) -> list[tuple]:
-        """The commit log; one row per committed batch and year, so it stays small."""
+        """(version, batch, year, folder) of every committed folder, from a listing of the store."""
         try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path).collect()
+            files = self.spark.read.parquet(f"{self.path}/data").inputFiles()
         except AnalysisException:
             return []
-        return [(r["version"], r["batch"], r["year"], r["path"]) for r in rows]
+        found = set()
+        for f in files:
+            m = _VERSION_DIR.match(f)
+            if m:
+                found.add((int(m.group(2)), m.group(3), int(m.group(4)), m.group(1)))
+        return sorted(found)
 
     def applied_batches(self) -> set[str]:
-        """Batches already committed."""
+        """Tokens of the batches already committed (see :func:`batch_token`)."""
         return {b for _, b, _, _ in self._log}
 
     def _manifest(self) -> dict[int, str]:
@@ -98,21 +100,30 @@ class ExportStore:
         return reduce(lambda a, b: a.unionByName(b), frames).select(*STATE_COLUMNS)
 
     def merge(self, rows: DataFrame, batch: str) -> bool:
-        """Merge cleaned rows (with cell positions) of one batch; False if it was applied before."""
-        if batch in self.applied_batches():
+        """Merge cleaned rows (with cell positions) of one batch; False if it was applied before.
+
+        The batch is cached while it is merged: finding the report years it
+        touches and writing the merged years both read it, and a batch is one
+        release, small beside the table. A lost cached block is recomputed
+        from its lineage.
+        """
+        token = batch_token(batch)
+        if token in self.applied_batches():
             return False
-        rows = rows.select(*STATE_COLUMNS)
-        years = sorted(r["year"] for r in rows.select("year").distinct().collect())
-        version = self._next_version()
-        current = self.read(years)
-        merged = rows if current is None else current.unionByName(rows)
-        merged = latest_by(merged, EXPORT_KEY, extra_order=[F.col("tonnes").desc()])
-        target = f"{self.path}/data/v={version}"
-        if years:
+        rows = rows.select(*STATE_COLUMNS).cache()
+        try:
+            years = sorted(r["year"] for r in rows.select("year").distinct().collect())
+            if not years:
+                return True
+            version = self._next_version()
+            target = f"{self.path}/data/v={version}/batch={token}"
+            current = self.read(years)
+            merged = rows if current is None else current.unionByName(rows)
+            merged = latest_by(merged, EXPORT_KEY, extra_order=[F.col("tonnes").desc()])
             merged.write.mode("overwrite").partitionBy("year").parquet(target)
-        log_rows = [(version, batch, int(y), f"{target}/year={y}") for y in years] or [(version, batch, None, None)]
-        self.spark.createDataFrame(log_rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._log.extend(log_rows)
+        finally:
+            rows.unpersist()
+        self._log.extend((version, token, int(y), f"{target}/year={y}") for y in years)
         return True
 
     def table(self) -> DataFrame:
