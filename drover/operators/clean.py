@@ -33,6 +33,7 @@ PRODUCTION_COLUMNS = (
 )
 
 CELL_POSITION = ("col_idx", "row_idx")
+EXPORT_ROW_COLUMNS = (*EXPORT_COLUMNS, *CELL_POSITION)
 
 
 # ---------------------------------------------------------------- exports

@@ -208,3 +208,40 @@ def export_grid_observations(
         .select("archive_root", "release_month", "source_file", "report_title", "row_idx", "col_idx",
                 "destination", "metric_name", "amount")
     )
+
+
+def export_report_months(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame:
+    """Report month of each export workbook, read from its title cell (0, 0).
+
+    The first full English month name followed by white space and four
+    digits names the month; a title without one fails the job.
+    """
+    cells = _selected_cells(release_files, grid_cells, "exports")
+    titles = cells.filter((F.col("row_idx") == config.TITLE_ROW) & (F.col("col_idx") == 0))
+    month = C.month_from_title("value")
+    return titles.select(
+        "file_id", "archive_root", "release_month", "source_file", F.col("value").alias("report_title"),
+        F.when(month.isNotNull(), month).otherwise(
+            F.raise_error(F.concat(F.lit("report title names no month: "), F.col("value")))).alias("report_month"),
+    )
+
+
+def export_header_cells(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame:
+    """Body cells of export reports labelled by their header and row destination.
+
+    Row 1 names the columns, with white space collapsed and trimmed; the first
+    column, trimmed, is the destination whatever its header. Rows without a
+    destination cell keep a null destination.
+    """
+    cells = _selected_cells(release_files, grid_cells, "exports")
+    headers = cells.filter((F.col("row_idx") == config.HEADER_ROW) & (F.col("col_idx") >= 1)).select(
+        "file_id", "col_idx", C.collapse_ws("value").alias("header"))
+    rows = cells.filter((F.col("row_idx") >= config.FIRST_BODY_ROW) & (F.col("col_idx") == 0)).select(
+        "file_id", "row_idx", C.strip_ws("value").alias("destination"))
+    body = cells.filter((F.col("row_idx") >= config.FIRST_BODY_ROW) & (F.col("col_idx") >= 1)).select(
+        "file_id", "source_file", "row_idx", "col_idx", "value")
+    return (
+        body.join(headers, ["file_id", "col_idx"], "inner")
+        .join(rows, ["file_id", "row_idx"], "left")
+        .select("file_id", "source_file", "row_idx", "col_idx", "destination", "header", "value")
+    )
