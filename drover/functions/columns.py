@@ -133,3 +133,13 @@ def safe_ratio_pct(num, den) -> Column:
     """``num / den * 100``, null when the denominator is zero or missing."""
     n, d = _col(num), _col(den)
     return F.when(d.isNotNull() & (d != 0), n / d * 100)
+
+
+def rounded_sum(c, digits: int = 2) -> Column:
+    """Sum rounded half away from zero, exact for inputs of up to six decimals.
+
+    Published figures carry a few decimals, so a double sum can land just
+    below a half and round the wrong way; summing as a decimal keeps the half
+    exact. The result is a double.
+    """
+    return F.round(F.sum(_col(c).cast("decimal(38,6)")), digits).cast("double")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drover.functions import columns as C
 from drover.operators.clean import CLEAN_EXPORTS_CTE, CLEAN_PRODUCTION_CTE
 
 
@@ -49,25 +50,15 @@ def distinct_members(production: DataFrame, exports: DataFrame) -> DataFrame:
     return members.join(F.broadcast(counts), "member_type", "inner").select("member_type", "member", "member_count")
 
 
-def rounded_sum(column: str, digits: int = 2) -> F.Column:
-    """Sum rounded half away from zero, exact for inputs of up to six decimals.
-
-    The published figures carry a few decimals, so a double sum can land just
-    below a half and round the wrong way; summing as a decimal keeps the
-    half exact.
-    """
-    return F.round(F.sum(F.col(column).cast("decimal(38,6)")), digits).cast("double")
-
-
 def state_totals(production: DataFrame) -> DataFrame:
     """Total value per state, product, metric group and unit, rounded half away from zero."""
     return production.groupBy("state", "product", "metric_group", "unit").agg(
-        rounded_sum("value").alias("total"))
+        C.rounded_sum("value").alias("total"))
 
 
 def top_flows(exports: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` largest (destination, product) flows by rounded tonnes, all products."""
-    flows = exports.groupBy("destination", "product").agg(rounded_sum("tonnes").alias("tonnes"))
+    flows = exports.groupBy("destination", "product").agg(C.rounded_sum("tonnes").alias("tonnes"))
     ranked = flows.orderBy(F.col("tonnes").desc(), F.col("destination").asc_nulls_last(),
                            F.col("product").asc_nulls_last()).limit(n)
     w = Window.orderBy(F.col("tonnes").desc(), F.col("destination").asc_nulls_last(), F.col("product").asc_nulls_last())

@@ -1,11 +1,11 @@
 """Star schema: three dimensions and two facts with surrogate keys in load order.
 
 Surrogate keys number fact rows 1..n in a fixed total order without a global
-single-partition window: rows are numbered within coarse groups (one per
-period and product), and each group's offset is the running count of the
-groups before it. The group counts form a table of a few hundred rows per
-year of data, so that running sum is cheap; the row numbering itself is
-spread over as many tasks as there are groups.
+single-partition window. The rows are sorted with a range-partitioned sort,
+whose sampled bounds split even a period that holds a third of all rows over
+many tasks; each row's position inside its sorted partition plus the count
+of rows in the partitions before it is its key. The per-partition counts are
+one row per partition, a table bounded by the shuffle partition count.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drover import config
+from drover.operators.clean import CLEAN_EXPORTS_CTE, CLEAN_PRODUCTION_CTE
+from drover.sources.storage import shared_dir
 
 FACT_PRODUCTION_COLUMNS = (
     "production_id", "folder_month", "date", "quarter", "year", "product", "metric_group", "unit", "measure",
@@ -50,23 +52,24 @@ def dim_destination(exports: DataFrame) -> DataFrame:
     return exports.select(F.col("destination").alias("destination_name")).dropna().distinct()
 
 
-def surrogate_key(df: DataFrame, name: str, group: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Number rows 1..n by ``group`` then ``order`` without a single-partition window.
+def surrogate_key(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+    """Number rows 1..n in ``order``, which must be a total order of the rows.
 
-    ``group`` must be a prefix of the total order and have few distinct
-    values (periods times products); ``order`` completes the order within a
-    group.
+    The sorted rows are checkpointed with their partition and position, so
+    the count pass and the numbering pass read the same partitions even if
+    an executor is lost in between.
     """
-    counts = df.groupBy(*group).count()
-    running = Window.orderBy(*[F.col(c).asc_nulls_first() for c in group]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    # The group counts are a few rows per period, so one ordered window over them is cheap.
-    offsets = counts.select(*group, F.coalesce(F.sum("count").over(running), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(*group).orderBy(*order)
-    numbered = df.withColumn("_n", F.row_number().over(within))
-    joined = numbered.join(F.broadcast(offsets), [numbered[c].eqNullSafe(offsets[c]) for c in group], "inner")
-    keep = [numbered[c] for c in df.columns]
-    return joined.select((F.col("_offset") + F.col("_n")).cast("long").alias(name), *keep)
+    shared_dir(df.sparkSession)
+    tagged = df.orderBy(*order).select(
+        "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
+    tagged = tagged.checkpoint(eager=True)
+    counts = tagged.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_pos").alias("_first"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per sorted partition, so this ordered window and the broadcast stay small.
+    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    keyed = tagged.join(F.broadcast(offsets), "_part", "inner")
+    return keyed.select((F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long").alias(name),
+                        *[tagged[c] for c in df.columns])
 
 
 def fact_production(production_latest: DataFrame) -> DataFrame:
@@ -74,9 +77,8 @@ def fact_production(production_latest: DataFrame) -> DataFrame:
     keyed = surrogate_key(
         production_latest,
         "production_id",
-        ["date", "product", "metric_group"],
-        [F.col("state").asc_nulls_first(), F.col("series_id").asc_nulls_first(),
-         F.col("release_month").asc(), F.col("source_file").asc()],
+        [F.col(c).asc_nulls_first() for c in ("date", "product", "metric_group", "state", "series_id",
+                                              "release_month", "source_file")],
     )
     return keyed.withColumnRenamed("release_month", "folder_month").select(*FACT_PRODUCTION_COLUMNS)
 
@@ -86,7 +88,41 @@ def fact_exports(exports_clean: DataFrame) -> DataFrame:
     keyed = surrogate_key(
         exports_clean,
         "export_id",
-        ["report_month", "product"],
-        [F.col("destination").asc_nulls_first(), F.col("metric_name").asc_nulls_first()],
+        [F.col(c).asc_nulls_first() for c in ("report_month", "product", "destination", "metric_name")],
     )
     return keyed.withColumnRenamed("release_month", "folder_month").select(*FACT_EXPORT_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+BOTH_CLEAN_CTE = CLEAN_EXPORTS_CTE + "," + CLEAN_PRODUCTION_CTE
+
+DIM_PRODUCT_SQL = "WITH" + BOTH_CLEAN_CTE + r""",
+codes AS (SELECT product FROM clean_production UNION SELECT product FROM clean_exports)
+SELECT product AS product_code,
+       CASE product WHEN 'beef' THEN 'Beef' WHEN 'lamb' THEN 'Lamb' WHEN 'mutton' THEN 'Mutton'
+            WHEN 'all_meat' THEN 'All Meat'
+            ELSE (SELECT string_agg(upper(substr(w, 1, 1)) || lower(substr(w, 2)), ' ')
+                  FROM unnest(string_split(replace(product, '_', ' '), ' ')) AS t(w)) END AS product_name,
+       'meat' AS product_category
+FROM codes WHERE product IS NOT NULL"""
+
+DIM_STATE_SQL = "WITH" + CLEAN_PRODUCTION_CTE + r"""
+SELECT DISTINCT state AS state_name, 'Australia' AS country_name FROM clean_production WHERE state IS NOT NULL"""
+
+DIM_DESTINATION_SQL = "WITH" + CLEAN_EXPORTS_CTE + r"""
+SELECT DISTINCT destination AS destination_name FROM clean_exports WHERE destination IS NOT NULL"""
+
+FACT_PRODUCTION_SQL = "WITH" + CLEAN_PRODUCTION_CTE + r"""
+SELECT row_number() OVER (ORDER BY date, product, metric_group, state NULLS FIRST, series_id NULLS FIRST)
+           AS production_id,
+       release_month AS folder_month, date, quarter, year, product, metric_group, unit, measure, animal, state,
+       series_type, series_id, value, source_file
+FROM clean_production"""
+
+FACT_EXPORTS_SQL = "WITH" + CLEAN_EXPORTS_CTE + r"""
+SELECT row_number() OVER (ORDER BY report_month NULLS FIRST, product NULLS FIRST, destination NULLS FIRST,
+                                   metric_name NULLS FIRST) AS export_id,
+       release_month AS folder_month, report_month, destination, metric_name, product, metric_group, unit,
+       tonnes, source_file
+FROM clean_exports"""

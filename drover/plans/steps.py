@@ -179,8 +179,8 @@ def fact_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Clean export rows numbered 1..n in load order (report month, product, destination, metric)."""
     exports = Report(spark, root).exports_clean
     return warehouse.surrogate_key(
-        exports, "row_id", ["report_month", "product"],
-        [F.col("destination").asc_nulls_first(), F.col("metric_name").asc()])
+        exports, "row_id",
+        [F.col(c).asc_nulls_first() for c in ("report_month", "product", "destination", "metric_name")])
 
 
 def series_pivot(spark: SparkSession, root: str) -> DataFrame:
