@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.functions import columns as C
-from drover.operators.clean import parse_month
+from drover.operators.clean import EXPORT_ROWS_CTE, PRODUCTION_ARCHIVE_CTE, parse_month
 from drover.operators.joins import bounded_broadcast
 
 FAMILIES = ("production", "exports")
@@ -132,13 +132,23 @@ def _selected_cells(release_files: DataFrame, grid_cells: DataFrame, family: str
     return cells.join(bounded_broadcast(sheets.select("file_id", "sheet")), ["file_id", "sheet"], "inner")
 
 
+def _production_cells(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame:
+    """Cells of the production sheet of every production workbook.
+
+    The sheet is matched by name in the cells themselves, so a workbook whose
+    listing lost its sheet names still contributes its data.
+    """
+    return workbook_cells(release_files, grid_cells).filter(
+        (F.col("family") == "production") & (F.col("sheet") == config.PRODUCTION_SHEET))
+
+
 def series_header_unpivot(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """Production grids as one observation per dated row and series column, headers attached.
 
     Headers come from rows 0, 2 and 9 of each column and the date text from
     column 0 of each data row; undated rows are dropped. Values stay raw text.
     """
-    cells = _selected_cells(release_files, grid_cells, "production")
+    cells = _production_cells(release_files, grid_cells)
     return _unpivot_production(cells).select(
         "file_id", "row_idx", "col_idx", "description", "series_type", "series_id", "date_text", "value_text")
 
@@ -162,11 +172,14 @@ def _unpivot_production(cells: DataFrame) -> DataFrame:
 
 
 def production_grid_observations(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame:
-    """Production observations with lineage, shaped like the published production observations."""
-    cells = _selected_cells(release_files, grid_cells, "production")
+    """Production observations with lineage, shaped like the published production observations.
+
+    Only ``.xlsx`` workbooks in valid release folders count.
+    """
+    cells = _production_cells(release_files, grid_cells).filter(
+        F.lower(F.col("source_file")).endswith(".xlsx") & C.valid_release_month("release_month"))
     obs = _unpivot_production(cells)
-    return obs.filter(F.col("description").isNotNull() & F.col("series_type").isNotNull()
-                      & F.col("series_id").isNotNull()).select(
+    return obs.select(
         "archive_root", "release_month", "source_file", "row_idx", "col_idx", "description", "series_type",
         "series_id", "date_text", "value_text",
     )
@@ -245,3 +258,120 @@ def export_header_cells(release_files: DataFrame, grid_cells: DataFrame) -> Data
         .join(rows, ["file_id", "row_idx"], "left")
         .select("file_id", "source_file", "row_idx", "col_idx", "destination", "header", "value")
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements that state what the ingest jobs return. Grid cells stand
+# in for the published observation tables: the cleaning fragments of
+# :mod:`drover.operators.clean` run on observations rebuilt from the grids.
+
+FILES_CTE = r"""
+files AS (
+    SELECT file_id, archive_root, path, sheet_names,
+           regexp_extract(path, '^([^/]+)/([^/]+)/([^/]+)$', 1) AS family,
+           regexp_extract(path, '^([^/]+)/([^/]+)/([^/]+)$', 2) AS release_month,
+           regexp_extract(path, '^([^/]+)/([^/]+)/([^/]+)$', 3) AS file_name
+    FROM release_files
+)"""
+
+RELEASE_SCAN_SQL = "WITH" + FILES_CTE + r"""
+SELECT file_id, archive_root, release_month, file_name, regexp_replace(file_name, '(?i)\.xlsx$', '') AS stem
+FROM files
+WHERE family = 'exports' AND lower(file_name) LIKE '%.xlsx'
+  AND regexp_full_match(release_month, '[0-9]{4}-(0[1-9]|1[0-2])')"""
+
+SHEETS_CTE = FILES_CTE + r""",
+sheets AS (
+    SELECT file_id,
+           CASE WHEN family = 'exports' THEN
+                    CASE WHEN list_contains(sheet_names, 'Report') THEN 'Report'
+                         WHEN len(sheet_names) = 1 THEN sheet_names[1] END
+                WHEN family = 'production' THEN
+                    CASE WHEN list_contains(sheet_names, 'Data1') THEN 'Data1' END
+           END AS sheet
+    FROM files WHERE sheet_names IS NOT NULL
+)"""
+
+REPORT_SHEET_SELECT_SQL = "WITH" + SHEETS_CTE + r"""
+SELECT file_id, sheet, sheet IS NOT NULL AS resolved FROM sheets"""
+
+PRODUCTION_CELLS_CTE = FILES_CTE + r""",
+production_cells AS (
+    SELECT f.archive_root, f.release_month, f.file_name, g.file_id, g.row_idx, g.col_idx, g.value
+    FROM grid_cells g JOIN files f USING (file_id)
+    WHERE f.family = 'production' AND g.sheet = 'Data1'
+),
+production_headers AS (
+    SELECT file_id, col_idx,
+           max(value) FILTER (WHERE row_idx = 0) AS description,
+           max(value) FILTER (WHERE row_idx = 2) AS series_type,
+           max(value) FILTER (WHERE row_idx = 9) AS series_id
+    FROM production_cells WHERE col_idx >= 1 AND row_idx < 10 GROUP BY file_id, col_idx
+),
+production_unpivot AS (
+    SELECT b.archive_root, b.release_month, b.file_name AS source_file, b.file_id, b.row_idx, b.col_idx,
+           h.description, h.series_type, h.series_id, d.value AS date_text, b.value AS value_text
+    FROM production_cells b
+    JOIN production_cells d ON d.file_id = b.file_id AND d.row_idx = b.row_idx AND d.col_idx = 0
+    LEFT JOIN production_headers h ON h.file_id = b.file_id AND h.col_idx = b.col_idx
+    WHERE b.row_idx >= 10 AND b.col_idx >= 1
+)"""
+
+SERIES_HEADER_UNPIVOT_SQL = "WITH" + PRODUCTION_CELLS_CTE + r"""
+SELECT file_id, row_idx, col_idx, description, series_type, series_id, date_text, value_text
+FROM production_unpivot"""
+
+CLEAN_PRODUCTION_GRIDS_SQL = (
+    "WITH" + PRODUCTION_CELLS_CTE + ",\n"
+    + "production_obs AS (SELECT * FROM production_unpivot WHERE lower(source_file) LIKE '%.xlsx'\n"
+    + "    AND regexp_full_match(release_month, '[0-9]{4}-(0[1-9]|1[0-2])')),"
+    + PRODUCTION_ARCHIVE_CTE.replace(
+        "o.release_month, o.source_file,", "o.archive_root, o.release_month, o.source_file,", 1
+    ).replace(
+        "        release_month, date,\n", "        archive_root, release_month, date,\n", 1
+    )
+    + r"""
+SELECT archive_root, release_month, date, quarter, year, product, metric_group, unit, measure, animal, state,
+       series_type, series_id, value, source_file
+FROM production_archive
+QUALIFY row_number() OVER (
+    PARTITION BY archive_root, date, series_id
+    ORDER BY release_month DESC, source_file DESC, col_idx DESC, row_idx DESC) = 1"""
+)
+
+CLEAN_EXPORTS_GRIDS_SQL = (
+    "WITH" + SHEETS_CTE + r""",
+export_cells AS (
+    SELECT f.archive_root, f.release_month, f.file_name, g.file_id, g.row_idx, g.col_idx, g.value
+    FROM grid_cells g JOIN files f USING (file_id) JOIN sheets s ON s.file_id = g.file_id AND s.sheet = g.sheet
+    WHERE f.family = 'exports' AND lower(f.file_name) LIKE '%.xlsx'
+      AND regexp_full_match(f.release_month, '[0-9]{4}-(0[1-9]|1[0-2])')
+),
+export_obs AS (
+    SELECT b.archive_root, b.release_month, b.file_name AS source_file, t.value AS report_title,
+           b.row_idx, b.col_idx, d.value AS destination,
+           regexp_replace(regexp_replace(h.value, '\s+', ' ', 'g'), '^ | $', '', 'g') AS metric_name,
+           b.value AS amount
+    FROM export_cells b
+    JOIN export_cells h ON h.file_id = b.file_id AND h.row_idx = 1 AND h.col_idx = b.col_idx
+    LEFT JOIN export_cells d ON d.file_id = b.file_id AND d.row_idx = b.row_idx AND d.col_idx = 0
+    LEFT JOIN export_cells t ON t.file_id = b.file_id AND t.row_idx = 0 AND t.col_idx = 0
+    WHERE b.row_idx >= 2 AND b.col_idx >= 1
+),"""
+    + EXPORT_ROWS_CTE.replace(
+        "        release_month, source_file, row_idx, col_idx,\n        regexp_extract(report_title,",
+        "        archive_root, release_month, source_file, row_idx, col_idx,\n        regexp_extract(report_title,", 1
+    ).replace(
+        "        p.release_month, p.source_file, p.row_idx, p.col_idx,",
+        "        p.archive_root, p.release_month, p.source_file, p.row_idx, p.col_idx,", 1
+    )
+    + r"""
+SELECT archive_root, release_month, report_month, year(report_month) AS year,
+       CAST(year(report_month) AS VARCHAR) || 'Q' || CAST(quarter(report_month) AS VARCHAR) AS quarter,
+       destination, metric_name, product, report_scope, is_cumulative, tonnes, source_file
+FROM export_rows
+QUALIFY row_number() OVER (
+    PARTITION BY archive_root, report_month, destination, metric_name
+    ORDER BY release_month DESC, source_file DESC, col_idx DESC, row_idx DESC) = 1"""
+)
