@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from drover.functions import columns as C
 from drover.operators.clean import CLEAN_EXPORTS_CTE, CLEAN_PRODUCTION_CTE
+from drover.operators.rollup import EXPORTS_QUARTERLY_CTE
+from drover.operators.summary import MARKET_SUMMARY_CTE
+from drover.operators.warehouse import (
+    FACT_EXPORT_COLUMNS, FACT_PRODUCTION_COLUMNS, STAR_CTE,
+)
 
 
 def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
@@ -253,3 +258,70 @@ SELECT * FROM (
            report_month, product, destination, tonnes
     FROM clean_exports
 ) WHERE position <= 20"""
+
+
+TABLE_SHAPES_SQL = "WITH" + MARKET_SUMMARY_CTE + r"""
+SELECT 'production_latest' AS table_name, count(*) AS row_count,
+       ['release_month', 'date', 'quarter', 'quarter_start_date', 'quarter_end_date', 'year', 'product',
+        'metric_group', 'unit', 'period_type', 'measure', 'animal', 'state', 'series_type', 'series_id', 'value',
+        'source_file'] AS columns
+FROM clean_production
+UNION ALL
+SELECT 'exports_clean', count(*),
+       ['release_month', 'report_month', 'year', 'quarter', 'destination', 'metric_name', 'product',
+        'metric_group', 'unit', 'period_type', 'report_scope', 'is_cumulative', 'tonnes', 'source_file']
+FROM clean_exports
+UNION ALL
+SELECT 'exports_quarterly', count(*),
+       ['year', 'quarter', 'quarter_start_date', 'quarter_end_date', 'destination', 'product', 'metric_group',
+        'unit', 'period_type', 'report_scope', 'is_cumulative', 'months_included', 'is_complete_quarter',
+        'min_report_month', 'max_report_month', 'source_file_count', 'tonnes']
+FROM exports_quarterly
+UNION ALL
+SELECT 'market_summary', count(*),
+       ['quarter', 'product', 'exports_tonnes', 'production_tonnes', 'slaughter_value']
+FROM market_summary"""
+
+FOREIGN_KEYS_SQL = "WITH" + STAR_CTE + r"""
+SELECT 'fact_production.product' AS check_name, count(*) AS orphans FROM clean_production
+WHERE product IS NOT NULL AND product NOT IN (SELECT product_code FROM dim_product)
+UNION ALL
+SELECT 'fact_production.state', count(*) FROM clean_production
+WHERE state IS NOT NULL AND state NOT IN (SELECT state_name FROM dim_state)
+UNION ALL
+SELECT 'fact_exports.product', count(*) FROM clean_exports
+WHERE product IS NOT NULL AND product NOT IN (SELECT product_code FROM dim_product)
+UNION ALL
+SELECT 'fact_exports.destination', count(*) FROM clean_exports
+WHERE destination IS NOT NULL AND destination NOT IN (SELECT destination_name FROM dim_destination)"""
+
+
+def _constraints_sql() -> str:
+    exempt = {"product_category", "measure", "animal", "series_type", "series_id"}
+    fact_sources = {
+        "fact_production": ("clean_production", FACT_PRODUCTION_COLUMNS, "production_id"),
+        "fact_exports": ("clean_exports", FACT_EXPORT_COLUMNS, "export_id"),
+    }
+    parts = []
+    for table, cols, key in (("dim_product", ("product_code", "product_name"), "product_code"),
+                             ("dim_state", ("state_name", "country_name"), "state_name"),
+                             ("dim_destination", ("destination_name",), "destination_name")):
+        for c in cols:
+            source = {"product_name": "product_code", "country_name": "'Australia'"}.get(c, c)
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS rule, "
+                         f"count(*) FILTER (WHERE {source} IS NULL) AS violations FROM {table}")
+        parts.append(f"SELECT '{table}', '{key}', 'primary_key', count(*) - count(DISTINCT {key}) "
+                     f"- CASE WHEN count(*) FILTER (WHERE {key} IS NULL) > 0 THEN 1 ELSE 0 END FROM {table}")
+    for table, (source, cols, key) in fact_sources.items():
+        for c in cols:
+            if c in exempt or c == key:
+                continue
+            column = "release_month" if c == "folder_month" else c
+            parts.append(f"SELECT '{table}', '{c}', 'not_null', count(*) FILTER (WHERE {column} IS NULL) "
+                         f"FROM {source}")
+        parts.append(f"SELECT '{table}', '{key}', 'not_null', 0 FROM {source} LIMIT 1")
+        parts.append(f"SELECT '{table}', '{key}', 'primary_key', 0 FROM {source} LIMIT 1")
+    return "WITH" + STAR_CTE + "\n" + "\nUNION ALL\n".join(f"({p})" for p in parts)
+
+
+CONSTRAINTS_SQL = _constraints_sql()

@@ -126,3 +126,11 @@ SELECT row_number() OVER (ORDER BY report_month NULLS FIRST, product NULLS FIRST
        release_month AS folder_month, report_month, destination, metric_name, product, metric_group, unit,
        tonnes, source_file
 FROM clean_exports"""
+
+STAR_CTE = BOTH_CLEAN_CTE + r""",
+dim_product AS (
+    SELECT product AS product_code FROM (SELECT product FROM clean_production UNION SELECT product FROM clean_exports)
+    WHERE product IS NOT NULL
+),
+dim_state AS (SELECT DISTINCT state AS state_name FROM clean_production WHERE state IS NOT NULL),
+dim_destination AS (SELECT DISTINCT destination AS destination_name FROM clean_exports WHERE destination IS NOT NULL)"""
