@@ -6,8 +6,13 @@ kept here, in one place, as plain text.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
+# White space as published text uses it: every character Python's str.isspace()
+# accepts (the 29 characters that Python's ``\s`` matches), for trimming and splitting.
+WHITESPACE = "".join(ch for ch in map(chr, range(sys.maxunicode + 1)) if ch.isspace())
+
 # English month names, in calendar order, as they appear in export report titles.
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",

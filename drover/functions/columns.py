@@ -1,9 +1,10 @@
 """Reusable column expressions.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation. Python's ``str.strip`` and ``\\s`` treat every Unicode space as
-white space; Spark's ``trim`` only removes ASCII spaces, so stripping uses a
-Unicode-aware pattern instead.
+code generation. White space is the set of :data:`drover.config.WHITESPACE`:
+stripping is ``trim`` over that set, which is far cheaper than a pattern and
+stays cheap when Catalyst copies it into pushed-down filters, and patterns
+use it as an explicit character class.
 """
 
 from __future__ import annotations
@@ -23,14 +24,19 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# One white-space character, as a pattern class: Java's Unicode white space plus the
+# four separators U+001C..U+001F, which together are exactly config.WHITESPACE.
+WS = r"(?U)[\s\x{1c}-\x{1f}]"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(config.WHITESPACE))
 
 
 def collapse_ws(c) -> Column:
     """Collapse every run of white space to one space and strip the ends."""
-    return strip_ws(F.regexp_replace(_col(c), r"(?U)\s+", " "))
+    return strip_ws(F.regexp_replace(_col(c), WS + "+", " "))
 
 
 def valid_release_month(c) -> Column:
@@ -59,17 +65,28 @@ def iso_date(c) -> Column:
     )
 
 
-def month_from_title(c) -> Column:
-    """First day of the first ``<Month> <YYYY>`` named in a report title, else null.
+def title_month_match(c) -> Column:
+    """The first ``<Month> <YYYY>`` in a report title, else null.
 
-    The month name must be a full English name with its capital letter, followed
-    by white space and four digits.
+    The month name must be a full English name with its capital letter,
+    followed by white space and four digits.
     """
-    pattern = r"(?U)(" + "|".join(config.MONTH_NAMES) + r")\s+([0-9]{4})"
-    name = F.regexp_extract(_col(c), pattern, 1)
-    year = F.regexp_extract(_col(c), pattern, 2)
+    pattern = "(" + "|".join(config.MONTH_NAMES) + ")" + WS + "+[0-9]{4}"
+    return F.regexp_substr(_col(c), F.lit(pattern))
+
+
+def month_of_match(found) -> Column:
+    """First day of the month named by a :func:`title_month_match` result."""
+    found = _col(found)
+    name = F.regexp_extract(found, r"^[A-Za-z]+", 0)
+    year = F.substring(found, -4, 4).cast("int")
     month = F.array_position(F.array(*[F.lit(m) for m in config.MONTH_NAMES]), name)
-    return F.when(name != "", F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
+    return F.make_date(year, month.cast("int"), F.lit(1))
+
+
+def month_from_title(c) -> Column:
+    """First day of the first ``<Month> <YYYY>`` named in a report title, else null."""
+    return month_of_match(title_month_match(c))
 
 
 def quarter_label(d) -> Column:

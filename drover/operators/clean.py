@@ -42,7 +42,7 @@ EXPORT_ROW_COLUMNS = (*EXPORT_COLUMNS, *CELL_POSITION)
 def is_subtotal(destination) -> Column:
     """True for report subtotal rows: empty, an exact subtotal label, or a ``Total``/``Other`` prefix."""
     d = F.col(destination) if isinstance(destination, str) else destination
-    prefix = r"(?iU)^(" + "|".join(config.SUBTOTAL_PREFIXES) + r")\s"
+    prefix = "(?i)^(" + "|".join(config.SUBTOTAL_PREFIXES) + ")" + C.WS
     return F.coalesce((d == "") | d.isin(*config.SUBTOTAL_EXACT) | d.rlike(prefix), F.lit(False))
 
 
@@ -78,20 +78,19 @@ def export_rows(
     cleans many batches checks the catalog's size once and passes the answer
     as ``catalog_fits_broadcast``; by default it is checked here.
     """
-    title_month = C.month_from_title("report_title")
     rows = (
         export_obs
         .filter(C.valid_release_month("release_month"))
+        # The title is scanned once; the month is then read from the short match.
+        .withColumn("_title_month", C.title_month_match("report_title"))
         .select(
             *extra_keys,
             "release_month",
             "source_file",
             "row_idx",
             "col_idx",
-            F.when(title_month.isNotNull(), title_month)
-            .otherwise(F.raise_error(F.concat(F.lit("report title names no month: "),
-                                              F.coalesce(F.col("report_title"), F.lit("<null>")))))
-            .cast("date").alias("report_month"),
+            "report_title",
+            C.month_of_match("_title_month").alias("report_month"),
             C.strip_ws("destination").alias("destination"),
             C.collapse_ws("metric_name").alias("metric_name"),
             C.plain_decimal("amount").alias("tonnes"),
@@ -99,6 +98,11 @@ def export_rows(
         )
         .filter(~is_subtotal("destination"))
         .filter(F.col("tonnes") > 0)
+        # The parsed month is referenced by name here, so its pattern runs once per row.
+        .withColumn("report_month", F.when(F.col("report_month").isNotNull(), F.col("report_month")).otherwise(
+            F.raise_error(F.concat(F.lit("report title names no month: "),
+                                   F.coalesce(F.col("report_title"), F.lit("<null>")))).cast("date")))
+        .drop("report_title")
     )
     if scopes is not None:
         rows = rows.filter(F.col("report_scope").isin(*scopes))
