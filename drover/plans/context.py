@@ -83,7 +83,8 @@ class Tables:
 
     @cached_property
     def exports_clean(self) -> DataFrame:
-        return clean.clean_exports(self.export_obs, self.metric_catalog, self.start, self.end)
+        # Totals, insights, forecasts and the star schema all read it: clean once per run.
+        return self._keep(clean.clean_exports(self.export_obs, self.metric_catalog, self.start, self.end))
 
     @cached_property
     def production_archive(self) -> DataFrame:
@@ -91,7 +92,7 @@ class Tables:
 
     @cached_property
     def production_latest(self) -> DataFrame:
-        return clean.clean_production(self.production_obs, self.workbook_catalog, self.start, self.end)
+        return self._keep(clean.clean_production(self.production_obs, self.workbook_catalog, self.start, self.end))
 
     @cached_property
     def exports_quarterly(self) -> DataFrame:

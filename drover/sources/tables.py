@@ -82,9 +82,23 @@ SCHEMAS = {
 }
 
 
+# Raw tables whose cleaning is the expensive, row-at-a-time part of every job.
+WIDE_SCAN_TABLES = ("export_obs", "production_obs")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one published table ``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read one published table ``<root>/<name>.parquet`` with its declared schema.
+
+    A raw observation table stored in fewer splits than the session has cores
+    (a few large row groups) is spread over all cores before it is cleaned;
+    a large table already has far more splits and is read as it is.
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(f"{root.rstrip('/')}/{name}.parquet")
+    if name in WIDE_SCAN_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 class Archive:
