@@ -165,7 +165,7 @@ def constraints(tables: dict[str, tuple[DataFrame, Sequence[str], str]]) -> Data
     return out
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 #
 # DuckDB statements that state what the audits of the clean tables return.
 

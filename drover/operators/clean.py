@@ -260,7 +260,7 @@ def data_window_filter(df: DataFrame, date_col: str, start: str | None, end: str
     return df.filter(F.col(date_col).between(lo, hi))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 #
 # DuckDB statements over the raw tables (registered as views under their
 # names) that state what the cleaning jobs return. Tests run them beside the

@@ -394,7 +394,7 @@ def market_insights(
     return stacked.withColumn("sort_order", F.row_number().over(w).cast("int")).select(*INSIGHT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 #
 # DuckDB statements that state what the insight kinds return. The comparison
 # years fragment already carries the clean export table.

@@ -116,7 +116,7 @@ def annual_market_totals(summary: DataFrame) -> DataFrame:
     return annual.withColumn("export_share_pct", C.safe_ratio_pct("exports_tonnes", "production_tonnes"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 #
 # DuckDB statements that state what the rollups return, built on the cleaning
 # fragments of :mod:`drover.operators.clean`.

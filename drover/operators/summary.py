@@ -65,7 +65,7 @@ def market_summary_all_products(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 
 MARKET_SUMMARY_CTE = EXPORTS_QUARTERLY_CTE + "," + CLEAN_PRODUCTION_CTE + r""",

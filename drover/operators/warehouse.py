@@ -93,7 +93,7 @@ def fact_exports(exports_clean: DataFrame) -> DataFrame:
     return keyed.withColumnRenamed("release_month", "folder_month").select(*FACT_EXPORT_COLUMNS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 
 BOTH_CLEAN_CTE = CLEAN_EXPORTS_CTE + "," + CLEAN_PRODUCTION_CTE
 

@@ -20,7 +20,7 @@ from drover.sources import storage, workbooks
 from drover.sources.tables import Archive, read_table
 from drover.streaming.store import STATE_SCHEMA
 
-# The reference reporting window: 24 months from January 2024 to December 2025.
+# The default reporting window of the report: 24 months, January 2024 to December 2025.
 REPORT_WINDOW = ("2024-01", "2025-12")
 
 

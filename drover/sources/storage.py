@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session: ``spark.checkpoint.dir`` or the context's checkpoint folder."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:

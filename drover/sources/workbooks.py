@@ -260,7 +260,7 @@ def export_header_cells(release_files: DataFrame, grid_cells: DataFrame) -> Data
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- SQL statements of the results
 #
 # DuckDB statements that state what the ingest jobs return. Grid cells stand
 # in for the published observation tables: the cleaning fragments of
