@@ -17,6 +17,7 @@ from drover import config
 from drover.functions import columns as C
 from drover.operators import forecast as FC
 from drover.operators.insights import attach_scalars
+from drover.operators.summary import MARKET_SUMMARY_CTE
 
 FORECAST_COLUMNS = (
     "forecast_year", "target_metric", "product", "period_type", "period", "scenario", "forecast_value",
@@ -290,3 +291,22 @@ def forecast_headlines(cards: DataFrame, products: Sequence[str] = config.CORE_P
         F.struct(F.lit(2).alias("line"), F.lit("export_share").alias("topic"),
                  F.coalesce(share_line, F.lit("No base export-share forecast is available.")).alias("text")),
     )))
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+
+FORECAST_HORIZON_SQL = "WITH" + MARKET_SUMMARY_CTE + r""",
+history_years AS (
+    SELECT year(report_month) AS year FROM clean_exports WHERE product IN ('beef', 'lamb')
+    UNION ALL
+    SELECT CAST(substr(quarter, 1, 4) AS INTEGER) FROM market_summary WHERE production_tonnes IS NOT NULL
+),
+horizon AS (SELECT CAST(max(year) + 1 AS INTEGER) AS forecast_year FROM history_years)
+SELECT forecast_year, 'monthly' AS period_type, CAST(forecast_year AS VARCHAR) || '-' || lpad(CAST(m AS VARCHAR), 2, '0')
+           AS period, make_date(forecast_year, m, 1) AS period_start
+FROM horizon, range(1, 13) AS t(m)
+UNION ALL
+SELECT forecast_year, 'quarterly', CAST(forecast_year AS VARCHAR) || 'Q' || CAST(q AS VARCHAR),
+       make_date(forecast_year, CAST(q * 3 - 2 AS INTEGER), 1)
+FROM horizon, range(1, 5) AS t(q)"""
