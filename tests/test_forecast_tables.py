@@ -91,3 +91,23 @@ def test_quarterly_production_forecast(spark, medium):
                                                         r["backtest_mape_pct"])
            for r in jobs.forecast_quarterly_production(spark, medium).collect()}
     _compare(got, _expected(series, 4, fy))
+
+
+def test_destination_series_forecast(spark, medium):
+    clean = jobs.clean_exports(spark, medium).filter(
+        "product in ('beef', 'lamb', 'mutton') and destination is not null").toPandas()
+    sums = clean.groupby(["product", "destination", "report_month"], as_index=False)["tonnes"].sum()
+    fy = max(d.year for d in sums["report_month"]) + 1
+    want = {}
+    for (product, destination), g in sums.groupby(["product", "destination"]):
+        if len(g) < 6:
+            continue
+        rows = [(d.year * 12 + d.month - 1, v) for d, v in zip(g["report_month"], g["tonnes"])]
+        for (_, period, scenario), (v, std, _) in _expected({product: rows}, 12, fy).items():
+            want[(product, destination, period, scenario)] = (v, std)
+    got = {(r["product"], r["destination"], r["period"], r["scenario"]): (r["forecast_value"], r["residual_std"])
+           for r in jobs.forecast_destination_series(spark, medium).collect()}
+    assert set(got) == set(want)
+    for k, (v, std) in want.items():
+        assert got[k][0] == pytest.approx(v, rel=1e-6, abs=1e-6)
+        assert got[k][1] == pytest.approx(std, rel=1e-6, abs=1e-6)
