@@ -28,16 +28,24 @@ def market_summary(
 
     Exports and production are full-outer joined, slaughter left-joined: a
     quarter with only slaughter is absent and a missing side stays null.
+    National production and slaughter come from one conditional aggregate,
+    so the production table is read and shuffled once; the left join of
+    slaughter becomes a filter that drops quarters with neither exports nor
+    production.
     """
     exports = rollup.quarterly_product_totals(quarterly, products).withColumnRenamed("tonnes", "exports_tonnes")
-    national = rollup.national_quarterly_totals(production_latest, products)
-    production = national.filter(F.col("metric_group") == "production").select(
-        *SUMMARY_KEY, F.col("value").alias("production_tonnes"))
-    slaughter = national.filter(F.col("metric_group") == "slaughter").select(
-        *SUMMARY_KEY, F.col("value").alias("slaughter_value"))
+    national = production_latest.filter(
+        (F.col("state") == config.NATIONAL_STATE) & F.col("product").isin(*products)
+    )
+    is_production = (F.col("metric_group") == "production") & (F.col("unit") == "tonnes")
+    is_slaughter = F.col("metric_group") == "slaughter"
+    supply = national.filter(is_production | is_slaughter).groupBy(*SUMMARY_KEY).agg(
+        F.sum(F.when(is_production, F.col("value"))).alias("production_tonnes"),
+        F.sum(F.when(is_slaughter, F.col("value"))).alias("slaughter_value"),
+    )
     return (
-        exports.join(production, SUMMARY_KEY, "full")
-        .join(slaughter, SUMMARY_KEY, "left")
+        exports.join(supply, SUMMARY_KEY, "full")
+        .filter(F.col("exports_tonnes").isNotNull() | F.col("production_tonnes").isNotNull())
         .select(*SUMMARY_KEY, "exports_tonnes", "production_tonnes", "slaughter_value")
     )
 
