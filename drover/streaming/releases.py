@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from drover.operators.clean import export_rows
 from drover.operators.joins import fits_broadcast
-from drover.operators.revisions import EXPORT_KEY, latest_by
 from drover.sources.tables import EXPORT_OBS
 from drover.streaming.store import STATE_COLUMNS, ExportStore, batch_token
 
@@ -33,9 +32,14 @@ def clean_release_rows(
     metric_catalog: DataFrame,
     catalog_fits_broadcast: bool | None = None,
 ) -> DataFrame:
-    """Cleaned rows of a batch, deduplicated within the batch, with cell positions kept."""
+    """Cleaned rows of a batch with cell positions kept.
+
+    Repeats inside the batch are left to the merge, whose latest-row rule
+    resolves them together with the stored rows, so a batch costs no shuffle
+    of its own.
+    """
     rows = export_rows(export_obs, metric_catalog, catalog_fits_broadcast=catalog_fits_broadcast)
-    return latest_by(rows, EXPORT_KEY, extra_order=[F.col("tonnes").desc()]).select(*STATE_COLUMNS)
+    return rows.select(*STATE_COLUMNS)
 
 
 def upsert_releases(
