@@ -111,3 +111,51 @@ def test_destination_series_forecast(spark, medium):
     for k, (v, std) in want.items():
         assert got[k][0] == pytest.approx(v, rel=1e-6, abs=1e-6)
         assert got[k][1] == pytest.approx(std, rel=1e-6, abs=1e-6)
+
+
+def test_rollup_share_and_published_table(spark, medium):
+    monthly = jobs.forecast_monthly_exports(spark, medium).toPandas()
+    quarterly = jobs.forecast_quarterly_production(spark, medium).toPandas()
+    monthly["quarter"] = monthly["period"].str[:4] + "Q" + ((monthly["period"].str[5:7].astype(int) + 2) // 3).astype(str)
+    want = {}
+    for (p, q, s), g in monthly.groupby(["product", "quarter", "scenario"]):
+        want[("exports", p, "quarterly", q, s)] = g["forecast_value"].sum()
+    for (p, s), g in monthly.groupby(["product", "scenario"]):
+        want[("exports", p, "annual", g["period"].iloc[0][:4], s)] = g["forecast_value"].sum()
+    for (p, s), g in quarterly.groupby(["product", "scenario"]):
+        want[("production", p, "annual", g["period"].iloc[0][:4], s)] = g["forecast_value"].sum()
+    got = {(r["target_metric"], r["product"], r["period_type"], r["period"], r["scenario"]): r["forecast_value"]
+           for r in jobs.forecast_rollup(spark, medium).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+    production = {**{("quarterly", r.product, r.period, r.scenario): r.forecast_value
+                     for r in quarterly.itertuples()},
+                  **{(k[2], k[1], k[3], k[4]): v for k, v in want.items() if k[0] == "production"}}
+    mirror = {"conservative": "high", "base": "base", "high": "conservative"}
+    share_want = {}
+    for (metric, p, ptype, period, s), v in want.items():
+        if metric != "exports":
+            continue
+        prod = production.get((ptype, p, period, mirror[s]))
+        if prod is not None:
+            share_want[(p, ptype, period, s)] = None if prod == 0 else v / prod * 100
+    share_got = {(r["product"], r["period_type"], r["period"], r["scenario"]): r["forecast_value"]
+                 for r in jobs.forecast_export_share(spark, medium).collect()}
+    assert set(share_got) == set(share_want)
+    for k, v in share_want.items():
+        assert share_got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
+
+    published = jobs.market_forecast(spark, medium).collect()
+    assert len(published) == len(monthly) + len(quarterly) + len(want) + len(share_want)
+    metric_order = {"exports": 0, "production": 1, "export_share": 2}
+    type_order = {"monthly": 0, "quarterly": 1, "annual": 2}
+    scen_order = {"conservative": 0, "base": 1, "high": 2}
+    keys = [(metric_order[r["target_metric"]], r["product"], type_order[r["period_type"]], r["period"],
+             scen_order[r["scenario"]]) for r in published]
+    assert keys == sorted(keys)
+    for r in published:
+        if r["target_metric"] == "exports" and r["period_type"] == "annual":
+            raw = want[("exports", r["product"], "annual", r["period"], r["scenario"])]
+            assert r["forecast_value"] == pytest.approx(float(np.round(raw, 2)), abs=1e-9)
