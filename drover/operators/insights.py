@@ -39,10 +39,14 @@ KNOWN_METRICS = tuple(k[0] for k in INSIGHT_KINDS)
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row global aggregate to every row of ``df``.
 
-    ``one_row`` comes from a global ``agg`` and so holds exactly one row; it
-    is broadcast and the join cannot multiply rows.
+    ``one_row`` comes from a global ``agg`` and so holds exactly one row. It
+    is broadcast, and Catalyst plans the constant-key join as a nested loop
+    against that single row: one pass over ``df``, never more rows than it
+    has.
     """
-    return df.crossJoin(F.broadcast(one_row))
+    key = "_attach_key"
+    right = F.broadcast(one_row.withColumn(key, F.lit(1)))
+    return df.withColumn(key, F.lit(1)).join(right, key, "inner").drop(key)
 
 
 def comparison_years(annual: DataFrame) -> DataFrame:
