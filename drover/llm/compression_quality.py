@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from drover.llm.common import text_or_empty
 
 # Texts are compressed in blocks, so that the dictionaries count in every part of a long text.
-BLOCK = 4096
+BLOCK = 1024
 DICTIONARY_BYTES = 112 << 10
+# Code points of the pieces of text that a dictionary is made from.
+PIECE = 512
 LEVEL = 3
 
 
@@ -36,11 +38,19 @@ class CompressionModel:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    held = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    held = zstandard.ZstdCompressionDict(dictionary)
     held.precompute_compress(level=LEVEL)
     return zstandard.ZstdCompressor(level=LEVEL, dict_data=held, write_content_size=False, write_dict_id=False)
 
 
+def build_dictionary(pieces: list[bytes]) -> bytes:
+    """What occurs in many of the pieces; the pieces themselves if they are too few to tell."""
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
+    except zstandard.ZstdError:
+        return b"\n".join(pieces)[:DICTIONARY_BYTES]
+
+
 def compressed_bytes(text: str, compressor: zstandard.ZstdCompressor) -> int:
     """Compressed size of the whole text, block by block."""
     data = text.encode()
@@ -61,26 +71,25 @@ def size_difference(spark: SparkSession, text: Column, model: CompressionModel)
     return difference(F.coalesce(text, F.lit("")))
 
 
-def fit(labelled: DataFrame, blocks: int = 400, calibration_rows: int = 20_000) -> CompressionModel:
+def fit(labelled: DataFrame, pieces: int = 12_000, calibration_rows: int = 20_000) -> CompressionModel:
     """A model from ``labelled``: ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).
 
     Half of the documents, told apart by a hash of the id, feed the dictionaries:
-    from each class a random sample of at most ``blocks`` blocks of text, which
-    fill the dictionaries. The others set the curve: their size differences are
-    computed on the executors, and those of at most ``calibration_rows`` random
-    documents reach the driver. Without both classes the model scores 0.5
-    everywhere.
+    from each class a random sample of at most ``pieces`` pieces of text. The
+    others set the curve: their size differences are computed on the executors,
+    and those of at most ``calibration_rows`` random documents reach the driver.
+    Without both classes the model scores 0.5 everywhere.
     """
     rows = labelled.where("quality in (0, 1)").select("doc_id", "quality", text_or_empty().alias("text"))
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("text")), F.lit(BLOCK))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("text")), F.lit(PIECE))
     cut = rows.where(~for_curve & (F.col("text") != "")).select(
-        "quality", F.explode(F.transform(starts, lambda at: F.substring("text", at, F.lit(BLOCK)))).alias("block")
+        "quality", F.explode(F.transform(starts, lambda at: F.substring("text", at, F.lit(PIECE)))).alias("piece")
     )
     dictionary = {}
     for quality in (1, 0):
-        sample = cut.where(F.col("quality") == quality).orderBy(F.xxhash64("block"), "block").limit(blocks).collect()
-        dictionary[quality] = "\n".join(r.block for r in sample).encode()[:DICTIONARY_BYTES]
+        sample = cut.where(F.col("quality") == quality).orderBy(F.xxhash64("piece"), "piece").limit(pieces).collect()
+        dictionary[quality] = build_dictionary([r.piece.encode() for r in sample])
     if min(map(len, dictionary.values())) < 8:
         return CompressionModel(b" " * 8, b" " * 8, 0.0, 0.0)
     model = CompressionModel(dictionary[1], dictionary[0])
