@@ -11,11 +11,13 @@ the sequence length.
 
 from __future__ import annotations
 
+import json
+import struct
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,7 +30,7 @@ CLASSES = 64
 # Gaps shorter than this are padded: a shorter part of a document teaches nothing.
 LEAST_PART = 16
 END_OF_DOCUMENT = 1
-CACHED_WORDS = 400_000
+REMEMBERED = 300_000
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary()),
@@ -36,30 +38,56 @@ PIECES = pa.schema([
 ])
 
 
-class WordTokens(dict):
-    """Token ids (little-endian unsigned 32-bit) of space-separated words, tokenised once each.
+# How byte-level vocabularies write bytes: visible Latin-1 characters stand for themselves, the
+# others, in order, for the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _VISIBLE)}
 
-    For tokenizers whose tokens never span a space or line feed. The table starts
-    afresh when it holds ``CACHED_WORDS`` words, so its memory stays bounded.
-    """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
+class Remembered(dict):
+    """Values of a function, computed once each; starts afresh when full, so its memory stays bounded."""
+
+    def __init__(self, compute: Callable[[str], bytes]) -> None:
+        self.compute = compute
 
-    def learn(self, words: set[str]) -> None:
-        if len(self) + len(words) > CACHED_WORDS:
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED:
             self.clear()
-        new = [w for w in words if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.asarray(found.ids, dtype="<u4").tobytes()
+        found = self[key] = self.compute(key)
+        return found
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordTokens:
+    """Token ids (little-endian unsigned 32-bit) of texts, with each word tokenised once.
+
+    For lower-casing byte-level tokenizers that split words by one pattern, whose
+    tokens never span a space or line feed. Words of visible characters below
+    U+0130 go straight to the tokenizer's merge table, as normalisation only
+    changes their case; all others take the tokenizer's full way.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.merges = self.tokenizer.model
+        self.split = regex.compile(json.loads(vocabulary)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.pieces = Remembered(self.piece)
+        self.words = Remembered(self.word)
+
+    def piece(self, piece: str) -> bytes:
+        return _packed([t.id for t in self.merges.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))])
+
+    def word(self, word: str) -> bytes:
+        if word.isprintable() and (word.isascii() or max(word) < "\u0130") and "<|" not in word:
+            return b"".join(map(self.pieces.__getitem__, self.split(word.lower())))
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            self.learn(set(words))
-            return b"".join(map(self.__getitem__, words))
+        """Token ids of a whole text."""
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 class HarmonicPacker:
@@ -142,10 +170,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
-    end = np.asarray([END_OF_DOCUMENT], dtype="<u4").tobytes()
+    end = struct.pack("<I", END_OF_DOCUMENT)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(Tokenizer.from_str(shared.value))
+        words = WordTokens(shared.value)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 36, sequence)
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
