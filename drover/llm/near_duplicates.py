@@ -7,7 +7,7 @@ lists a text enters follows from how many values a pair must share: the rarest
 ones suffice, which keeps it out of the lists of frequent shingles.
 
 Groups are what counts, not all of their pairs. So each text is first compared
-with a few members of its lists; only texts that then still lie in different
+with one member of each of its lists; only texts that then still lie in different
 groups are compared further, which links everything that all pairs would link.
 """
 
@@ -28,7 +28,6 @@ SIMILARITY = 0.8
 # Of 64 values in the sketch of a pair's union, a pair with similarity 0.8 shares 51 on average;
 # fewer than 32 have a probability below one in ten million.
 LEAST_SHARED = 32
-LEADERS = 3
 
 
 def shingle_hashes(text: str | None, words: int) -> set[int]:
@@ -67,22 +66,29 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(measure, "doc_id bigint, n_shingles bigint, content binary, sketch array<bigint>")
 
 
-def inverted_lists(texts: DataFrame) -> DataFrame:
-    """``value``, ``id`` and ``n`` for each retained value that a text is listed under, in lists of two texts or more.
+def shared_values(values: DataFrame) -> DataFrame:
+    """Of each text's retained values those that texts of other groups retain too, most common last.
+
+    ``values`` has ``id``, ``n``, ``kept``, ``group`` and ``value``. Returns one
+    row a text, with ``values`` as an array.
+    """
+    tally = values.groupBy("value").agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+    shared = values.join(stored(tally.where("low < high").select("value", "texts"), "values"), "value")
+    ordered = F.array_sort(F.collect_list(F.struct("texts", "value")))["value"]
+    return shared.groupBy("id", "n", "kept", "group").agg(ordered.alias("values"))
+
+
+def inverted_lists(shared: DataFrame) -> DataFrame:
+    """``value``, ``id``, ``n`` and ``group`` for each retained value that a text is listed under.
 
     A pair that shares ``LEAST_SHARED`` of ``SKETCH`` values also shares one of
-    the ``SKETCH - LEAST_SHARED + 1`` rarest of either side, by any common order;
-    for smaller sets the numbers shrink with the set.
+    the first ``SKETCH - LEAST_SHARED + 1`` of either side, in any common order;
+    for smaller sets the numbers shrink with the set. The order puts first what
+    no other group retains, which needs no list, and then goes by frequency.
     """
-    retained = texts.select("id", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
-    common = retained.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
-    shared = retained.join(stored(common, "values"), "value")
-    ranked = shared.groupBy("id", "n", "kept").agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("values"))
-    # Values that no other text retains are the rarest of all and take their places first.
     needed = F.when(F.col("kept") < SKETCH, F.ceil(F.col("kept") * SIMILARITY - 1e-9)).otherwise(LEAST_SHARED)
-    places = F.col("kept") - needed + 1 - (F.col("kept") - F.size("values"))
-    listed = ranked.select("id", "n", F.explode(F.slice("values", F.lit(1), F.greatest(F.lit(0), places).cast("int"))).alias("v"))
-    return listed.select("v.value", "id", "n")
+    places = F.greatest(F.lit(0), F.size("values") - needed + 1).cast("int")
+    return shared.select(F.explode(F.slice("values", F.lit(1), places)).alias("value"), "id", "n", "group")
 
 
 def _similar_sizes(a: Column, b: Column) -> Column:
@@ -142,20 +148,23 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
         "classes",
     )
     texts = classes.select("id", "n", "sketch")
-    lists = stored(inverted_lists(texts), "lists")
+    retained = texts.select("id", "n", F.size("sketch").alias("kept"), F.col("id").alias("group"), F.explode("sketch").alias("value"))
+    shared = stored(shared_values(retained), "shared")
 
-    leaders = lists.groupBy("value").agg(*[
-        F.min_by(F.struct("id", "n"), F.struct(F.xxhash64("value", "id", F.lit(k)), "id")).alias(f"l{k}") for k in range(LEADERS)
-    ]).select("value", F.explode(F.array_distinct(F.array(*[f"l{k}" for k in range(LEADERS)]))).alias("leader"))
+    # First each text meets one random member of each of its lists.
+    lists = stored(inverted_lists(shared), "lists")
+    leaders = lists.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct(F.xxhash64("value", "id"), "id")).alias("leader"))
     led = lists.join(leaders, "value").where(F.col("id") != F.col("leader.id")).where(_similar_sizes(F.col("n"), F.col("leader.n")))
     led = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
     links = stored(confirmed_pairs(stored(likely_pairs(led, texts), "likely"), docs, words), "links")
 
-    # Lists whose texts now lie in one group are done. Elsewhere the texts outside of a list's
-    # largest group are compared with all of the list.
+    # Then only texts of different groups can still bring groups together. What one group alone
+    # retains needs no lists any more, and in the others the texts outside of a list's largest group
+    # are compared with all of the list.
     groups = connected_components(links)
-    placed = lists.join(groups, F.col("id") == F.col("node"), "left").select("value", "id", "n", F.coalesce("component", "id").alias("group"))
-    placed = stored(placed, "placed")
+    retained = shared.select("id", "n", "kept", F.explode("values").alias("value")).join(groups, F.col("id") == F.col("node"), "left")
+    retained = retained.select("id", "n", "kept", F.coalesce("component", "id").alias("group"), "value")
+    placed = stored(inverted_lists(shared_values(retained)), "lists")
     sizes = placed.groupBy("value", "group").agg(F.count("*").alias("texts"))
     mixed = sizes.groupBy("value").agg(F.max_by("group", F.struct("texts", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     placed = placed.join(stored(mixed.select("value", "largest"), "mixed"), "value")
