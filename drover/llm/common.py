@@ -46,6 +46,17 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
+    """``doc_id``, ``text`` and ``quality`` of at most ``rows`` random labelled documents.
+
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); of repeated labels
+    the worst counts. The ids are drawn first, so that few texts are moved.
+    """
+    usable = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    drawn = stored(usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "labels")
+    return docs.select("doc_id", "text").join(drawn, "doc_id")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Smallest reachable node of every node that has an edge.
 

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drover.llm.common import text_or_empty
+from drover.llm.common import labelled_sample, stored, text_or_empty
 
 # Texts are compressed in blocks, so that the dictionaries count in every part of a long text.
 BLOCK = 1024
@@ -71,16 +71,16 @@ def size_difference(spark: SparkSession, text: Column, model: CompressionModel)
     return difference(F.coalesce(text, F.lit("")))
 
 
-def fit(labelled: DataFrame, pieces: int = 12_000, calibration_rows: int = 20_000) -> CompressionModel:
-    """A model from ``labelled``: ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad).
+def fit(docs: DataFrame, labels: DataFrame, documents: int = 20_000, pieces: int = 12_000) -> CompressionModel:
+    """A model from at most ``documents`` random labelled documents.
 
-    Half of the documents, told apart by a hash of the id, feed the dictionaries:
-    from each class a random sample of at most ``pieces`` pieces of text. The
-    others set the curve: their size differences are computed on the executors,
-    and those of at most ``calibration_rows`` random documents reach the driver.
-    Without both classes the model scores 0.5 everywhere.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). Half of the
+    documents, told apart by a hash of the id, feed the dictionaries: from each
+    class a random sample of at most ``pieces`` pieces of text. The others set
+    the curve; only their size differences reach the driver. Without both classes
+    the model scores 0.5 everywhere.
     """
-    rows = labelled.where("quality in (0, 1)").select("doc_id", "quality", text_or_empty().alias("text"))
+    rows = stored(labelled_sample(docs, labels, documents).withColumn("text", text_or_empty()), "labelled")
     for_curve = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 1
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.length("text")), F.lit(PIECE))
     cut = rows.where(~for_curve & (F.col("text") != "")).select(
@@ -93,9 +93,8 @@ def fit(labelled: DataFrame, pieces: int = 12_000, calibration_rows: int = 20_00
     if min(map(len, dictionary.values())) < 8:
         return CompressionModel(b" " * 8, b" " * 8, 0.0, 0.0)
     model = CompressionModel(dictionary[1], dictionary[0])
-    chosen = rows.where(for_curve).orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(calibration_rows)
-    difference = size_difference(labelled.sparkSession, F.col("text"), model)
-    points = np.array(chosen.select(difference, F.col("quality").cast("double")).collect(), dtype=float).reshape(-1, 2)
+    difference = size_difference(docs.sparkSession, F.col("text"), model)
+    points = np.array(rows.where(for_curve).select(difference, F.col("quality").cast("double")).collect(), dtype=float).reshape(-1, 2)
     return CompressionModel(model.good, model.bad, *logistic_curve(points[:, 0], points[:, 1]))
 
 

@@ -58,9 +58,8 @@ def compression_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of each document; a third of the documents, by a checksum of the id, is never learned from."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    labels = _table(spark, root, "labels").where(~held_out & F.col("quality").isNotNull())
-    labels = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    scored = compression_quality.score_quality(docs, compression_quality.fit(docs.join(labels, "doc_id")))
+    labels = _table(spark, root, "labels").where(~held_out)
+    scored = compression_quality.score_quality(docs, compression_quality.fit(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

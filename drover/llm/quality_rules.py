@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drover.llm.common import stored
+from drover.llm.common import labelled_sample
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
 SYMBOLS = b"#*$%&|<>"
@@ -166,12 +166,9 @@ def learn_rules(
 def fit_rules(docs: DataFrame, labels: DataFrame, rows: int = 20_000, **options) -> list[list[Condition]]:
     """Learn rules from at most ``rows`` random labelled documents that pass the fixed rules.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 is bad); of repeated labels the
-    worst counts. Only the statistics of those documents reach the driver.
+    Only the statistics of those documents reach the driver.
     """
-    chosen = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    chosen = stored(chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows), "labels")
-    measured = measure_texts(docs.select("doc_id", "text").join(chosen, "doc_id")).where(~base_failed())
+    measured = measure_texts(labelled_sample(docs, labels, rows)).where(~base_failed())
     found = measured.select("doc_id", "quality", *SHARES).toPandas().sort_values(["doc_id", *SHARES])
     if found.empty:
         return []

@@ -18,7 +18,7 @@ def test_held_out_accuracy(spark):
     rng = random.Random(1)
     rows = [(i, made_up(rng, GOOD if i % 4 else BAD), int(i % 4 > 0)) for i in range(600)]
     df = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
-    model = fit(df.where("doc_id < 400"))
+    model = fit(df, df.where("doc_id < 400"))
     found = score_quality(df.where("doc_id >= 400"), model).collect()
     assert np.mean([(r.score >= 0.5) == (r.quality == 1) for r in found]) > 0.98
     assert all(0 <= r.score <= 1 for r in found)
@@ -26,7 +26,7 @@ def test_held_out_accuracy(spark):
 
 def test_odd_rows(spark):
     odd = spark.createDataFrame([(None, None, "a"), (1, "", "b"), (1, "", "b"), (2, "é" * 200_000, "c")], "doc_id bigint, text string, score string")
-    model = fit(spark.createDataFrame([], "doc_id bigint, text string, quality int"))
+    model = fit(odd, spark.createDataFrame([], "doc_id bigint, quality int"))
     found = score_quality(odd, model).collect()
     assert [r.score for r in found] == [0.5] * 4
     assert score_quality(odd.limit(0), model).collect() == []
