@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,12 +61,12 @@ def size_difference(spark: SparkSession, text: Column, model: CompressionModel)
     """(bad - good) / (bad + good) of the text's two compressed sizes; 0 for a null or empty text."""
     shared = spark.sparkContext.broadcast((model.good, model.bad))
 
-    @F.pandas_udf("double")
-    def difference(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def difference(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         good, bad = map(_compressor, shared.value)
         for texts in batches:
-            sizes = np.array([(compressed_bytes(t, good), compressed_bytes(t, bad)) for t in texts], dtype=float).reshape(-1, 2)
-            yield pd.Series((sizes[:, 1] - sizes[:, 0]) / np.maximum(sizes.sum(axis=1), 1))
+            sizes = [(compressed_bytes(t.as_py(), good), compressed_bytes(t.as_py(), bad)) for t in texts]
+            yield pa.array([(b - g) / max(b + g, 1) for g, b in sizes], pa.float64())
 
     return difference(F.coalesce(text, F.lit("")))
 

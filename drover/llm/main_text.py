@@ -12,7 +12,7 @@ from __future__ import annotations
 import html
 import re
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,9 +137,9 @@ def main_text(page: str) -> str:
     return " ".join(b[0] for b, x, y in zip(blocks, before, reversed(after)) if min(x, y)[2])
 
 
-@F.pandas_udf(T.StringType())
-def _main_texts(pages: pd.Series) -> pd.Series:
-    return pages.map(main_text)
+@F.arrow_udf(T.StringType())
+def _main_texts(pages: pa.Array) -> pa.Array:
+    return pa.array([main_text(page.as_py()) for page in pages], pa.string())
 
 
 def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:

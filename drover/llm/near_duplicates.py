@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from drover.llm.common import connected_components, stored
+from drover.llm.common import connected_components, in_parts, stored
 
 SKETCH = 64
 SIMILARITY = 0.8
@@ -50,7 +50,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``content`` (a digest of the whole shingle set, null if empty) and ``sketch``."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             counts, digests, kept = [], [], []
             for text in batch["text"].to_pylist():
                 hashes = shingle_hashes(text, words)
@@ -120,7 +120,7 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     needed = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "needed")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             sets = [_signed(list(shingle_hashes(t, words))) for t in batch["text"].to_pylist()]
             yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "hashes"])
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from drover.llm.common import text_or_empty
+from drover.llm.common import in_parts, text_or_empty
 
 SEQUENCE = 2048
 CLASSES = 64
@@ -175,7 +175,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(shared.value)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 36, sequence)
-        for batch in batches:
+        for batch in in_parts(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 packer.add(doc_id, words.encode(text) + end)
                 if len(packer.rows) >= 4096:

@@ -13,7 +13,7 @@ from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -81,9 +81,10 @@ def text_counts(text: str) -> tuple[int, ...]:
     )
 
 
-@F.pandas_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
-def _counts(texts: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([text_counts(t) for t in texts], columns=list(COUNTS), dtype="int64")
+@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in COUNTS]))
+def _counts(texts: pa.Array) -> pa.Array:
+    found = np.array([text_counts(t.as_py()) for t in texts], dtype=np.int64).reshape(-1, len(COUNTS))
+    return pa.StructArray.from_arrays([pa.array(column) for column in found.T], names=list(COUNTS))
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
