@@ -57,7 +57,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
                 counts.append(len(hashes))
                 ordered = np.sort(_signed(list(hashes)).view(np.uint64))
                 digests.append(xxhash.xxh3_128_digest(ordered.tobytes()) if hashes else None)
-                kept.append(ordered[:SKETCH].view(np.int64))
+                kept.append((ordered[:SKETCH] ^ np.uint64(1 << 63)).view(np.int64))
             yield pa.record_batch(
                 [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(kept, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "content", "sketch"],
@@ -95,24 +95,18 @@ def _similar_sizes(a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * round(SIMILARITY * 100)
 
 
-def likely_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs whose similarity, estimated from the sketch of their union, may reach the threshold.
+def may_be_similar(x: Column, y: Column) -> Column:
+    """Whether the similarity of two texts, estimated from the sketch of their union, may reach the threshold.
 
     The union's sketch is the k smallest values of both sketches together, and
     the share of it that both texts retain estimates the similarity. Sets that
     lie in their sketches whole are compared exactly.
     """
-    one = texts.select(F.col("id").alias("a"), F.col("sketch").alias("x"))
-    two = texts.select(F.col("id").alias("b"), F.col("sketch").alias("y"))
-    both = pairs.join(one, "a").join(two, "b")
-    # Signed numbers sort differently from the unsigned hashes; flipping the sign bit restores the order.
-    flipped = lambda c: F.transform(c, lambda v: v.bitwiseXOR(F.lit(-(2**63))))
-    union = F.slice(F.array_sort(F.array_union(flipped("x"), flipped("y"))), 1, SKETCH)
-    held = F.size(F.array_intersect(F.array_intersect(union, flipped("x")), flipped("y")))
-    whole = (F.size("x") < SKETCH) & (F.size("y") < SKETCH)
-    least = F.when(whole, F.size(F.array_union("x", "y")) * SIMILARITY - 1e-6).otherwise(LEAST_SHARED)
-    held = F.when(whole, F.size(F.array_intersect("x", "y"))).otherwise(held)
-    return both.where(held >= least).select("a", "b")
+    both = F.array_intersect(x, y)
+    whole = (F.size(x) < SKETCH) & (F.size(y) < SKETCH)
+    union = F.slice(F.array_sort(F.array_union(x, y)), 1, SKETCH)
+    estimated = (F.size(both) >= LEAST_SHARED) & (F.size(F.array_intersect(union, both)) >= LEAST_SHARED)
+    return F.when(whole, F.size(both) * 100 >= F.size(F.array_union(x, y)) * round(SIMILARITY * 100)).otherwise(estimated)
 
 
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
@@ -156,7 +150,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     leaders = lists.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct(F.xxhash64("value", "id"), "id")).alias("leader"))
     led = lists.join(leaders, "value").where(F.col("id") != F.col("leader.id")).where(_similar_sizes(F.col("n"), F.col("leader.n")))
     led = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
-    links = stored(confirmed_pairs(stored(likely_pairs(led, texts), "likely"), docs, words), "links")
+    led = led.join(texts.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a")
+    led = led.join(texts.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b").where(may_be_similar(F.col("x"), F.col("y")))
+    links = stored(confirmed_pairs(stored(led.select("a", "b"), "likely"), docs, words), "links")
 
     # Then only texts of different groups can still bring groups together. What one group alone
     # retains needs no lists any more, and in the others the texts outside of a list's largest group
@@ -167,12 +163,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     placed = stored(inverted_lists(shared_values(retained)), "lists")
     sizes = placed.groupBy("value", "group").agg(F.count("*").alias("texts"))
     mixed = sizes.groupBy("value").agg(F.max_by("group", F.struct("texts", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    placed = placed.join(stored(mixed.select("value", "largest"), "mixed"), "value")
-    outside = placed.where(F.col("group") != F.col("largest")).select("value", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("group").alias("a_group"))
+    placed = placed.join(stored(mixed.select("value", "largest"), "mixed"), "value").join(texts.select("id", "sketch"), "id")
+    outside = placed.where(F.col("group") != F.col("largest"))
+    outside = outside.select("value", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("group").alias("a_group"), F.col("sketch").alias("a_sketch"))
     once = (F.col("group") == F.col("largest")) | (F.col("a") < F.col("id"))
     left = outside.join(placed, "value").where((F.col("a_group") != F.col("group")) & once & _similar_sizes(F.col("a_n"), F.col("n")))
+    left = left.where(may_be_similar(F.col("a_sketch"), F.col("sketch")))
     left = left.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
-    more = confirmed_pairs(stored(likely_pairs(left, texts), "likely"), docs, words)
+    more = confirmed_pairs(stored(left, "likely"), docs, words)
 
     groups = connected_components(links.union(more))
     named = classes.join(groups, F.col("id") == F.col("node"), "left").select("content", F.coalesce("component", "id").alias("component_id"))
