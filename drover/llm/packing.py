@@ -30,7 +30,7 @@ CLASSES = 64
 # Gaps shorter than this are padded: a shorter part of a document teaches nothing.
 LEAST_PART = 16
 END_OF_DOCUMENT = 1
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary()),
