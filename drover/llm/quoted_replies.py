@@ -101,14 +101,16 @@ def order_replies(messages: DataFrame) -> DataFrame:
     """
     usable = messages.where("text is not null and conv_id is not null and turn is not null")
     links = stored(reply_links(usable), "replies")
-    # Each pass doubles how far up a message's chain of replies ``up`` points; links lead to earlier messages only.
-    chain = links.select(F.struct("conv_id", "turn").alias("node"), F.struct(F.col("to_conv_id").alias("conv_id"), F.col("to_turn").alias("turn")).alias("up"), F.lit(1).alias("depth"))
-    while True:
+    # Each pass doubles how far up a message's chain of replies ``up`` points, until it is where the
+    # chain began; links lead to earlier messages only.
+    up = F.struct(F.col("to_conv_id").alias("conv_id"), F.col("to_turn").alias("turn"))
+    chain = links.select(F.struct("conv_id", "turn").alias("node"), up.alias("up"), F.lit(1).alias("depth"), F.lit(True).alias("open"))
+    while not chain.where("open").isEmpty():
         above = chain.select(F.col("node").alias("up"), F.col("up").alias("next"), F.col("depth").alias("more"))
-        longer = stored(chain.join(above, "up", "left"), "chain")
-        chain = longer.select("node", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if longer.where("next is not null").isEmpty():
-            break
+        moved = chain.where("open").join(above, "up", "left").select(
+            "node", F.coalesce("next", "up").alias("up"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("open")
+        )
+        chain = stored(moved.union(chain.where("not open")), "chain")
     places = chain.select("node.conv_id", "node.turn", F.col("up.conv_id").alias("thread_id"), "depth").join(links, ["conv_id", "turn"])
     found = messages.select("conv_id", "turn", "role", own_words(F.col("text")).alias("text")).join(places, ["conv_id", "turn"], "left")
     return found.select(
