@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.functions import columns as C
-from drover.operators.joins import bounded_broadcast
 from drover.operators.revisions import EXPORT_KEY, PRODUCTION_KEY, latest_by
 
 EXPORT_COLUMNS = (
@@ -69,14 +68,11 @@ def export_rows(
     metric_catalog: DataFrame,
     scopes: Sequence[str] | None = None,
     extra_keys: Sequence[str] = (),
-    catalog_fits_broadcast: bool | None = None,
 ) -> DataFrame:
     """Clean export cells of every release, before the latest-release rule.
 
     Keeps the cell position so that revisions can break ties. ``scopes``
-    restricts report scopes before revisions are resolved. A caller that
-    cleans many batches checks the catalog's size once and passes the answer
-    as ``catalog_fits_broadcast``; by default it is checked here.
+    restricts report scopes before revisions are resolved.
     """
     rows = (
         export_obs
@@ -107,10 +103,6 @@ def export_rows(
     if scopes is not None:
         rows = rows.filter(F.col("report_scope").isin(*scopes))
     catalog = metric_catalog.select("metric_name", "product", "metric_group", "unit")
-    if catalog_fits_broadcast is None:
-        catalog = bounded_broadcast(catalog)
-    elif catalog_fits_broadcast:
-        catalog = F.broadcast(catalog)
     return (
         rows.join(catalog, "metric_name", "inner")
         .withColumn("year", F.year("report_month"))
@@ -158,7 +150,7 @@ def production_observations(
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
     """Typed production observations of every release, with the cell position kept."""
-    catalog = bounded_broadcast(workbook_catalog.select("stem", "product", "metric_group", "unit"))
+    catalog = workbook_catalog.select("stem", "product", "metric_group", "unit")
     obs = (
         production_obs
         .filter(C.valid_release_month("release_month"))

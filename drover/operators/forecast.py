@@ -158,11 +158,9 @@ def seasonal_trend_fit(
     )
     short = F.col("training_points") < min_points
     if on_short == "error":
-        return fitted.withColumn(
-            "training_points",
-            F.when(~short, F.col("training_points")).otherwise(
-                F.raise_error(F.lit(f"a series has fewer than {min_points} points to train on")).cast("long")),
-        )
+        # In the column that every use of the model reads, so that no selection drops the check.
+        refused = F.raise_error(F.lit(f"a series has fewer than {min_points} points to train on")).cast("double")
+        return fitted.withColumn("slope", F.when(~short, F.col("slope")).otherwise(refused))
     if on_short == "skip":
         return fitted.filter(~short)
     nulls = {c: F.when(~short, F.col(c)) for c in ("slope", "season_levels", "intercept", "residual_std")}

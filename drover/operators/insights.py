@@ -376,11 +376,11 @@ def market_insights(
         ),
         kind(
             mix, "export_mix_share", "product_mix", "percentage_points", 4, 1,
-            F.concat(label, F.lit(" made up "), _fmt1("value"), F.lit("% of mix export volume in "), F.col("period"),
+            F.concat(label, F.lit(" made up "), _fmt1("value"), F.lit("% of the basket's tonnes in "), F.col("period"),
                      F.lit(".")),
-            F.lit("Use mix movement to tell whether growth is broad or led by one product."),
-            F.concat(label, F.lit(" mix share moved from "), _fmt1("comparison_value"), F.lit("% in "),
-                     F.col("comparison_period"), F.lit(" to "), _fmt1("value"), F.lit("% in "), F.col("period"),
+            F.lit("Plan chilling and freight for the products whose part of the basket is rising."),
+            F.concat(label, F.lit(" had a part of "), _fmt1("comparison_value"), F.lit("% in "),
+                     F.col("comparison_period"), F.lit(" and of "), _fmt1("value"), F.lit("% in "), F.col("period"),
                      F.lit(".")),
         ),
     ]

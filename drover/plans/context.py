@@ -23,8 +23,9 @@ class Tables:
     """Processed tables over a release archive, with an optional data window and release cut-off.
 
     ``as_of`` drops every release after that month before any revision is
-    resolved, which gives the figures as they were known then. ``start`` and
-    ``end`` bound the business dates (data window).
+    resolved, which gives the figures as they were known then; ``releases`` keeps
+    the releases from one month to another. ``start`` and ``end`` bound the
+    business dates (data window).
     """
 
     def __init__(
@@ -35,6 +36,7 @@ class Tables:
         end: str | None = None,
         as_of: str | None = None,
         settings: config.ReportSettings = config.DEFAULTS,
+        releases: tuple[str, str] | None = None,
     ):
         if as_of is not None:
             clean.parse_month(as_of, "as_of")
@@ -44,6 +46,7 @@ class Tables:
         self.end = end
         self.as_of = as_of
         self.settings = settings
+        self.releases = releases
         self.archive = Archive(spark, root)
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -57,9 +60,11 @@ class Tables:
         return df.checkpoint(eager=True)
 
     def _released(self, df: DataFrame) -> DataFrame:
-        if self.as_of is None:
-            return df
-        return df.filter(F.col("release_month") <= self.as_of)
+        if self.releases is not None:
+            df = df.filter(F.col("release_month").between(*self.releases))
+        if self.as_of is not None:
+            df = df.filter(F.col("release_month") <= self.as_of)
+        return df
 
     @cached_property
     def export_obs(self) -> DataFrame:

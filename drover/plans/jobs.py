@@ -51,7 +51,7 @@ def clean_exports(spark: SparkSession, root: str, month: str | None = None, star
     elif start is not None:
         obs = obs.filter(F.col("release_month").between(start, end))
     df = clean.clean_exports(obs, archive.metric_catalog)
-    path = storage.table_dir(spark, "exports_clean", storage.selection_label(month, start, end))
+    path = storage.table_dir(spark, root, "exports_clean", storage.selection_label(month, start, end))
     return storage.write_and_read(df, path, partition_by=["year"])
 
 
@@ -65,32 +65,34 @@ def release_revision_impact(spark: SparkSession, root: str) -> DataFrame:
 def production_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every release's typed production rows, stored partitioned by release month."""
     r = _report(spark, root)
-    path = storage.table_dir(spark, "production_archive", "all")
+    path = storage.table_dir(spark, root, "production_archive", "all")
     return storage.write_and_read(r.production_archive, path, partition_by=["release_month"])
 
 
-def clean_production(spark: SparkSession, root: str) -> DataFrame:
-    """Latest production row per (date, series_id); stores the archive and the latest table."""
-    r = _report(spark, root)
-    storage.write_table(r.production_archive, storage.table_dir(spark, "production_archive", "all"),
+def clean_production(spark: SparkSession, root: str, month: str | None = None, start: str | None = None,
+                     end: str | None = None) -> DataFrame:
+    """Latest production row per (date, series_id) of the selected releases; stores the archive and the latest table."""
+    workbooks.validate_selection(month, start, end)
+    label = storage.selection_label(month, start, end)
+    r = _report(spark, root, releases=storage.selected_releases(month, start, end))
+    storage.write_table(r.production_archive, storage.table_dir(spark, root, "production_archive", label),
                         partition_by=["release_month"])
-    path = storage.table_dir(spark, "production_latest", "all")
+    path = storage.table_dir(spark, root, "production_latest", label)
     return storage.write_and_read(r.production_latest, path, partition_by=["year"])
 
 
 def exports_quarterly(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly rollup of monthly export flows, stored; no monthly flow at all is an error."""
     r = _report(spark, root)
-    stored = storage.write_and_read(r.exports_quarterly, storage.table_dir(spark, "exports_quarterly", "all"))
-    if stored.isEmpty():
+    if r.exports_quarterly.isEmpty():
         raise ValueError("no monthly-flow export rows to roll up")
-    return stored
+    return storage.write_and_read(r.exports_quarterly, storage.table_dir(spark, root, "exports_quarterly", "all"))
 
 
 def market_summary(spark: SparkSession, root: str) -> DataFrame:
     """Flagship summary per quarter and core product, stored."""
     r = _report(spark, root)
-    return storage.write_and_read(r.market_summary, storage.table_dir(spark, "market_summary", "all"))
+    return storage.write_and_read(r.market_summary, storage.table_dir(spark, root, "market_summary", "all"))
 
 
 def market_summary_all_products(spark: SparkSession, root: str) -> DataFrame:
@@ -177,7 +179,7 @@ def destination_decliners(spark: SparkSession, root: str) -> DataFrame:
 def market_insights(spark: SparkSession, root: str) -> DataFrame:
     """The stacked insight table, stored."""
     r = _report(spark, root)
-    return storage.write_and_read(r.market_insights, storage.table_dir(spark, "market_insights", "all")) \
+    return storage.write_and_read(r.market_insights, storage.table_dir(spark, root, "market_insights", "all")) \
         .orderBy("sort_order")
 
 
@@ -246,7 +248,7 @@ def report_payload_json(spark: SparkSession, root: str, generated_at: str = "197
         r.forecast_cards,
         generated_at,
     )
-    path = storage.table_dir(spark, "report_payload", "all")
+    path = storage.table_dir(spark, root, "report_payload", "all")
     payload.coalesce(1).write.mode("overwrite").text(path)
     return spark.read.text(path).withColumnRenamed("value", "payload")
 
@@ -299,9 +301,9 @@ def forecast_export_share(spark: SparkSession, root: str) -> DataFrame:
 def market_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The published forecast, stored in a folder labelled with the forecast year."""
     r = _report(spark, root)
-    stored = storage.write_and_read(r.market_forecast, storage.table_dir(spark, "market_forecast", "latest"))
+    stored = storage.write_and_read(r.market_forecast, storage.table_dir(spark, root, "market_forecast", "latest"))
     year = stored.agg(F.max("forecast_year")).collect()[0][0]
-    labelled = storage.table_dir(spark, "market_forecast", f"for_{year}")
+    labelled = storage.table_dir(spark, root, "market_forecast", f"for_{year}")
     return storage.write_and_read(stored, labelled).orderBy(*forecast_tables.forecast_order())
 
 
@@ -309,7 +311,7 @@ def forecast_destination_series(spark: SparkSession, root: str) -> DataFrame:
     """Many-series forecast; the skipped short series are stored beside it."""
     r = _report(spark, root)
     rows, skipped = forecast_tables.forecast_destination_series(r.exports_clean)
-    storage.write_table(skipped, storage.table_dir(spark, "forecast_destination_series", "skipped"))
+    storage.write_table(skipped, storage.table_dir(spark, root, "forecast_destination_series", "skipped"))
     return rows
 
 
@@ -392,7 +394,7 @@ def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
     r = _report(spark, root)
     staged = {}
     for name, df in star_tables(r).items():
-        staged[name] = storage.write_and_read(df, storage.table_dir(spark, "star_staging", name))
+        staged[name] = storage.write_and_read(df, storage.table_dir(spark, root, "star_staging", name))
     problems = _constraint_audit(staged).filter((F.col("rule") == "primary_key") & (F.col("violations") > 0)) \
         .unionByName(
         _foreign_key_audit(staged).filter(F.col("orphans") > 0).select(
@@ -402,7 +404,7 @@ def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
     if bad:
         raise ValueError("star schema gate failed: " + "; ".join(
             f"{b['table_name']}.{b['column_name']} {b['rule']}={b['violations']}" for b in bad))
-    loaded = {name: storage.write_and_read(df, storage.table_dir(spark, "star", name))
+    loaded = {name: storage.write_and_read(df, storage.table_dir(spark, root, "star", name))
               for name, df in staged.items()}
     for name, df in loaded.items():
         df.createOrReplaceTempView(name)
@@ -499,7 +501,7 @@ def release_scan(spark: SparkSession, root: str, family: str = "exports", month:
 def report_sheet_select(spark: SparkSession, root: str) -> DataFrame:
     """Chosen data sheet per workbook; unresolved workbooks are stored in a quarantine table."""
     selection = workbooks.report_sheet_select(Archive(spark, root).release_files)
-    storage.write_table(workbooks.quarantined(selection), storage.table_dir(spark, "quarantine", "sheets"))
+    storage.write_table(workbooks.quarantined(selection), storage.table_dir(spark, root, "quarantine", "sheets"))
     return selection.select("file_id", "sheet", "resolved")
 
 
@@ -519,24 +521,24 @@ def clean_production_grids(spark: SparkSession, root: str) -> DataFrame:
     obs = workbooks.production_grid_observations(a.release_files, a.grid_cells)
     keys = ["archive_root"]
     archive = clean.production_archive(obs, a.workbook_catalog, extra_keys=keys)
-    storage.write_table(archive, storage.table_dir(spark, "grids", "production_archive"),
+    storage.write_table(archive, storage.table_dir(spark, root, "grids", "production_archive"),
                         partition_by=["archive_root", "release_month"])
     latest = clean.clean_production(obs, a.workbook_catalog, extra_keys=keys).select(
         "archive_root", "release_month", "date", "quarter", "year", "product", "metric_group", "unit", "measure",
         "animal", "state", "series_type", "series_id", "value", "source_file")
-    return storage.write_and_read(latest, storage.table_dir(spark, "grids", "production_latest"))
+    return storage.write_and_read(latest, storage.table_dir(spark, root, "grids", "production_latest"))
 
 
 def clean_exports_grids(spark: SparkSession, root: str) -> DataFrame:
     """Exports cleaned from raw grids per archive root; unresolved sheets quarantined first."""
     a = Archive(spark, root)
     selection = workbooks.report_sheet_select(a.release_files)
-    storage.write_table(workbooks.quarantined(selection), storage.table_dir(spark, "quarantine", "sheets"))
+    storage.write_table(workbooks.quarantined(selection), storage.table_dir(spark, root, "quarantine", "sheets"))
     obs = workbooks.export_grid_observations(a.release_files, a.grid_cells, a.metric_catalog)
     df = clean.clean_exports(obs, a.metric_catalog, extra_keys=["archive_root"]).select(
         "archive_root", "release_month", "report_month", "year", "quarter", "destination", "metric_name",
         "product", "report_scope", "is_cumulative", "tonnes", "source_file")
-    return storage.write_and_read(df, storage.table_dir(spark, "grids", "exports_clean"))
+    return storage.write_and_read(df, storage.table_dir(spark, root, "grids", "exports_clean"))
 
 
 # ---------------------------------------------------------------- stored tables
@@ -547,7 +549,7 @@ def processed_table_read(spark: SparkSession, root: str) -> DataFrame:
     from drover.streaming.store import STATE_SCHEMA
 
     r = _report(spark, root)
-    path = storage.table_dir(spark, "csv", "exports_clean_all")
+    path = storage.table_dir(spark, root, "csv", "exports_clean_all")
     storage.write_table(r.exports_clean, path, fmt="csv")
     return storage.read_processed(spark, path, STATE_SCHEMA, required=clean.EXPORT_COLUMNS)
 
@@ -563,7 +565,7 @@ def cached_report_tables(spark: SparkSession, root: str) -> DataFrame:
     out = []
     for name, builder in (("market_insights", lambda: r.market_insights),
                           ("market_forecast", lambda: r.market_forecast)):
-        target = storage.table_dir(spark, "cache", name)
+        target = storage.table_dir(spark, root, "cache", name)
         reused = storage.exists(spark, f"{target}/params={storage.fingerprint(params)}")
         df = storage.load_or_build(spark, target, builder, params)
         out.append(df.agg(F.count("*").alias("row_count")).select(
@@ -584,13 +586,13 @@ def latest_release_upsert(spark: SparkSession, root: str) -> DataFrame:
 
     a = Archive(spark, root)
     run = storage.fingerprint({"root": root, "run": _run_id()})
-    incoming = storage.table_dir(spark, "upsert", run, "incoming")
+    incoming = storage.table_dir(spark, root, "upsert", run, "incoming")
     a.export_obs.write.partitionBy("release_month").parquet(incoming)
     arrived = spark.read.schema(a.export_obs.schema).parquet(incoming)
     releases = [row["release_month"] for row in arrived.select("release_month").distinct()
                 .orderBy(F.xxhash64("release_month")).collect()]
     order = releases + releases[:1]
-    store = upsert_releases(spark, arrived, a.metric_catalog, storage.table_dir(spark, "upsert", run, "store"), order)
+    store = upsert_releases(spark, arrived, a.metric_catalog, storage.table_dir(spark, root, "upsert", run, "store"), order)
     return store.table().select(
         "release_month", "report_month", "destination", "metric_name", "product", "report_scope",
         "is_cumulative", "tonnes", "source_file")
@@ -603,9 +605,8 @@ def export_release_stream(spark: SparkSession, root: str) -> DataFrame:
     a = Archive(spark, root)
     run = storage.fingerprint({"root": root, "run": _run_id()})
     store = run_export_stream(
-        spark, root, a.metric_catalog,
-        storage.table_dir(spark, "stream", run, "store"), storage.table_dir(spark, "stream", run, "checkpoint"),
-        file_pattern="export_obs.parquet")
+        spark, f"{root.rstrip('/')}/export_obs.parquet", a.metric_catalog,
+        storage.table_dir(spark, root, "stream", run, "store"), storage.table_dir(spark, root, "stream", run, "checkpoint"))
     return store.table().select(
         "release_month", "report_month", "destination", "metric_name", "product", "report_scope", "tonnes",
         "source_file")
@@ -620,18 +621,23 @@ def _run_id() -> str:
 # ---------------------------------------------------------------- the whole run
 
 
-def reporting_run(spark: SparkSession, root: str, start: str | None = None, end: str | None = None) -> DataFrame:
+def reporting_run(spark: SparkSession, root: str, month: str | None = None, start: str | None = None, end: str | None = None,
+                  data_start: str | None = None, data_end: str | None = None, forecast_year: int | None = None) -> DataFrame:
     """Clean, roll up, summarise, explain, forecast and package one release selection.
 
+    ``month``, or ``start`` and ``end``, select releases; ``data_start`` and
+    ``data_end`` bound the dates that the figures are for.
     Each stage's table is stored and read back before the next stage uses
     it, so no stage recomputes the one before. Returns one row per stored
     table with its row count.
     """
-    base = _report(spark, root, start=start, end=end)
-    label = storage.selection_label(None, start, end)
+    workbooks.validate_selection(month, start, end)
+    options = {"start": data_start, "end": data_end, "releases": storage.selected_releases(month, start, end), "forecast_year": forecast_year}
+    base = _report(spark, root, **options)
+    label = storage.selection_label(month, start, end)
 
     def store(name, df, partition_by=()):
-        return storage.write_and_read(df, storage.table_dir(spark, "run", label, name), partition_by)
+        return storage.write_and_read(df, storage.table_dir(spark, root, "run", label, name), partition_by)
 
     exports_clean_df = store("exports_clean", base.exports_clean, ["year"])
     production_archive_df = store("production_archive", base.production_archive, ["release_month"])
@@ -639,7 +645,7 @@ def reporting_run(spark: SparkSession, root: str, start: str | None = None, end:
     quarterly = store("exports_quarterly", rollup.exports_quarterly(exports_clean_df))
     summary_df = store("market_summary", summary.market_summary(quarterly, production_latest_df))
 
-    r = _report(spark, root, start=start, end=end)
+    r = _report(spark, root, **options)
     r.__dict__.update({"exports_clean": exports_clean_df, "production_latest": production_latest_df,
                        "production_archive": production_archive_df, "exports_quarterly": quarterly,
                        "market_summary": summary_df})
@@ -649,7 +655,7 @@ def reporting_run(spark: SparkSession, root: str, start: str | None = None, end:
     cards = store("forecast_base_cards", forecast_tables.forecast_base_cards(forecast_df))
     r.__dict__["forecast_cards"] = cards
     payload = reporting.report_payload(
-        {"start": start, "end": end, "releases": label},
+        {"start": data_start, "end": data_end, "releases": label},
         reporting.coverage_stats(exports_clean_df, production_latest_df, summary_df),
         reporting.latest_period_kpis(exports_clean_df, r.monthly_totals, summary_df),
         reporting.production_trend(r.national_totals),

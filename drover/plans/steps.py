@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from drover import config
 from drover.functions import columns as C
 from drover.operators import clean, forecast, forecast_tables, reporting, revisions, warehouse
-from drover.operators.joins import bounded_broadcast
 from drover.plans.context import Report
 from drover.sources import storage, workbooks
 from drover.sources.tables import Archive, read_table
@@ -54,7 +53,7 @@ def coerce_and_drop(spark: SparkSession, root: str) -> DataFrame:
 def workbook_catalog_join(spark: SparkSession, root: str) -> DataFrame:
     """Production cells tagged with product, metric group and unit of their workbook; unknown workbooks skipped."""
     a = Archive(spark, root)
-    catalog = bounded_broadcast(a.workbook_catalog.select("stem", "product", "metric_group", "unit"))
+    catalog = a.workbook_catalog.select("stem", "product", "metric_group", "unit")
     obs = a.production_obs.withColumn("stem", F.regexp_replace("source_file", r"\.xlsx$", ""))
     return obs.join(catalog, "stem", "inner").select(
         "release_month", "source_file", "stem", "row_idx", "col_idx", "series_id", "product", "metric_group", "unit")
@@ -116,8 +115,9 @@ def metric_unpivot(spark: SparkSession, root: str) -> DataFrame:
     """Export report cells of the known metric columns as (destination, metric_name, tonnes) above zero."""
     a = Archive(spark, root)
     cells = workbooks.export_header_cells(a.release_files, a.grid_cells)
-    known = bounded_broadcast(a.metric_catalog.select(F.col("metric_name").alias("header")))
-    return cells.join(known, "header", "left_semi").select(
+    checked = workbooks.files_with_metrics(cells.select("file_id", F.col("header").alias("metric_name")), a.metric_catalog)
+    known = a.metric_catalog.select(F.col("metric_name").alias("header"))
+    return cells.join(checked, "file_id").filter("_ok").join(known, "header", "left_semi").select(
         "file_id", "source_file", "row_idx", "col_idx", "destination",
         F.col("header").alias("metric_name"), C.plain_decimal("value").alias("tonnes"),
     ).filter(F.col("tonnes") > 0)
@@ -133,7 +133,7 @@ def subtotal_exclusion(spark: SparkSession, root: str) -> DataFrame:
 def metric_catalog_join(spark: SparkSession, root: str) -> DataFrame:
     """Export cells whose collapsed metric name is in the catalog, tagged with product, group and unit."""
     a = Archive(spark, root)
-    catalog = bounded_broadcast(a.metric_catalog.select("metric_name", "product", "metric_group", "unit"))
+    catalog = a.metric_catalog.select("metric_name", "product", "metric_group", "unit")
     obs = a.export_obs.withColumn("metric_name", C.collapse_ws("metric_name"))
     return obs.join(catalog, "metric_name", "inner").select(
         "release_month", "source_file", "row_idx", "col_idx", "metric_name", "product", "metric_group", "unit")
@@ -153,14 +153,15 @@ def run_scoped_sink(spark: SparkSession, root: str, month: str | None = None, st
                     end: str | None = None) -> DataFrame:
     """Write the clean exports as a headered CSV table labelled with the release selection and read it back."""
     workbooks.validate_selection(month, start, end)
-    path = storage.table_dir(spark, "csv", "exports_clean_" + storage.selection_label(month, start, end))
-    storage.write_table(Report(spark, root).exports_clean, path, fmt="csv")
+    path = storage.table_dir(spark, root, "csv", "exports_clean_" + storage.selection_label(month, start, end))
+    report = Report(spark, root, releases=storage.selected_releases(month, start, end))
+    storage.write_table(report.exports_clean, path, fmt="csv")
     return spark.read.option("header", True).csv(path)
 
 
 def typed_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Read the CSV clean export table back with its declared schema, checking the required columns."""
-    path = storage.table_dir(spark, "csv", "exports_clean_typed")
+    path = storage.table_dir(spark, root, "csv", "exports_clean_typed")
     storage.write_table(Report(spark, root).exports_clean, path, fmt="csv")
     return storage.read_processed(spark, path, STATE_SCHEMA, required=clean.EXPORT_COLUMNS)
 
@@ -168,7 +169,7 @@ def typed_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 def load_or_build(spark: SparkSession, root: str) -> DataFrame:
     """The market summary stored for these parameters, built and stored first when absent."""
     r = Report(spark, root)
-    target = storage.table_dir(spark, "cache", "market_summary")
+    target = storage.table_dir(spark, root, "cache", "market_summary")
     return storage.load_or_build(spark, target, lambda: r.market_summary, {"root": root})
 
 

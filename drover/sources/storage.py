@@ -36,9 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def table_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder of a stored table below the shared folder."""
-    return "/".join([shared_dir(spark), "tables", *parts])
+def table_dir(spark: SparkSession, root: str, *parts: str) -> str:
+    """Folder of a stored table of the archive at ``root``; tables of different archives never share one."""
+    return "/".join([shared_dir(spark), "tables", f"archive={fingerprint({'root': root.rstrip('/')})}", *parts])
 
 
 def selection_label(month: str | None = None, start: str | None = None, end: str | None = None) -> str:
@@ -50,6 +50,13 @@ def selection_label(month: str | None = None, start: str | None = None, end: str
     return "all"
 
 
+def selected_releases(month: str | None = None, start: str | None = None, end: str | None = None) -> tuple[str, str] | None:
+    """First and last release month of a selection; None selects all."""
+    if month:
+        return month, month
+    return (start, end) if start and end else None
+
+
 def write_table(
     df: DataFrame,
     path: str,

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from drover import config
 from drover.functions import columns as C
 from drover.operators.clean import EXPORT_ROWS_CTE, PRODUCTION_ARCHIVE_CTE, parse_month
-from drover.operators.joins import bounded_broadcast
 
 FAMILIES = ("production", "exports")
 _PATH = r"^([^/]+)/([^/]+)/([^/]+)$"
@@ -108,7 +107,7 @@ def workbook_cells(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame
 
     Copies of a cell (same file, sheet and position) are kept once.
     """
-    files = bounded_broadcast(
+    files = (
         file_parts(release_files).select(
             "file_id", "archive_root", "family", "release_month", "file_name",
             F.size("sheet_names").alias("sheet_count"),
@@ -129,7 +128,7 @@ def _selected_cells(release_files: DataFrame, grid_cells: DataFrame, family: str
         & F.lower(F.col("source_file")).endswith(".xlsx")
         & C.valid_release_month("release_month")
     )
-    return cells.join(bounded_broadcast(sheets.select("file_id", "sheet")), ["file_id", "sheet"], "inner")
+    return cells.join(sheets.select("file_id", "sheet"), ["file_id", "sheet"], "inner")
 
 
 def _production_cells(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame:
@@ -185,6 +184,14 @@ def production_grid_observations(release_files: DataFrame, grid_cells: DataFrame
     )
 
 
+def files_with_metrics(headers: DataFrame, metric_catalog: DataFrame) -> DataFrame:
+    """``file_id`` and ``_ok`` of each workbook; one none of whose ``metric_name`` headers is known is an error."""
+    known = metric_catalog.select("metric_name", F.lit(1).alias("_known"))
+    failed = F.raise_error(F.concat(F.lit("no known metric column in workbook "), F.col("file_id").cast("string"))).cast("boolean")
+    found = headers.join(known, "metric_name", "left").groupBy("file_id").agg(F.count("_known").alias("_known"))
+    return found.select("file_id", F.when(F.col("_known") > 0, F.lit(True)).otherwise(failed).alias("_ok"))
+
+
 def export_grid_observations(
     release_files: DataFrame, grid_cells: DataFrame, metric_catalog: DataFrame,
 ) -> DataFrame:
@@ -199,15 +206,7 @@ def export_grid_observations(
         "file_id", F.col("value").alias("report_title"))
     headers = cells.filter((F.col("row_idx") == config.HEADER_ROW) & (F.col("col_idx") >= 1)).select(
         "file_id", "col_idx", C.collapse_ws("value").alias("metric_name"))
-    known = bounded_broadcast(metric_catalog.select(F.col("metric_name").alias("_m")))
-    metric_check = headers.join(known, headers["metric_name"] == known["_m"], "left").groupBy("file_id").agg(
-        F.count("_m").alias("_known"))
-    files = cells.select("file_id").distinct().join(metric_check, "file_id", "left").select(
-        "file_id",
-        F.when(F.coalesce(F.col("_known"), F.lit(0)) > 0, F.lit(True))
-        .otherwise(F.raise_error(F.concat(F.lit("no known metric column in workbook "),
-                                          F.col("file_id").cast("string")))).alias("_ok"),
-    )
+    files = files_with_metrics(headers, metric_catalog)
     rows = cells.filter((F.col("row_idx") >= config.FIRST_BODY_ROW) & (F.col("col_idx") == 0)).select(
         "file_id", "row_idx", F.col("value").alias("destination"))
     body = cells.filter((F.col("row_idx") >= config.FIRST_BODY_ROW) & (F.col("col_idx") >= 1)).select(

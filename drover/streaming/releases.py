@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drover.operators.clean import export_rows
-from drover.operators.joins import fits_broadcast
 from drover.sources.tables import EXPORT_OBS
 from drover.streaming.store import STATE_COLUMNS, ExportStore, batch_token
 
@@ -30,7 +29,6 @@ from drover.streaming.store import STATE_COLUMNS, ExportStore, batch_token
 def clean_release_rows(
     export_obs: DataFrame,
     metric_catalog: DataFrame,
-    catalog_fits_broadcast: bool | None = None,
 ) -> DataFrame:
     """Cleaned rows of a batch with cell positions kept.
 
@@ -38,7 +36,7 @@ def clean_release_rows(
     resolves them together with the stored rows, so a batch costs no shuffle
     of its own.
     """
-    rows = export_rows(export_obs, metric_catalog, catalog_fits_broadcast=catalog_fits_broadcast)
+    rows = export_rows(export_obs, metric_catalog)
     return rows.select(*STATE_COLUMNS)
 
 
@@ -55,41 +53,34 @@ def upsert_releases(
     restarted run resumes after the last committed release.
     """
     store = ExportStore(spark, store_path)
-    small_catalog = fits_broadcast(metric_catalog)
     for release in releases:
         batch_id = f"release={release}"
         if batch_token(batch_id) in store.applied_batches():
             continue
         batch = export_obs.filter(F.col("release_month") == release)
-        store.merge(clean_release_rows(batch, metric_catalog, small_catalog), batch_id)
+        store.merge(clean_release_rows(batch, metric_catalog), batch_id)
     return store
 
 
 def run_export_stream(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     metric_catalog: DataFrame,
     store_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int = 1,
-    file_pattern: str = "*.parquet",
 ) -> ExportStore:
-    """Stream raw export cells from the Parquet files of a folder into the store until it is drained.
-
-    ``file_pattern`` selects the files of the folder that hold export cells.
-    """
+    """Stream raw export cells from a Parquet table, one file or a folder of them, into the store until it is drained."""
     store = ExportStore(spark, store_path)
 
-    small_catalog = fits_broadcast(metric_catalog)
-
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        store.merge(clean_release_rows(batch, metric_catalog, small_catalog), f"epoch={epoch_id}")
+        # A new checkpoint counts from 0 again, so a known number doesn't mean known rows.
+        store.merge(clean_release_rows(batch, metric_catalog), f"epoch={epoch_id}", repeat=True)
 
     stream = (
         spark.readStream.schema(EXPORT_OBS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .option("pathGlobFilter", file_pattern)
-        .parquet(source_dir)
+        .parquet(source)
     )
     query = (
         stream.writeStream.foreachBatch(merge_batch)

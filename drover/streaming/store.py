@@ -7,10 +7,10 @@ result, and an older release can never replace a newer one.
 
 Layout under the store folder: ``data/v=<n>/batch=<id>/year=<Y>`` holds the
 rows of report year ``Y`` as written by commit ``n``, which merged batch
-``id``. The folder names are the commit log: Spark's file commit makes a
-version appear only once all of its files are written, so a crash mid-write
-leaves nothing that a reader follows, and the newest version of each year is
-the table. A batch that leaves no rows writes no folder; applying it again is
+``id``. The folder names are the commit log. A version counts only once Spark
+has left its ``_SUCCESS`` mark there, after all of its files, so what a crash
+leaves behind is never read nor taken for applied. The newest finished version
+of each year is the table. A batch that leaves no rows writes no folder; applying it again is
 harmless because merging is idempotent.
 """
 
@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from drover.operators.clean import CELL_POSITION, EXPORT_COLUMNS
 from drover.operators.revisions import EXPORT_KEY, latest_by
+from drover.sources.storage import exists
 
 STATE_COLUMNS = (*EXPORT_COLUMNS, *CELL_POSITION)
 STATE_SCHEMA = T.StructType([
@@ -60,6 +61,7 @@ class ExportStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._top = -1
         self._log = self._read_log()
 
     def _read_log(self) -> list[tuple]:
@@ -73,7 +75,9 @@ class ExportStore:
             m = _VERSION_DIR.match(f)
             if m:
                 found.add((int(m.group(2)), m.group(3), int(m.group(4)), m.group(1)))
-        return sorted(found)
+        self._top = max((version for version, *_ in found), default=-1)
+        finished = {v: exists(self.spark, v) for v in {path.rsplit("/year=", 1)[0] for *_, path in found}}
+        return sorted(f for f in found if finished[f[3].rsplit("/year=", 1)[0]])
 
     def applied_batches(self) -> set[str]:
         """Tokens of the batches already committed (see :func:`batch_token`)."""
@@ -88,7 +92,8 @@ class ExportStore:
         return {y: p for y, (_, p) in newest.items()}
 
     def _next_version(self) -> int:
-        return max((v for v, _, _, _ in self._log), default=-1) + 1
+        self._top += 1
+        return self._top
 
     def read(self, years: list[int] | None = None) -> DataFrame | None:
         """The stored rows, optionally only of some report years; None when empty."""
@@ -99,16 +104,18 @@ class ExportStore:
         frames = [base.option("basePath", p.rsplit("/year=", 1)[0]).parquet(p) for p in paths]
         return reduce(lambda a, b: a.unionByName(b), frames).select(*STATE_COLUMNS)
 
-    def merge(self, rows: DataFrame, batch: str) -> bool:
+    def merge(self, rows: DataFrame, batch: str, repeat: bool = False) -> bool:
         """Merge cleaned rows (with cell positions) of one batch; False if it was applied before.
 
+        ``repeat`` merges in any case, for batches whose name doesn't tell their rows.
+
         The batch is cached while it is merged: finding the report years it
         touches and writing the merged years both read it, and a batch is one
         release, small beside the table. A lost cached block is recomputed
         from its lineage.
         """
         token = batch_token(batch)
-        if token in self.applied_batches():
+        if not repeat and token in self.applied_batches():
             return False
         rows = rows.select(*STATE_COLUMNS).cache()
         try:
