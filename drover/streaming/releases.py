@@ -77,10 +77,12 @@ def run_export_stream(
         # A new checkpoint counts from 0 again, so a known number doesn't mean known rows.
         store.merge(clean_release_rows(batch, metric_catalog), f"epoch={epoch_id}", repeat=True)
 
+    # As a pattern, the path may name a file as well as a folder; a plain path must be a folder here.
+    pattern = f"{source[:-1]}[{source[-1]}]"
     stream = (
         spark.readStream.schema(EXPORT_OBS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
+        .parquet(pattern)
     )
     query = (
         stream.writeStream.foreachBatch(merge_batch)

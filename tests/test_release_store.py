@@ -37,6 +37,11 @@ def test_stream_reads_folders_and_survives_a_new_checkpoint(spark, archive, rebu
     assert rows(ExportStore(spark, store).table()) == rebuilt
 
 
+def test_stream_reads_a_single_file(spark, small, archive, rebuilt, tmp_path):
+    found = run_export_stream(spark, f"{small}/export_obs.parquet", archive.metric_catalog, str(tmp_path / "store"), str(tmp_path / "log"))
+    assert rows(found.table()) == rebuilt
+
+
 def test_unfinished_version_is_ignored_and_applied_again(spark, archive, tmp_path):
     store = ExportStore(spark, str(tmp_path))
     batch = clean_release_rows(archive.export_obs.where("release_month = '2024-03'"), archive.metric_catalog)
