@@ -79,16 +79,20 @@ def shared_values(values: DataFrame) -> DataFrame:
 
 
 def inverted_lists(shared: DataFrame) -> DataFrame:
-    """``value``, ``id``, ``n`` and ``group`` for each retained value that a text is listed under.
+    """``value``, ``id``, ``n``, ``group`` and ``earlier`` for each retained value that a text is listed under.
 
     A pair that shares ``LEAST_SHARED`` of ``SKETCH`` values also shares one of
     the first ``SKETCH - LEAST_SHARED + 1`` of either side, in any common order;
     for smaller sets the numbers shrink with the set. The order puts first what
     no other group retains, which needs no list, and then goes by frequency.
+    ``earlier`` has the text's lists before this one in that order, so a pair can
+    be taken from the first list that it shares and from no other.
     """
     needed = F.when(F.col("kept") < SKETCH, F.ceil(F.col("kept") * SIMILARITY - 1e-9)).otherwise(LEAST_SHARED)
     places = F.greatest(F.lit(0), F.size("values") - needed + 1).cast("int")
-    return shared.select(F.explode(F.slice("values", F.lit(1), places)).alias("value"), "id", "n", "group")
+    under = shared.select(F.slice("values", F.lit(1), places).alias("under"), "id", "n", "group")
+    placed = under.select(F.posexplode("under").alias("place", "value"), "under", "id", "n", "group")
+    return placed.select("value", "id", "n", "group", F.slice("under", F.lit(1), F.col("place")).alias("earlier"))
 
 
 def _similar_sizes(a: Column, b: Column) -> Column:
@@ -152,7 +156,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     shared = stored(shared_values(retained), "shared")
 
     # First each text meets one random member of each of its lists.
-    lists = stored(inverted_lists(shared), "lists")
+    lists = stored(inverted_lists(shared).drop("earlier"), "lists")
     leaders = lists.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct(F.xxhash64("value", "id"), "id")).alias("leader"))
     led = lists.join(leaders, "value").where(F.col("id") != F.col("leader.id")).where(_similar_sizes(F.col("n"), F.col("leader.n")))
     led = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
@@ -160,7 +164,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
 
     # Then only texts of different groups can still bring groups together. What one group alone
     # retains needs no lists any more, and in the others the texts outside of a list's largest group
-    # are compared with all of the list.
+    # are compared with all of the list, each pair in the first list that it shares.
     groups = connected_components(links)
     retained = shared.select("id", "n", "kept", F.explode("values").alias("value")).join(groups, F.col("id") == F.col("node"), "left")
     retained = retained.select("id", "n", "kept", F.coalesce("component", "id").alias("group"), "value")
@@ -168,10 +172,11 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     sizes = placed.groupBy("value", "group").agg(F.count("*").alias("texts"))
     mixed = sizes.groupBy("value").agg(F.max_by("group", F.struct("texts", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     placed = placed.join(stored(mixed.select("value", "largest"), "mixed"), "value")
-    outside = placed.where(F.col("group") != F.col("largest")).select("value", F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("group").alias("a_group"))
-    once = (F.col("group") == F.col("largest")) | (F.col("a") < F.col("id"))
-    left = outside.join(placed, "value").where((F.col("a_group") != F.col("group")) & once & _similar_sizes(F.col("a_n"), F.col("n")))
-    left = left.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")).distinct()
+    outside = placed.where(F.col("group") != F.col("largest")).drop("largest")
+    outside = outside.withColumnsRenamed({"id": "a", "n": "a_n", "group": "a_group", "earlier": "a_earlier"})
+    once = ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("id"))) & ~F.arrays_overlap("a_earlier", "earlier")
+    left = outside.join(placed, "value").where((F.col("a_group") != F.col("group")) & _similar_sizes(F.col("a_n"), F.col("n")) & once)
+    left = left.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
     more = confirmed_pairs(stored(likely_pairs(left, texts), "likely"), docs, words)
 
     groups = connected_components(links.union(more))
