@@ -15,6 +15,7 @@ import json
 import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -30,7 +31,8 @@ CLASSES = 64
 # Gaps shorter than this are padded: a shorter part of a document teaches nothing.
 LEAST_PART = 16
 END_OF_DOCUMENT = 1
-REMEMBERED = 100_000
+# Words and parts of words a worker remembers in each of two generations, some 100 bytes each.
+REMEMBERED = 250_000
 
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary()),
@@ -45,15 +47,24 @@ BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b n
 
 
 class Remembered(dict):
-    """Values of a function, computed once each; starts afresh when full, so its memory stays bounded."""
+    """Values of a function, with bounded memory.
+
+    When full, it becomes the older generation, from which keys that are still
+    in use come back; the older generation before it is forgotten.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]) -> None:
         self.compute = compute
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        found = self[key] = self.compute(key)
+        self[key] = found
         return found
 
 
@@ -78,7 +89,9 @@ class WordTokens:
         self.words = Remembered(self.word)
 
     def piece(self, piece: str) -> bytes:
-        return _packed([t.id for t in self.merges.tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARACTERS))])
+        if not piece.isascii():
+            piece = piece.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return _packed([t.id for t in self.merges.tokenize(piece)])
 
     def word(self, word: str) -> bytes:
         if word.isprintable() and (word.isascii() or max(word) < "\u0130") and "<|" not in word:
@@ -90,6 +103,12 @@ class WordTokens:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """The tokenizer of this process, which its tasks share with all words that they remember."""
+    return WordTokens(vocabulary)
+
+
 class HarmonicPacker:
     """Places pieces of documents in sequences; ``rows`` holds those of closed sequences."""
 
@@ -173,7 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence: int = SEQUENC
     end = struct.pack("<I", END_OF_DOCUMENT)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(shared.value)
+        words = word_tokens(shared.value)
         packer = HarmonicPacker(TaskContext.get().partitionId() << 36, sequence)
         for batch in in_parts(batches):
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
