@@ -10,7 +10,8 @@ input order.
 row per key: a key that holds a third of all rows still moves one row per task.
 
 :func:`revision_impact` measures how much each release changed figures that
-an earlier release had already published.
+an earlier release had already published, :func:`release_lateness` how long
+each month's figures took to settle.
 """
 
 from __future__ import annotations
@@ -46,33 +47,45 @@ def latest_release_exports(rows: DataFrame, keys: Sequence[str] = EXPORT_KEY) ->
     return latest_by(rows, keys, extra_order=[F.col("tonnes").desc_nulls_last()])
 
 
+def release_figures(rows: DataFrame, keys: Sequence[str] = EXPORT_KEY) -> DataFrame:
+    """Each release's own figure per key, and ``previous``, that of the latest earlier release with the key.
+
+    ``rows`` are clean export rows of every release with their cell position.
+    Within a release the row that wins the release order stands for the key.
+    Rows are reduced to one per release and key before the comparison, so a
+    key never has more rows in a task than there are releases.
+    """
+    within = F.struct(*[c for c in RELEASE_ORDER if c != "release_month"], "tonnes")
+    figures = rows.groupBy(*keys, "release_month").agg(F.max_by("tonnes", within).alias("tonnes"))
+    w = Window.partitionBy(*keys).orderBy("release_month")
+    return figures.withColumn("previous", F.lag("tonnes").over(w))
+
+
 def revision_impact(rows: DataFrame, keys: Sequence[str] = EXPORT_KEY) -> DataFrame:
     """Per release: keys it revised, keys it left unchanged and the net change, against earlier releases.
 
-    ``rows`` are clean export rows of every release with their cell position.
-    Within a release the row that wins the release order stands for the key;
-    it is compared with the winner of the latest earlier release of the same
-    key. Keys a release publishes for the first time are not compared.
-
-    One shuffle on the key does all the work: rows are sorted by release
-    order inside each key, a row is its release's winner when the next row
-    belongs to another release, and the previous winner is the last winner
-    before it. Both windows share the partitioning and the sort, and each key
-    holds at most a few rows per release, so no key can grow a task beyond
-    the number of releases. The per-release totals are combined map-side.
+    Keys a release publishes for the first time are not compared.
+    """
+    seen = F.col("previous").isNotNull()
+    return release_figures(rows, keys).groupBy("release_month").agg(
+        F.count_if(seen & (F.col("tonnes") != F.col("previous"))).cast("long").alias("revised_keys"),
+        F.count_if(seen & (F.col("tonnes") == F.col("previous"))).cast("long").alias("unchanged_keys"),
+        F.coalesce(F.sum(F.when(seen, F.col("tonnes") - F.col("previous"))), F.lit(0.0)).alias("net_change_tonnes"),
+    )
+
+
+def release_lateness(rows: DataFrame) -> DataFrame:
+    """Per report month: how many later releases restated it, and how late its final figures came.
+
+    The final release is the latest that brought a new or a changed figure;
+    repeating figures, or leaving some out, does not make a month later.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in RELEASE_ORDER],
-                                          F.col("tonnes").asc_nulls_first())
-    nxt = F.lead("release_month").over(w)
-    flagged = rows.select(*keys, *RELEASE_ORDER, "tonnes").withColumn(
-        "_winner", nxt.isNull() | (nxt != F.col("release_month")))
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    compared = flagged.withColumn(
-        "_previous", F.last(F.when(F.col("_winner"), F.col("tonnes")), ignorenulls=True).over(before)
-    ).filter(F.col("_winner"))
-    seen = F.col("_previous").isNotNull()
-    return compared.groupBy("release_month").agg(
-        F.count_if(seen & (F.col("tonnes") != F.col("_previous"))).cast("long").alias("revised_keys"),
-        F.count_if(seen & (F.col("tonnes") == F.col("_previous"))).cast("long").alias("unchanged_keys"),
-        F.coalesce(F.sum(F.when(seen, F.col("tonnes") - F.col("_previous"))), F.lit(0.0)).alias("net_change_tonnes"),
+    news = F.col("previous").isNull() | (F.col("tonnes") != F.col("previous"))
+    months = release_figures(rows).groupBy("report_month").agg(
+        F.min("release_month").alias("first_release"),
+        (F.count_distinct("release_month") - 1).alias("restating_releases"),
+        F.max(F.when(news, F.col("release_month"))).alias("final_release"),
     )
+    final = F.to_date(F.concat("final_release", F.lit("-01")))
+    late = (F.year(final) - F.year("report_month")) * 12 + F.month(final) - F.month("report_month")
+    return months.withColumn("months_to_final", late.cast("int"))

@@ -62,6 +62,12 @@ def release_revision_impact(spark: SparkSession, root: str) -> DataFrame:
     return revisions.revision_impact(rows)
 
 
+def release_lateness(spark: SparkSession, root: str) -> DataFrame:
+    """Per report month, how many releases restated it and how many months later its final figures arrived."""
+    archive = Archive(spark, root)
+    return revisions.release_lateness(clean.export_rows(archive.export_obs, archive.metric_catalog))
+
+
 def production_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every release's typed production rows, stored partitioned by release month."""
     r = _report(spark, root)

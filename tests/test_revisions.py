@@ -34,6 +34,18 @@ def tables(spark):
     return spark.createDataFrame(CELLS, EXPORT_OBS), spark.createDataFrame(CATALOG, METRIC_CATALOG)
 
 
+def test_release_lateness(spark, tables):
+    obs, catalog = tables
+    late = lambda cells: {str(r[0]): tuple(r)[1:] for r in revisions.release_lateness(clean.export_rows(cells, catalog)).collect()}
+    assert late(obs) == {
+        "2024-01-01": ("2024-02", 1, "2024-03", 2),
+        "2024-02-01": ("2024-03", 1, "2024-04", 2),
+    }
+    # Without the one revised figure of February, its last release only repeats what is known.
+    assert late(obs.where("destination <> 'Beta'"))["2024-02-01"] == ("2024-03", 1, "2024-03", 1)
+    assert late(obs.limit(0)) == {}
+
+
 def test_revision_impact(spark, tables):
     obs, catalog = tables
     rows = clean.export_rows(obs, catalog)
