@@ -105,7 +105,7 @@ def quarantined(selection: DataFrame) -> DataFrame:
 def workbook_cells(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame:
     """One row per non-empty cell with lineage: archive, release folder, file, sheet and position.
 
-    Copies of a cell (same file, sheet and position) are kept once.
+    ``grid_cells`` holds each cell (file, sheet and position) once.
     """
     files = (
         file_parts(release_files).select(
@@ -113,8 +113,7 @@ def workbook_cells(release_files: DataFrame, grid_cells: DataFrame) -> DataFrame
             F.size("sheet_names").alias("sheet_count"),
         )
     )
-    cells = grid_cells.dropDuplicates(["file_id", "sheet", "row_idx", "col_idx"])
-    return cells.join(files, "file_id", "inner").select(
+    return grid_cells.join(files, "file_id", "inner").select(
         "file_id", "archive_root", "family", "release_month", F.col("file_name").alias("source_file"),
         "sheet", "sheet_count", "row_idx", "col_idx", "value",
     )
