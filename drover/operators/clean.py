@@ -217,7 +217,11 @@ def clean_production(
 ) -> DataFrame:
     """Latest-release production row per (date, series_id)."""
     obs = production_observations(production_obs, workbook_catalog, extra_keys)
-    obs = data_window_filter(obs, "date", start, end)
+    return latest_production(data_window_filter(obs, "date", start, end), extra_keys)
+
+
+def latest_production(obs: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Of typed production observations with cell positions, the latest release's row per (date, series_id)."""
     latest = latest_by(obs, (*extra_keys, *PRODUCTION_KEY), extra_order=[F.col("value").desc()])
     return latest.select(*extra_keys, *PRODUCTION_COLUMNS)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.operators.clean import CLEAN_EXPORTS_CTE, CLEAN_PRODUCTION_CTE
-from drover.sources.storage import shared_dir
+from drover.sources.storage import write_once
 
 FACT_PRODUCTION_COLUMNS = (
     "production_id", "folder_month", "date", "quarter", "year", "product", "metric_group", "unit", "measure",
@@ -55,14 +55,13 @@ def dim_destination(exports: DataFrame) -> DataFrame:
 def surrogate_key(df: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
     """Number rows 1..n in ``order``, which must be a total order of the rows.
 
-    The sorted rows are checkpointed with their partition and position, so
-    the count pass and the numbering pass read the same partitions even if
-    an executor is lost in between.
+    The sorted rows are stored with their partition and position, so the count
+    pass and the numbering pass read the same partitions even if an executor is
+    lost in between.
     """
-    shared_dir(df.sparkSession)
     tagged = df.orderBy(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
-    tagged = tagged.checkpoint(eager=True)
+    tagged = write_once(tagged, "sorted")
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_pos").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per sorted partition, so this ordered window and the broadcast stay small.

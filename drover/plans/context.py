@@ -1,9 +1,11 @@
 """The processed tables of one reporting job, defined once and shared lazily.
 
 Each property is a lazy DataFrame built from the one below it, so a job that
-asks for the market summary gets one Catalyst plan from the raw observations
-to the summary. Nothing is collected; only the jobs that store a table write
-it.
+reads a clean fact once gets one Catalyst plan from a pruned scan of the raw
+observations to its result. Two things are written on the way: small
+aggregates that several later steps read are checkpointed, and a run that reads
+the clean facts several times asks for ``share``, which stores the columns that
+reports need once as Parquet.
 """
 
 from __future__ import annotations
@@ -19,13 +21,20 @@ from drover.sources import storage
 from drover.sources.tables import Archive
 
 
+# What totals, insights, forecasts and report datasets read of the clean facts.
+SHARED_EXPORT_COLUMNS = ("release_month", "report_month", "year", "quarter", "destination", "product", "metric_group", "unit",
+                         "report_scope", "is_cumulative", "tonnes", "source_file")
+SHARED_PRODUCTION_COLUMNS = ("release_month", "date", "quarter", "year", "product", "metric_group", "unit", "state", "value")
+
+
 class Tables:
     """Processed tables over a release archive, with an optional data window and release cut-off.
 
     ``as_of`` drops every release after that month before any revision is
     resolved, which gives the figures as they were known then; ``releases`` keeps
     the releases from one month to another. ``start`` and ``end`` bound the
-    business dates (data window).
+    business dates (data window). With ``share`` the clean facts are stored once
+    with the columns of the reports, for runs that read them several times.
     """
 
     def __init__(
@@ -37,6 +46,7 @@ class Tables:
         as_of: str | None = None,
         settings: config.ReportSettings = config.DEFAULTS,
         releases: tuple[str, str] | None = None,
+        share: bool = False,
     ):
         if as_of is not None:
             clean.parse_month(as_of, "as_of")
@@ -47,6 +57,7 @@ class Tables:
         self.as_of = as_of
         self.settings = settings
         self.releases = releases
+        self.share = share
         self.archive = Archive(spark, root)
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -59,6 +70,9 @@ class Tables:
         storage.shared_dir(self.spark)
         return df.checkpoint(eager=True)
 
+    def _shared(self, df: DataFrame, name: str, columns: tuple[str, ...]) -> DataFrame:
+        return storage.write_once(df.select(*columns), name) if self.share else df
+
     def _released(self, df: DataFrame) -> DataFrame:
         if self.releases is not None:
             df = df.filter(F.col("release_month").between(*self.releases))
@@ -88,8 +102,14 @@ class Tables:
 
     @cached_property
     def exports_clean(self) -> DataFrame:
-        # Totals, insights, forecasts and the star schema all read it: clean once per run.
-        return self._keep(clean.clean_exports(self.export_obs, self.metric_catalog, self.start, self.end))
+        df = clean.clean_exports(self.export_obs, self.metric_catalog, self.start, self.end)
+        return self._shared(df, "exports_clean", SHARED_EXPORT_COLUMNS)
+
+    @cached_property
+    def production_cells(self) -> DataFrame:
+        """The production archive with each row's cell position, from which the latest rows can be taken."""
+        obs = clean.production_observations(self.production_obs, self.workbook_catalog)
+        return clean.data_window_filter(obs, "date", self.start, self.end)
 
     @cached_property
     def production_archive(self) -> DataFrame:
@@ -97,7 +117,8 @@ class Tables:
 
     @cached_property
     def production_latest(self) -> DataFrame:
-        return self._keep(clean.clean_production(self.production_obs, self.workbook_catalog, self.start, self.end))
+        df = clean.clean_production(self.production_obs, self.workbook_catalog, self.start, self.end)
+        return self._shared(df, "production_latest", SHARED_PRODUCTION_COLUMNS)
 
     @cached_property
     def exports_quarterly(self) -> DataFrame:

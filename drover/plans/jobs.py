@@ -8,6 +8,9 @@ stored table, which cuts the lineage for whatever reads it next.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +36,11 @@ def _report(spark: SparkSession, root: str, **kw) -> Report:
     return Report(spark, root, **kw)
 
 
+def _shared_report(spark: SparkSession, root: str, **kw) -> Report:
+    """For jobs that read the clean facts several times: cleaned once, stored with the columns that reports need."""
+    return Report(spark, root, share=True, **kw)
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -81,10 +89,10 @@ def clean_production(spark: SparkSession, root: str, month: str | None = None, s
     workbooks.validate_selection(month, start, end)
     label = storage.selection_label(month, start, end)
     r = _report(spark, root, releases=storage.selected_releases(month, start, end))
-    storage.write_table(r.production_archive, storage.table_dir(spark, root, "production_archive", label),
-                        partition_by=["release_month"])
+    cells = storage.write_and_read(r.production_cells, storage.table_dir(spark, root, "production_archive", label),
+                                   partition_by=["release_month"])
     path = storage.table_dir(spark, root, "production_latest", label)
-    return storage.write_and_read(r.production_latest, path, partition_by=["year"])
+    return storage.write_and_read(clean.latest_production(cells), path, partition_by=["year"])
 
 
 def exports_quarterly(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +147,7 @@ def comparison_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def coverage_stats(spark: SparkSession, root: str) -> DataFrame:
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     return reporting.coverage_stats(r.exports_clean, r.production_latest, r.market_summary)
 
 
@@ -159,38 +167,38 @@ def export_share_change(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_mix_share(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).product_mix_share.select(*POINT_COLUMNS)
+    return _shared_report(spark, root).product_mix_share.select(*POINT_COLUMNS)
 
 
 def destination_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).destination_concentration.select(
+    return _shared_report(spark, root).destination_concentration.select(
         "insight_id", "product", "value", "top_destinations", "direction")
 
 
 def destination_yoy(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).destination_yoy.select(
+    return _shared_report(spark, root).destination_yoy.select(
         "product", "destination", "previous_tonnes", "current_tonnes", "change", "change_pct")
 
 
 def destination_gainers(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).destination_gainers.select(
+    return _shared_report(spark, root).destination_gainers.select(
         "insight_id", "product", "rank", "destination", "change", "change_pct", "direction")
 
 
 def destination_decliners(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).destination_decliners.select(
+    return _shared_report(spark, root).destination_decliners.select(
         "insight_id", "product", "rank", "destination", "change", "change_pct", "direction")
 
 
 def market_insights(spark: SparkSession, root: str) -> DataFrame:
     """The stacked insight table, stored."""
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     return storage.write_and_read(r.market_insights, storage.table_dir(spark, root, "market_insights", "all")) \
         .orderBy("sort_order")
 
 
 def key_findings(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).key_findings.select(
+    return _shared_report(spark, root).key_findings.select(
         "insight_id", "sort_order", "category", "product", "value", "change_pct", "title", "value_label",
         "change_label")
 
@@ -201,12 +209,12 @@ def _movers(r: Report) -> DataFrame:
 
 
 def insight_market_tag(spark: SparkSession, root: str) -> DataFrame:
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     return reporting.insight_market_tag(r.key_findings, _movers(r), r.market_catalog)
 
 
 def insight_direction_tag(spark: SparkSession, root: str) -> DataFrame:
-    return reporting.insight_direction_tag(_report(spark, root).market_insights)
+    return reporting.insight_direction_tag(_shared_report(spark, root).market_insights)
 
 
 # ---------------------------------------------------------------- report datasets
@@ -234,13 +242,13 @@ def top_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_period_kpis(spark: SparkSession, root: str) -> DataFrame:
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     return reporting.latest_period_kpis(r.exports_clean, r.monthly_totals, r.market_summary)
 
 
 def report_payload_json(spark: SparkSession, root: str, generated_at: str = "1970-01-01T00:00:00") -> DataFrame:
     """The report page's JSON document, stored as one text file."""
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     payload = reporting.report_payload(
         {"start": None, "end": None, "releases": "all"},
         reporting.coverage_stats(r.exports_clean, r.production_latest, r.market_summary),
@@ -263,7 +271,7 @@ def report_payload_json(spark: SparkSession, root: str, generated_at: str = "197
 
 
 def forecast_horizon(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).horizon
+    return _shared_report(spark, root).horizon
 
 
 def seasonal_trend_fit(spark: SparkSession, root: str) -> DataFrame:
@@ -279,34 +287,34 @@ def seasonal_trend_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backtest_mape(spark: SparkSession, root: str) -> DataFrame:
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     return forecast_tables.backtests(r.monthly_totals, r.market_summary)
 
 
 def forecast_monthly_exports(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).monthly_exports_forecast.select(*FORECAST_VOLUME_COLUMNS)
+    return _shared_report(spark, root).monthly_exports_forecast.select(*FORECAST_VOLUME_COLUMNS)
 
 
 def forecast_quarterly_production(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).quarterly_production_forecast.select(
+    return _shared_report(spark, root).quarterly_production_forecast.select(
         "forecast_year", "target_metric", "product", "period_type", "period", "scenario", "forecast_value", "unit",
         "model_name", "training_points", "residual_std", "backtest_mape_pct")
 
 
 def forecast_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).forecast_rollup.select(
+    return _shared_report(spark, root).forecast_rollup.select(
         "target_metric", "product", "period_type", "period", "scenario", "forecast_value", "residual_std",
         "training_points", "backtest_mape_pct")
 
 
 def forecast_export_share(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).forecast_export_share.select(
+    return _shared_report(spark, root).forecast_export_share.select(
         "target_metric", "product", "period_type", "period", "scenario", "forecast_value", "unit", "model_name")
 
 
 def market_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The published forecast, stored in a folder labelled with the forecast year."""
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     stored = storage.write_and_read(r.market_forecast, storage.table_dir(spark, root, "market_forecast", "latest"))
     year = stored.agg(F.max("forecast_year")).collect()[0][0]
     labelled = storage.table_dir(spark, root, "market_forecast", f"for_{year}")
@@ -315,22 +323,22 @@ def market_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_destination_series(spark: SparkSession, root: str) -> DataFrame:
     """Many-series forecast; the skipped short series are stored beside it."""
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     rows, skipped = forecast_tables.forecast_destination_series(r.exports_clean)
     storage.write_table(skipped, storage.table_dir(spark, root, "forecast_destination_series", "skipped"))
     return rows
 
 
 def forecast_base_cards(spark: SparkSession, root: str) -> DataFrame:
-    return _report(spark, root).forecast_cards
+    return _shared_report(spark, root).forecast_cards
 
 
 def forecast_scenario_summary(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_tables.forecast_scenario_summary(_report(spark, root).market_forecast)
+    return forecast_tables.forecast_scenario_summary(_shared_report(spark, root).market_forecast)
 
 
 def forecast_headlines(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_tables.forecast_headlines(_report(spark, root).forecast_cards)
+    return forecast_tables.forecast_headlines(_shared_report(spark, root).forecast_cards)
 
 
 # ---------------------------------------------------------------- star schema
@@ -357,13 +365,16 @@ def fact_exports(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.fact_exports(_report(spark, root).exports_clean)
 
 
-def star_tables(r: Report) -> dict[str, DataFrame]:
+def star_tables(r: Report, keep: Callable[[str, DataFrame], DataFrame] = lambda name, df: df) -> dict[str, DataFrame]:
+    """The five tables; ``keep`` may store each, and the dimensions are then read from the stored facts."""
+    production = keep("fact_production", warehouse.fact_production(r.production_latest))
+    exports = keep("fact_exports", warehouse.fact_exports(r.exports_clean))
     return {
-        "dim_product": warehouse.dim_product(r.production_latest, r.exports_clean),
-        "dim_state": warehouse.dim_state(r.production_latest),
-        "dim_destination": warehouse.dim_destination(r.exports_clean),
-        "fact_production": warehouse.fact_production(r.production_latest),
-        "fact_exports": warehouse.fact_exports(r.exports_clean),
+        "dim_product": keep("dim_product", warehouse.dim_product(production, exports)),
+        "dim_state": keep("dim_state", warehouse.dim_state(production)),
+        "dim_destination": keep("dim_destination", warehouse.dim_destination(exports)),
+        "fact_production": production,
+        "fact_exports": exports,
     }
 
 
@@ -391,30 +402,37 @@ def _foreign_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
 def star_schema_load(spark: SparkSession, root: str) -> DataFrame:
     """Full refresh of the five star-schema tables, gated by key and reference checks.
 
-    The tables are written to a staging folder and checked there: every
-    primary key unique and every fact reference present in its dimension.
-    Only a clean load is copied to the published folder; a failed gate leaves
-    the published tables untouched. Returns one row per table with its row
-    count and columns.
+    Every load has a folder of its own, where each table is written once and
+    then checked: every primary key unique and every fact reference present in
+    its dimension. Only then the load's ``loaded`` table is written, which
+    publishes all five at once (see :func:`published_star`); a failed gate or a
+    stop on the way leaves the load before in place. Returns one row per table
+    with its row count and columns.
     """
-    r = _report(spark, root)
-    staged = {}
-    for name, df in star_tables(r).items():
-        staged[name] = storage.write_and_read(df, storage.table_dir(spark, root, "star_staging", name))
-    problems = _constraint_audit(staged).filter((F.col("rule") == "primary_key") & (F.col("violations") > 0)) \
+    load = storage.table_dir(spark, root, "star", f"load={datetime.now(UTC):%Y%m%dT%H%M%S%f}-{_run_id()}")
+    tables = star_tables(_report(spark, root), lambda name, df: storage.write_and_read(df, f"{load}/{name}"))
+    problems = _constraint_audit(tables).filter((F.col("rule") == "primary_key") & (F.col("violations") > 0)) \
         .unionByName(
-        _foreign_key_audit(staged).filter(F.col("orphans") > 0).select(
+        _foreign_key_audit(tables).filter(F.col("orphans") > 0).select(
             F.col("check_name").alias("table_name"), F.lit("foreign_key").alias("column_name"),
             F.lit("foreign_key").alias("rule"), F.col("orphans").alias("violations")))
     bad = problems.limit(20).collect()
     if bad:
         raise ValueError("star schema gate failed: " + "; ".join(
             f"{b['table_name']}.{b['column_name']} {b['rule']}={b['violations']}" for b in bad))
-    loaded = {name: storage.write_and_read(df, storage.table_dir(spark, root, "star", name))
-              for name, df in staged.items()}
-    for name, df in loaded.items():
+    loaded = storage.write_and_read(audit.table_shapes(tables), f"{load}/loaded")
+    for name, df in tables.items():
         df.createOrReplaceTempView(name)
-    return audit.table_shapes(loaded)
+    return loaded
+
+
+def published_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The tables of the newest load that passed its gate; empty if there is none."""
+    marks = storage.finished(spark, storage.table_dir(spark, root, "star", "load=*", "loaded"))
+    if not marks:
+        return {}
+    load = max(marks).rsplit("/", 1)[0]
+    return {name: spark.read.parquet(f"{load}/{name}") for name in STAR_KEYS}
 
 
 # ---------------------------------------------------------------- audits
@@ -489,7 +507,14 @@ def audit_quarter_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
-    return _foreign_key_audit(star_tables(_report(spark, root)))
+    """Fact rows without their dimension row; the facts need no row numbers for it."""
+    r = _shared_report(spark, root)
+    production, exports = r.production_latest, r.exports_clean
+    return _foreign_key_audit({
+        "fact_production": production, "fact_exports": exports,
+        "dim_product": warehouse.dim_product(production, exports),
+        "dim_state": warehouse.dim_state(production), "dim_destination": warehouse.dim_destination(exports),
+    })
 
 
 def audit_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -565,7 +590,7 @@ def cached_report_tables(spark: SparkSession, root: str) -> DataFrame:
 
     Returns one row per table with its row count and whether it was reused.
     """
-    r = _report(spark, root)
+    r = _shared_report(spark, root)
     params = {"root": root, "start": r.start, "end": r.end, "as_of": r.as_of,
               "settings": repr(r.settings), "forecast_year": r.forecast_year}
     out = []
@@ -646,8 +671,8 @@ def reporting_run(spark: SparkSession, root: str, month: str | None = None, star
         return storage.write_and_read(df, storage.table_dir(spark, root, "run", label, name), partition_by)
 
     exports_clean_df = store("exports_clean", base.exports_clean, ["year"])
-    production_archive_df = store("production_archive", base.production_archive, ["release_month"])
-    production_latest_df = store("production_latest", base.production_latest)
+    production_archive_df = store("production_archive", base.production_cells, ["release_month"])
+    production_latest_df = store("production_latest", clean.latest_production(production_archive_df))
     quarterly = store("exports_quarterly", rollup.exports_quarterly(exports_clean_df))
     summary_df = store("market_summary", summary.market_summary(quarterly, production_latest_df))
 

@@ -12,6 +12,7 @@ import hashlib
 import json
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -87,6 +88,14 @@ def write_and_read(
     return df.sparkSession.read.parquet(path).select(*columns)
 
 
+def write_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored in a folder of its own and read back, for a run that reads it several times.
+
+    The folders lie under ``runs`` in the shared folder and may be removed once their run is over.
+    """
+    return write_and_read(df, f"{shared_dir(df.sparkSession)}/runs/{uuid.uuid4().hex}/{name}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a completed write left its ``_SUCCESS`` marker at ``path``."""
     try:
@@ -96,6 +105,15 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Parquet tables whose folders match ``pattern`` and that were written to the end."""
+    try:
+        files = spark.read.parquet(pattern).inputFiles()
+    except AnalysisException:
+        return []
+    return [folder for folder in sorted({f.rsplit("/", 1)[0] for f in files}) if exists(spark, folder)]
+
+
 def fingerprint(params: dict) -> str:
     """Short stable hash of the parameters a stored table was built with."""
     text = json.dumps(params, sort_keys=True, default=str)
