@@ -618,7 +618,7 @@ def latest_release_upsert(spark: SparkSession, root: str) -> DataFrame:
     a = Archive(spark, root)
     run = storage.fingerprint({"root": root, "run": _run_id()})
     incoming = storage.table_dir(spark, root, "upsert", run, "incoming")
-    a.export_obs.write.partitionBy("release_month").parquet(incoming)
+    a.export_obs.hint("rebalance", "release_month").write.partitionBy("release_month").parquet(incoming)
     arrived = spark.read.schema(a.export_obs.schema).parquet(incoming)
     releases = [row["release_month"] for row in arrived.select("release_month").distinct()
                 .orderBy(F.xxhash64("release_month")).collect()]

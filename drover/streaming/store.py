@@ -5,19 +5,18 @@ column, row), so merging is associative, commutative and idempotent: any
 order of arrival, any batching and any repeated batch give the full-rebuild
 result, and an older release can never replace a newer one.
 
-Layout under the store folder: ``data/v=<n>/batch=<id>/year=<Y>`` holds the
-rows of report year ``Y`` as written by commit ``n``, which merged batch
+Layout under the store folder: ``data/v=<n>/batch=<id>/month=<YYYY-MM>`` holds
+the rows of that report month as written by commit ``n``, which merged batch
 ``id``. The folder names are the commit log. A version counts only once Spark
 has left its ``_SUCCESS`` mark there, after all of its files, so what a crash
 leaves behind is never read nor taken for applied. The newest finished version
-of each year is the table. A batch that leaves no rows writes no folder; applying it again is
+of each month is the table. A batch that leaves no rows writes no folder; applying it again is
 harmless because merging is idempotent.
 """
 
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +46,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("col_idx", T.IntegerType()),
     T.StructField("row_idx", T.IntegerType()),
 ])
-_VERSION_DIR = re.compile(r"^(.*/data/v=([0-9]+)/batch=([^/]+)/year=([0-9]+))/[^/]+$")
+_VERSION_DIR = re.compile(r"^(.*/data/v=([0-9]+)/batch=([^/]+)/month=([0-9]{4}-[0-9]{2}))/[^/]+$")
 
 
 def batch_token(batch: str) -> str:
@@ -56,7 +55,7 @@ def batch_token(batch: str) -> str:
 
 
 class ExportStore:
-    """Versioned, year-partitioned store of the latest clean export rows."""
+    """Versioned store of the latest clean export rows, partitioned by report month."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -65,52 +64,46 @@ class ExportStore:
         self._log = self._read_log()
 
     def _read_log(self) -> list[tuple]:
-        """(version, batch, year, folder) of every committed folder, from a listing of the store."""
+        """(version, batch, month, folder) of every committed folder, from a listing of the store."""
         try:
-            files = self.spark.read.parquet(f"{self.path}/data").inputFiles()
+            files = self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.path}/data").inputFiles()
         except AnalysisException:
             return []
         found = set()
         for f in files:
             m = _VERSION_DIR.match(f)
             if m:
-                found.add((int(m.group(2)), m.group(3), int(m.group(4)), m.group(1)))
+                found.add((int(m.group(2)), m.group(3), m.group(4), m.group(1)))
         self._top = max((version for version, *_ in found), default=-1)
-        finished = {v: exists(self.spark, v) for v in {path.rsplit("/year=", 1)[0] for *_, path in found}}
-        return sorted(f for f in found if finished[f[3].rsplit("/year=", 1)[0]])
+        finished = {v: exists(self.spark, v) for v in {path.rsplit("/month=", 1)[0] for *_, path in found}}
+        return sorted(f for f in found if finished[f[3].rsplit("/month=", 1)[0]])
 
     def applied_batches(self) -> set[str]:
         """Tokens of the batches already committed (see :func:`batch_token`)."""
         return {b for _, b, _, _ in self._log}
 
-    def _manifest(self) -> dict[int, str]:
-        """Path of the newest committed version of each year."""
-        newest: dict[int, tuple[int, str]] = {}
-        for version, _, year, path in self._log:
-            if path is not None and (year not in newest or newest[year][0] < version):
-                newest[year] = (version, path)
-        return {y: p for y, (_, p) in newest.items()}
+    def _manifest(self) -> dict[str, str]:
+        """Path of the newest committed version of each month."""
+        return {month: path for _, _, month, path in sorted(self._log)}
 
     def _next_version(self) -> int:
         self._top += 1
         return self._top
 
-    def read(self, years: list[int] | None = None) -> DataFrame | None:
-        """The stored rows, optionally only of some report years; None when empty."""
-        paths = [p for y, p in sorted(self._manifest().items()) if years is None or y in years]
+    def read(self, months: list[str] | None = None) -> DataFrame | None:
+        """The stored rows, optionally only of some report months; None when empty."""
+        paths = [p for m, p in sorted(self._manifest().items()) if months is None or m in months]
         if not paths:
             return None
-        base = self.spark.read
-        frames = [base.option("basePath", p.rsplit("/year=", 1)[0]).parquet(p) for p in paths]
-        return reduce(lambda a, b: a.unionByName(b), frames).select(*STATE_COLUMNS)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(*paths).select(*STATE_COLUMNS)
 
     def merge(self, rows: DataFrame, batch: str, repeat: bool = False) -> bool:
         """Merge cleaned rows (with cell positions) of one batch; False if it was applied before.
 
         ``repeat`` merges in any case, for batches whose name doesn't tell their rows.
 
-        The batch is cached while it is merged: finding the report years it
-        touches and writing the merged years both read it, and a batch is one
+        The batch is cached while it is merged: finding the report months
+        it touches and writing the merged months both read it, and a batch is one
         release, small beside the table. A lost cached block is recomputed
         from its lineage.
         """
@@ -119,18 +112,21 @@ class ExportStore:
             return False
         rows = rows.select(*STATE_COLUMNS).cache()
         try:
-            years = sorted(r["year"] for r in rows.select("year").distinct().collect())
-            if not years:
+            month = F.date_format("report_month", "yyyy-MM").alias("month")
+            months = sorted(r["month"] for r in rows.select(month).distinct().collect())
+            if not months:
                 return True
             version = self._next_version()
             target = f"{self.path}/data/v={version}/batch={token}"
-            current = self.read(years)
+            current = self.read(months)
             merged = rows if current is None else current.unionByName(rows)
             merged = latest_by(merged, EXPORT_KEY, extra_order=[F.col("tonnes").desc()])
-            merged.write.mode("overwrite").partitionBy("year").parquet(target)
+            # Few files a month, and several for a month that is too large for one task.
+            merged = merged.select("*", month).hint("rebalance", "month")
+            merged.write.mode("overwrite").partitionBy("month").parquet(target)
         finally:
             rows.unpersist()
-        self._log.extend((version, token, int(y), f"{target}/year={y}") for y in years)
+        self._log.extend((version, token, m, f"{target}/month={m}") for m in months)
         return True
 
     def table(self) -> DataFrame:
