@@ -80,6 +80,11 @@ class Tables:
             df = df.filter(F.col("release_month") <= self.as_of)
         return df
 
+    @cached_property
+    def input_version(self) -> list[str]:
+        """Changes with every release that is added to the archive or replaced."""
+        return storage.input_version(self.archive.export_obs, self.archive.production_obs)
+
     @cached_property
     def export_obs(self) -> DataFrame:
         return self._released(self.archive.export_obs)

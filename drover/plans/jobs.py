@@ -586,13 +586,13 @@ def processed_table_read(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cached_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Insights and forecast reused from storage when built with the same parameters.
+    """Insights and forecast reused from storage when built with the same parameters from the same releases.
 
     Returns one row per table with its row count and whether it was reused.
     """
     r = _shared_report(spark, root)
     params = {"root": root, "start": r.start, "end": r.end, "as_of": r.as_of,
-              "settings": repr(r.settings), "forecast_year": r.forecast_year}
+              "settings": repr(r.settings), "forecast_year": r.forecast_year, "input": r.input_version}
     out = []
     for name, builder in (("market_insights", lambda: r.market_insights),
                           ("market_forecast", lambda: r.market_forecast)):

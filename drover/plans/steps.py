@@ -167,10 +167,10 @@ def typed_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_or_build(spark: SparkSession, root: str) -> DataFrame:
-    """The market summary stored for these parameters, built and stored first when absent."""
+    """The market summary stored for these parameters and releases, built and stored first when absent."""
     r = Report(spark, root)
     target = storage.table_dir(spark, root, "cache", "market_summary")
-    return storage.load_or_build(spark, target, lambda: r.market_summary, {"root": root})
+    return storage.load_or_build(spark, target, lambda: r.market_summary, {"root": root, "input": r.input_version})
 
 
 # ---------------------------------------------------------------- warehouse and report steps

@@ -120,11 +120,19 @@ def fingerprint(params: dict) -> str:
     return hashlib.sha256(text.encode()).hexdigest()[:16]
 
 
+def input_version(*inputs: DataFrame) -> list[str]:
+    """Row count and time of the last change of the files behind each table, as part of a stored table's parameters."""
+    seen = [df.agg(F.count("*"), F.max("_metadata.file_modification_time").cast("string")).first() for df in inputs]
+    return [f"{rows} rows, {changed}" for rows, changed in seen]
+
+
 def load_or_build(spark: SparkSession, path: str, builder: Callable[[], DataFrame], params: dict) -> DataFrame:
     """Reuse the table stored for exactly these parameters, else build, store and read it.
 
     The parameter fingerprint is part of the folder name, so a table built
-    with another window or scenario band is never reused by mistake.
+    with another window or scenario band is never reused by mistake. With the
+    :func:`input_version` of what it reads among the parameters, neither is one
+    from before a new release.
     """
     target = f"{path.rstrip('/')}/params={fingerprint(params)}"
     if exists(spark, target):

@@ -160,6 +160,17 @@ def test_market_summary_is_reused(spark, root):
     assert steps.load_or_build(spark, root).inputFiles() == first.inputFiles()
 
 
+def test_new_release_is_not_answered_from_the_old_summary(spark, root, tmp_path):
+    other = str(tmp_path)
+    for name in ("export_obs", "production_obs", "metric_catalog", "workbook_catalog"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{other}/{name}.parquet")
+    exported = lambda: dict(found(steps.load_or_build(spark, other).where("quarter = '2024Q1'"), "product", "exports_tonnes"))
+    assert exported() == {"beef": 20.0, "lamb": 17.0}
+    revised = [("2024-04", "2402_m57dest.xlsx", "Exports February 2024", 2, 1, "Beta", "Total Lamb", "6")]
+    spark.createDataFrame(revised, tables.EXPORT_OBS).write.mode("append").parquet(f"{other}/export_obs.parquet")
+    assert exported() == {"beef": 20.0, "lamb": 18.0}
+
+
 def test_whole_run_of_one_release_selection(spark, small):
     """The run's tables agree with the single jobs over the same selection."""
     counts = dict(found(jobs.reporting_run(spark, small, start="2023-01", end="2024-12"), "table_name", "row_count"))
