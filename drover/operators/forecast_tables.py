@@ -203,6 +203,28 @@ def forecast_order():
     ]
 
 
+DESTINATION_SERIES = ["product", "destination"]
+
+
+def _destination_months(exports_clean: DataFrame, products: Sequence[str]) -> DataFrame:
+    """Exported tonnes per month of every (product, destination) series."""
+    return (
+        exports_clean.filter(F.col("product").isin(*products) & F.col("destination").isNotNull())
+        .groupBy(*DESTINATION_SERIES, "report_month").agg(F.sum("tonnes").alias("tonnes"))
+    )
+
+
+def destination_forecast_accuracy(exports_clean: DataFrame, products: Sequence[str] = config.MIX_PRODUCTS) -> DataFrame:
+    """How far off the forecast of each (product, destination) series would have been in its last year.
+
+    The last calendar year of a series is held out, the model is fitted on the
+    years before, and ``backtest_mape_pct`` is the mean error in percent; null
+    where fewer than six months remain to train on.
+    """
+    history = FC.monthly_history(_destination_months(exports_clean, products), "report_month", "tonnes", DESTINATION_SERIES)
+    return FC.backtest_mape(history, DESTINATION_SERIES, FC.MONTHLY)
+
+
 def forecast_destination_series(
     exports_clean: DataFrame,
     products: Sequence[str] = config.MIX_PRODUCTS,
@@ -214,11 +236,8 @@ def forecast_destination_series(
     The forecast year is the year after the latest report month over all
     series, a one-row aggregate attached to every model.
     """
-    keys = ["product", "destination"]
-    series = (
-        exports_clean.filter(F.col("product").isin(*products) & F.col("destination").isNotNull())
-        .groupBy(*keys, "report_month").agg(F.sum("tonnes").alias("tonnes"))
-    )
+    keys = DESTINATION_SERIES
+    series = _destination_months(exports_clean, products)
     history = FC.monthly_history(series, "report_month", "tonnes", keys)
     fitted = FC.seasonal_trend_fit(history, keys, FC.MONTHLY, on_short="null", min_points=min_points)
     fy = series.agg((F.max(F.year("report_month")) + 1).alias("forecast_year"))

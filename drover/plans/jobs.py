@@ -329,6 +329,11 @@ def forecast_destination_series(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def destination_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest error per product and destination, which tells the markets whose forecast can be relied on."""
+    return forecast_tables.destination_forecast_accuracy(_report(spark, root).exports_clean)
+
+
 def forecast_base_cards(spark: SparkSession, root: str) -> DataFrame:
     return _shared_report(spark, root).forecast_cards
 
