@@ -2,9 +2,10 @@
 
 Markup cuts a page into blocks of text. A first pass decides blocks by
 themselves: what menus, forms, adverts and the like contain is out, and so is
-text that is mostly links; text inside the page's article element, or long text
-with as many function words as prose has, is in. A second pass gives each block
-that is too short to tell the label of its nearest decided neighbour.
+text that is mostly links; long text with as many function words as prose has is
+in, and so is what article elements hold, if they hold most of the text. A second
+pass gives each block that doesn't tell by itself the label of its nearest decided
+neighbour.
 """
 
 from __future__ import annotations
@@ -116,18 +117,30 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
 def main_text(page: str) -> str:
     """Main text of one page; its blocks joined by single spaces, empty if it has none."""
     blocks = text_blocks(page)
-    has_article = any(article and not surrounds for _, _, surrounds, article in blocks)
+    # Words of each block, and how many of them are function words.
+    counts = []
+    for text, *_ in blocks:
+        words = LETTERS.findall(text)
+        counts.append((len(words), sum(w.lower() in FUNCTION_WORDS for w in words)))
+    in_articles = beside = 0
+    for (_, linked, surrounds, article), (n, function) in zip(blocks, counts):
+        if surrounds:
+            continue
+        in_articles += n if article else 0
+        if n >= LONG_WORDS and linked <= LINK_DENSITY:
+            beside += 0 if article else n
+    # Articles with less text than stands beside them are teasers of other pages.
+    telling = in_articles >= beside
     labels: list[bool | None] = []
-    for text, linked, surrounds, article in blocks:
-        words = [w.lower() for w in LETTERS.findall(text)]
-        if surrounds or (has_article and not article) or linked > LINK_DENSITY and not article:
+    for (_, linked, surrounds, article), (n, function) in zip(blocks, counts):
+        if surrounds:
             labels.append(False)
-        elif article:
+        elif article and telling:
             labels.append(True)
-        elif len(words) >= LONG_WORDS:
-            labels.append(sum(w in FUNCTION_WORDS for w in words) >= PROSE_DENSITY * len(words))
+        elif linked > LINK_DENSITY:
+            labels.append(False)
         else:
-            labels.append(None)
+            labels.append(True if n >= LONG_WORDS and function >= PROSE_DENSITY * n else None)
     before, after = [], []
     for order, found in ((range(len(labels)), before), (range(len(labels) - 1, -1, -1), after)):
         distance, label = len(labels), False

@@ -19,6 +19,12 @@ def test_short_blocks_follow_their_neighbours_without_an_article():
     assert main_text(page) == f"Heading {PROSE} Short. {PROSE}"
 
 
+def test_story_beside_teaser_articles():
+    cards = "".join(f"<article><h3><a href=/{i}>Other story {i}</a></h3></article>" for i in range(3))
+    assert main_text(f"<div><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div>{cards}") == f"Title {PROSE} {PROSE}"
+    assert main_text(f"<article><p>{PROSE}</p><p>Short.</p></article><div><p>{PROSE}</p></div>") == f"{PROSE} Short. {PROSE}"
+
+
 def test_broken_pages():
     assert main_text("<article><p>cut off in <b>the mid") == "cut off in the mid"
     assert main_text('<article>a<p title="x > y">b</p><script>never closed') == "a b"
