@@ -5,7 +5,7 @@ themselves: what menus, forms, adverts and the like contain is out, and so is
 text that is mostly links; long text with as many function words as prose has is
 in, and so is what article elements hold, if they hold most of the text. A second
 pass gives each block that doesn't tell by itself the label of its nearest decided
-neighbour.
+neighbour; if nothing on the page is sure to be text, all such blocks are kept.
 """
 
 from __future__ import annotations
@@ -58,26 +58,69 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
-def _surrounds(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in SURROUNDINGS or (tag == "header" and not in_article):
-        return True
+def _named_as_surroundings(attributes: str) -> bool:
     return any(not SURROUNDING_NAMES.isdisjoint(re.split(r"[^a-z]+", v.lower())) for v in NAMES.findall(attributes))
 
 
+class _Sections:
+    """Elements of a page that are articles or named as surroundings, as a tree; number 0 is the page itself."""
+
+    def __init__(self) -> None:
+        self.parents, self.tags, self.named, self.chars = [0], [""], [False], [0]
+
+    def add(self, parent: int, tag: str, named: bool) -> int:
+        self.parents.append(parent)
+        self.tags.append(tag if tag in ARTICLES else "")
+        self.named.append(named)
+        self.chars.append(0)
+        return len(self.parents) - 1
+
+    def excluded(self) -> list[bool]:
+        """Whether each section lies in surroundings.
+
+        A name such as "has-sidebar" or "comments-open" can also stand on what holds
+        the story. So it excludes neither the section with the largest article nor one
+        with most of the page's text, unless a single article stands beside that one.
+        """
+        inner = range(len(self.parents) - 1, 0, -1)
+        chars = list(self.chars)
+        for i in inner:
+            chars[self.parents[i]] += chars[i]
+        articles = {i for i in inner if self.tags[i] == "article" and chars[i]} or {i for i in inner if self.tags[i] and chars[i]}
+        within = [int(i in articles) for i in range(len(chars))]
+        for i in inner:
+            within[self.parents[i]] += within[i]
+        holds_story = {0}
+        at = max(articles, key=lambda i: (chars[i], -i), default=0)
+        while at:
+            holds_story.add(at)
+            at = self.parents[at]
+        above, out = [0], [False]
+        for i in range(1, len(chars)):
+            parent = self.parents[i]
+            above.append(above[parent] + (parent in articles))
+            most = 2 * chars[i] > chars[0] and len(articles) - within[i] - above[i] != 1
+            out.append(out[parent] or (self.named[i] and i not in holds_story and not most))
+        return out
+
+
 def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     """Blocks of a page in order: text, share of its characters in links, whether it surrounds or belongs to an article."""
-    blocks: list[tuple[str, float, bool, bool]] = []
+    blocks: list[tuple[str, float, bool, bool, int]] = []
     parts: list[str] = []
     linked = 0
     links = 0
-    # Open block elements, each with whether it, or one around it, surrounds or is an article.
-    around: list[tuple[str, bool, bool]] = [("", False, False)]
+    sections = _Sections()
+    # Open block elements, each with whether it, or one around it, surrounds or is an article, and its section.
+    around: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
 
     def end_block() -> None:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append((text, linked / len(text), around[-1][1], around[-1][2]))
+            _, surrounds, article, section = around[-1]
+            blocks.append((text, linked / len(text), surrounds, article, section))
+            sections.chars[section] += 0 if surrounds else len(text)
         parts.clear()
         linked = 0
 
@@ -102,16 +145,21 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
         end_block()
         links = 0
         if token[2]:
-            if any(name == tag for name, _, _ in around):
+            if any(entry[0] == tag for entry in around):
                 while around.pop()[0] != tag:
                     pass
         elif tag not in EMPTY and tag not in ("p", "html", "body"):
-            _, surrounds, article = around[-1]
-            around.append((tag, surrounds or _surrounds(tag, token[4], article), article or tag in ARTICLES))
+            _, surrounds, article, section = around[-1]
+            named = _named_as_surroundings(token[4])
+            if named or tag in ARTICLES:
+                section = sections.add(section, tag, named)
+            surrounds = surrounds or tag in SURROUNDINGS or (tag == "header" and not article)
+            around.append((tag, surrounds, article or tag in ARTICLES, section))
     if at < len(page):
         add(page[at:])
     end_block()
-    return blocks
+    excluded = sections.excluded()
+    return [(text, share, surrounds or excluded[section], article) for text, share, surrounds, article, section in blocks]
 
 
 def main_text(page: str) -> str:
@@ -122,15 +170,18 @@ def main_text(page: str) -> str:
     for text, *_ in blocks:
         words = LETTERS.findall(text)
         counts.append((len(words), sum(w.lower() in FUNCTION_WORDS for w in words)))
-    in_articles = beside = 0
+    in_articles = beside = prose = other = 0
     for (_, linked, surrounds, article), (n, function) in zip(blocks, counts):
         if surrounds:
             continue
         in_articles += n if article else 0
         if n >= LONG_WORDS and linked <= LINK_DENSITY:
             beside += 0 if article else n
+            prose, other = (prose + n, other) if function >= PROSE_DENSITY * n else (prose, other + n)
     # Articles with less text than stands beside them are teasers of other pages.
     telling = in_articles >= beside
+    # Where most long text has few function words, the page is in another language.
+    foreign = other > prose
     labels: list[bool | None] = []
     for (_, linked, surrounds, article), (n, function) in zip(blocks, counts):
         if surrounds:
@@ -140,7 +191,9 @@ def main_text(page: str) -> str:
         elif linked > LINK_DENSITY:
             labels.append(False)
         else:
-            labels.append(True if n >= LONG_WORDS and function >= PROSE_DENSITY * n else None)
+            labels.append(True if n >= LONG_WORDS and (foreign or function >= PROSE_DENSITY * n) else None)
+    if True not in labels:
+        return " ".join(b[0] for b, label in zip(blocks, labels) if label is None)
     before, after = [], []
     for order, found in ((range(len(labels)), before), (range(len(labels) - 1, -1, -1), after)):
         distance, label = len(labels), False

@@ -25,6 +25,26 @@ def test_story_beside_teaser_articles():
     assert main_text(f"<article><p>{PROSE}</p><p>Short.</p></article><div><p>{PROSE}</p></div>") == f"{PROSE} Short. {PROSE}"
 
 
+def test_names_on_what_holds_the_story():
+    side = f'<div class="sidebar"><p>{PROSE}</p></div>'
+    story = f"<p>{PROSE}</p><p>{PROSE} Really.</p>"
+    want = f"{PROSE} {PROSE} Really."
+    assert main_text(f'<div class="layout has-sidebar">{side}<article>{story}</article></div>') == want
+    assert main_text(f'<article class="post comments-open">{story}</article>{side}') == want
+    assert main_text(f'<main><div class="has-sidebar">{side}<div>{story}</div></div></main>') == want
+    assert main_text(f'<div class="layout has-sidebar">{side}<div>{story}</div></div>') == want
+
+
+def test_pages_without_sure_text():
+    assert main_text("<nav>Home</nav><h1>Closed</h1><p>We are back on Monday.</p><footer>us</footer>") == "Closed We are back on Monday."
+
+
+def test_prose_in_other_languages():
+    polish = "Statek przypłynął późno i nikt nie wiedział, kto stał wtedy na pokładzie obok starego kapitana portu."
+    page = f"<nav>Menu</nav><p>{polish}</p><p><a href=x>Dalej</a></p><p>{polish}</p><footer>my</footer>"
+    assert main_text(page) == f"{polish} {polish}"
+
+
 def test_broken_pages():
     assert main_text("<article><p>cut off in <b>the mid") == "cut off in the mid"
     assert main_text('<article>a<p title="x > y">b</p><script>never closed') == "a b"
