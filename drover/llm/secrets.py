@@ -7,7 +7,7 @@ Python. Offsets count code points; a span's end is exclusive.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,9 @@ from drover.llm.common import set_apart, text_or_empty
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX_RUN = r"[0-9a-f]{32,}"
-# Strings long enough to be a key, in the alphabets that keys are written in.
-CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# Strings long enough to be a key, in the alphabets that keys are written in, widest first. A key can
+# have separators in it or stand between them, so a string is judged as a whole and by its parts.
+CANDIDATES = (r"[A-Za-z0-9+/_=-]{20,}", r"[A-Za-z0-9]{20,}", r"[0-9a-fA-F]{20,}")
 
 # Kinds of span in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "entropy")
@@ -27,13 +28,17 @@ WINDOW = 20
 # Character classes of candidates with the bits per character from which a window of 20 looks random.
 CLASSES = ((r"^[0-9a-fA-F]+$", 3.0), (r"^[A-Za-z0-9]+$", 3.7), (r"", 3.8))
 
-# Strings that look random but are known to be harmless: identifiers in UUID form, integrity
-# hashes that pages publish on purpose, placeholders, and runs of the alphabet or of digits.
+# Parts of strings that look random but are known to be harmless: identifiers in UUID form, integrity
+# hashes that pages publish on purpose, the secret key of documentation pages, and placeholders and
+# runs of the alphabet or of digits with the letters and digits around them.
 ALLOWED = (
-    r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^sha(256|384|512)-",
-    r"(?i)example|sample|placeholder|changeme|your[_-]?(api|key|token)|xxxxx",
-    r"(?i)abcdefgh|01234567|12345678",
+    r"(?<![A-Za-z0-9])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![A-Za-z0-9])",
+    r"(?<![A-Za-z0-9])sha256-(?:[0-9a-fA-F]{64}|[A-Za-z0-9+/]{43}=?)",
+    r"(?<![A-Za-z0-9])sha384-(?:[0-9a-fA-F]{96}|[A-Za-z0-9+/]{64})",
+    r"(?<![A-Za-z0-9])sha512-(?:[0-9a-fA-F]{128}|[A-Za-z0-9+/]{86}(?:==)?)",
+    r"(?<![A-Za-z0-9])[A-Za-z0-9+/]{30}EXAMPLEKEY",
+    r"(?<![A-Za-z0-9])[A-Za-z0-9]*(?i:example|sample|placeholder|changeme|your[_-]?(?:api|key|token)|xxxxx)[A-Za-z0-9]*",
+    r"(?<![A-Za-z0-9])[A-Za-z0-9]*(?i:abcdefgh|01234567|12345678)[A-Za-z0-9]*",
 )
 
 SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
@@ -89,16 +94,13 @@ def peak_entropy(string: Column, window: int = WINDOW) -> Column:
     return F.aggregate(F.split(string, ""), start, step, lambda acc: acc["peak"])
 
 
-def looks_random(string: Column, allowed: Sequence[str] = ALLOWED) -> Column:
+def looks_random(string: Column) -> Column:
     """True for strings of letters and digits with a window as random as its character class can be."""
     limit = F.lit(CLASSES[-1][1])
     for pattern, bits in reversed(CLASSES[:-1]):
         limit = F.when(string.rlike(pattern), bits).otherwise(limit)
     mixed = string.rlike(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
-    harmless = F.lit(False)
-    for pattern in allowed:
-        harmless = harmless | string.rlike(pattern)
-    return F.when(mixed & ~harmless, peak_entropy(string) >= limit).otherwise(False)
+    return F.when(mixed, peak_entropy(string) >= limit).otherwise(False)
 
 
 def _spans(matches: Column, kind: str) -> Column:
@@ -106,29 +108,51 @@ def _spans(matches: Column, kind: str) -> Column:
     return F.transform(matches, lambda m: F.struct(m["start"].alias("start"), number.alias("kind"), m["end"].alias("end"))).cast(SPANS)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of ``spans``, which are in order of their starts; all else keeps its place."""
+    def step(acc: Column, span: Column) -> Column:
+        start, end = F.greatest(acc["at"], span["start"]), F.greatest(acc["at"], span["end"])
+        before = F.substring(text, (acc["at"] + 1).cast("int"), (start - acc["at"]).cast("int"))
+        return F.struct(end.alias("at"), F.concat(acc["parts"], F.array(before, F.repeat(F.lit(" "), (end - start).cast("int")))).alias("parts"))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
+    rest = lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))
+    return F.aggregate(spans, start, step, rest)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` only once in the expression however often ``use`` reads it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def find_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """Adds ``known_spans`` and ``spans`` to ``docs``: where its ``text`` holds secrets.
 
     Both are arrays of ``start``, ``kind`` (index into ``KINDS``) and ``end``,
     by start and kind. Known spans are assignments to secret names (values of 8
     characters or more), access keys and long hex runs. ``spans`` adds strings
-    that look random, unless a known span overlaps them or ``allowed`` has a
-    pattern for them. A null or empty text has none.
+    that look random in what is left without the known spans and without the
+    parts that a pattern of ``allowed`` matches. A null or empty text has none.
     """
     text = text_or_empty()
     docs = docs.withColumns({
         "_assign": F.filter(matches_of(text, ASSIGNMENT, 2), lambda m: F.length(m["value"]) >= 8),
         "_access": matches_of(text, ACCESS_KEY),
         "_hex": matches_of(text, HEX_RUN),
-        "_random": matches_of(text, CANDIDATE),
     })
     known = F.array_sort(F.concat(_spans(F.col("_assign"), "assign"), _spans(F.col("_access"), "access"), _spans(F.col("_hex"), "hex")))
     docs = docs.withColumn("known_spans", known)
-    new = F.filter(
-        F.col("_random"),
-        lambda m: ~F.exists("known_spans", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])) & looks_random(m["value"], allowed),
-    )
-    docs = docs.withColumn("spans", F.array_sort(F.concat("known_spans", _spans(new, "entropy"))))
+    # Only texts with a string long enough are searched any further.
+    left = F.when(text.rlike(CANDIDATES[0]), _blanked(text, F.col("known_spans"))).otherwise("")
+    if allowed:
+        harmless = lambda t: _spans(matches_of(t, "|".join(allowed)), "entropy")
+        left = _bound(left, lambda t: _blanked(t, harmless(t)))
+    found = _bound(left, lambda t: F.concat(*[matches_of(t, pattern) for pattern in CANDIDATES]))
+    random = _spans(F.filter(found, lambda m: looks_random(m["value"])), "entropy")
+    within = lambda s, k: (k["start"] <= s["start"]) & (s["end"] <= k["end"]) & (k != s)
+    widest = lambda spans: F.filter(F.array_distinct(spans), lambda s: ~F.exists(spans, lambda k: within(s, k)))
+    docs = docs.withColumn("_random", _bound(random, widest))
+    docs = docs.withColumn("spans", F.array_sort(F.concat("known_spans", "_random")))
     return docs.drop("_assign", "_access", "_hex", "_random")
 
 
