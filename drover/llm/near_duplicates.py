@@ -83,12 +83,15 @@ def inverted_lists(shared: DataFrame) -> DataFrame:
 
     A pair that shares ``LEAST_SHARED`` of ``SKETCH`` values also shares one of
     the first ``SKETCH - LEAST_SHARED + 1`` of either side, in any common order;
-    for smaller sets the numbers shrink with the set. The order puts first what
+    for smaller sets the numbers shrink with the set, unless the set is large
+    enough to match one whose sketch is cut: that sketch may lack values that both
+    sets have. The order puts first what
     no other group retains, which needs no list, and then goes by frequency.
     ``earlier`` has the text's lists before this one in that order, so a pair can
     be taken from the first list that it shares and from no other.
     """
-    needed = F.when(F.col("kept") < SKETCH, F.ceil(F.col("kept") * SIMILARITY - 1e-9)).otherwise(LEAST_SHARED)
+    whole = F.col("kept") < (SKETCH + 1) * SIMILARITY
+    needed = F.when(whole, F.ceil(F.col("kept") * SIMILARITY - 1e-9)).otherwise(LEAST_SHARED)
     places = F.greatest(F.lit(0), F.size("values") - needed + 1).cast("int")
     under = shared.select(F.slice("values", F.lit(1), places).alias("under"), "id", "n", "group")
     placed = under.select(F.posexplode("under").alias("place", "value"), "under", "id", "n", "group")

@@ -51,6 +51,15 @@ def test_groups_match_all_pairs(spark, words):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(docs, words)
 
 
+def test_texts_just_below_and_above_the_size_of_a_sketch(spark):
+    docs = []
+    for i in range(200):
+        words = [f"p{i}w{k}" for k in range(78)]
+        docs += [(2 * i, " ".join(words[:63])), (2 * i + 1, " ".join(words))]
+    found = group_near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), 1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(400)}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (3, "a b c"), (3, "a b c"), (2, "A B\tc"), (9, None)], "doc_id bigint, text string")
     found = sorted((r.doc_id or 0, r.n_shingles, r.component_id) for r in group_near_duplicates(docs, 2).collect() if r.doc_id)
