@@ -21,10 +21,19 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates by 5-word shingles, the one with the smallest id."""
-    groups = near_duplicates.group_near_duplicates(docs, words=5)
-    dropped = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates by 5-word shingles, the one with the smallest id.
+
+    Ids may be null or repeated, with the same text or another: rows are numbered
+    and grouped by their numbers. A null id is kept only if its group has no other.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "rows")
+    groups = near_duplicates.group_near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text"), words=5)
+    groups = groups.select(F.col("doc_id").alias("row"), "component_id")
+    members = stored(groups.join(rows.select("row", "doc.doc_id"), "row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
+    kept = members.groupBy("component_id").agg(first.alias("row"))
+    dropped = stored(members.join(kept, "row", "left_anti").select("row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
