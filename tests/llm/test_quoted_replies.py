@@ -31,6 +31,20 @@ def test_reply_order(spark):
     assert found[None, 1] == ("", None, None, None, 0)
 
 
+def test_quotes_of_any_conversation_and_circles(spark):
+    messages = [
+        (1, 0, "> Written later.\nAn answer."), (2, 0, "Written later."), (2, 1, "> An answer.\nThanks."),
+        (5, 0, "> Second.\nFirst."), (6, 0, "> Third.\nSecond."), (7, 0, "> First.\nThird."), (8, 0, "> Third.\nBeside."),
+        (9, 0, "> Same.\nSame."),
+    ]
+    df = spark.createDataFrame([(c, t, "a", text) for c, t, text in messages], "conv_id bigint, turn bigint, role string, text string")
+    found = {(r.conv_id, r.turn): (r.to_conv_id, r.thread_id, r.depth) for r in order_replies(df).collect()}
+    assert found == {
+        (1, 0): (2, 2, 1), (2, 0): (None, 2, 0), (2, 1): (1, 2, 2),
+        (5, 0): (None, 5, 0), (6, 0): (7, 5, 2), (7, 0): (5, 5, 1), (8, 0): (7, 5, 2), (9, 0): (None, 9, 0),
+    }
+
+
 def test_long_chain_and_empty_table(spark):
     texts = ["word 0"] + [f"> word {i - 1}\nword {i}" for i in range(1, 40)]
     df = spark.createDataFrame([(7, i, "a", t) for i, t in enumerate(texts)], "conv_id bigint, turn bigint, role string, text string")
