@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,41 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.
             yield batch.slice(at, rows)
 
 
+def dealt_groups(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
+    """``rows`` grouped by ``key`` for :func:`whole_groups`, with the groups of more than ``size`` rows in parts.
+
+    ``tile`` is the part that ``member`` deals a row into. Every part meets itself and each
+    other part in a group of its own, ``low`` and ``high``, so any two rows of one key still
+    meet, and no task holds more than two parts. Rows that are alone with their key are left out.
+    """
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    tiles = stored(sizes.select(key, F.ceil(F.col("_rows") / size).cast("int").alias("_tiles")), "tiles")
+    dealt = rows.join(tiles, key).withColumn("tile", F.pmod(F.xxhash64(member), F.col("_tiles")).cast("int"))
+    met = F.transform(F.sequence(F.lit(0), F.col("_tiles") - 1), lambda k: F.struct(F.least("tile", k).alias("low"), F.greatest("tile", k).alias("high")))
+    dealt = dealt.select(*rows.columns, "tile", F.inline(met))
+    return dealt.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
+    """The rows of :func:`dealt_groups` in tables of about ``rows`` rows or more that never part a group."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        last = table.slice(table.num_rows - 1)
+        same = True
+        for name in (key, "low", "high"):
+            same = pc.and_(same, pc.equal(table[name], last[name][0]))
+        cut = pc.index(same, True).as_py()
+        if cut:
+            yield table.slice(0, cut)
+            held = table.slice(cut).combine_chunks().to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """``doc_id``, ``text`` and ``quality`` of at most ``rows`` random labelled documents.
 
