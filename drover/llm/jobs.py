@@ -14,6 +14,7 @@ from drover.llm import (
     near_duplicates,
     packing,
     quality_rules,
+    repeated_passages,
     secrets,
     source_mix,
     url_filter,
@@ -100,3 +101,10 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"
     )
+
+
+def passage_removals(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document goes because a document with a smaller id has it too, and a digest of what is left."""
+    found = repeated_passages.remove_repeated(_table(spark, root, "documents"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
