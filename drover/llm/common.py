@@ -16,6 +16,8 @@ from drover.sources.storage import shared_dir
 # return. ``bytes.split()`` splits UTF-8 text at exactly these characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -42,11 +44,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     That cuts the lineage (a lost executor costs no recomputation of earlier
     steps) and gives Spark the true size of the table, so it can plan a
-    broadcast for small ones and a shuffled join for others.
+    broadcast for small ones and a shuffled join for others. Once the table is
+    written nothing needs the step's shuffle files, so Spark removes them.
     """
-    path = f"{shared_dir(df.sparkSession)}/corpus/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/corpus/{label}-{uuid.uuid4().hex}"
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
