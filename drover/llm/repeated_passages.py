@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,7 +71,7 @@ def cut_stretches(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray,
             usable[end - MATCH + 1 : end] = False
         place = np.flatnonzero(usable)
         key = keys[place]
-        first = np.flatnonzero(np.r_[True, (np.diff(place) > 1) | (key[1:] != key[:-1])])
+        first = np.flatnonzero(np.r_[True, (np.diff(place) > 1) | (key[1:] != key[:-1]) | (place[1:] % LONGEST == 0)])
         count = np.diff(np.r_[first, len(place)])
         part = np.searchsorted(begins, place[first], side="right") - 1
         return np.array(numbers)[part], place[first] - begins[part] + np.array(offsets)[part], count, key[first].view(np.int64)
@@ -212,25 +213,21 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
                 yield pa.record_batch([ids[number], contents[number], key, start, count.astype(np.int32)], names=["doc_id", "content", "key", "start", "count"])
 
     usable = texts.where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= MATCH))
-    places = stored(usable.mapInArrow(cut, "doc_id bigint, content bigint, key bigint, start bigint, count int"), "places")
+    # Cutting twice takes less than storing all places.
+    places = usable.mapInArrow(cut, "doc_id bigint, content bigint, key bigint, start bigint, count int")
     shared = places.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("key")
     shared = places.join(stored(shared, "shared"), "key")
-    lists = shared.groupBy("doc_id", "content").agg(F.collect_set(F.struct("start", "count", "key")).alias("places"))
+    lists = stored(shared.groupBy("doc_id", "content").agg(F.collect_set(F.struct("start", "count", "key")).alias("places")), "lists")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
-            ids, contents, starts, keys, parts = [], [], [], [], []
-            for doc_id, content, text, found in zip(*(batch[name].to_pylist() for name in ("doc_id", "content", "text", "places"))):
-                text = text.encode()
-                for place in found:
-                    for start in range(place["start"], place["start"] + place["count"], LONGEST):
-                        ids.append(doc_id)
-                        contents.append(content)
-                        starts.append(start)
-                        keys.append(place["key"])
-                        parts.append(text[start : min(start + LONGEST, place["start"] + place["count"]) + MATCH - 1])
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(contents, pa.int64()), pa.array(starts, pa.int64()), pa.array(keys, pa.int64()), pa.array(parts, pa.binary())],
-                                  names=["doc_id", "content", "start", "key", "stretch"])
+            number = np.repeat(np.arange(batch.num_rows), pc.list_value_length(batch["places"]).to_numpy())
+            start, count, key = (column.to_numpy() for column in batch["places"].flatten().flatten())
+            texts = [text.encode() for text in batch["text"].to_pylist()]
+            ends = start + count + MATCH - 1
+            parts = [texts[n][a:b] for n, a, b in zip(number.tolist(), start.tolist(), ends.tolist())]
+            ids, contents = batch["doc_id"].to_numpy()[number], batch["content"].to_numpy()[number]
+            yield pa.record_batch([ids, contents, start, key, pa.array(parts, pa.binary())], names=["doc_id", "content", "start", "key", "stretch"])
 
     picked = usable.join(lists, ["doc_id", "content"]).mapInArrow(pick, "doc_id bigint, content bigint, start bigint, key bigint, stretch binary")
     picked = stored(picked.withColumn("digest", F.xxhash64("stretch")), "stretches")
