@@ -68,16 +68,17 @@ def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.
             yield batch.slice(at, rows)
 
 
-def dealt_groups(rows: DataFrame, key: str, member: str, size: int, least: int = 2) -> DataFrame:
+def dealt_groups(rows: DataFrame, key: str, member: str, size: int) -> DataFrame:
     """``rows`` grouped by ``key`` for :func:`whole_groups`, with the groups of more than ``size`` rows in parts.
 
     ``tile`` is the part that ``member`` deals a row into. Every part meets itself and each
     other part in a group of its own, ``low`` and ``high``, so any two rows of one key still
-    meet, and no task holds more than two parts. Groups of fewer than ``least`` rows are left out.
+    meet, and no task holds more than two parts.
     """
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") >= least)
-    tiles = stored(sizes.select(key, F.ceil(F.col("_rows") / size).cast("int").alias("_tiles")), "tiles")
-    dealt = rows.join(tiles, key).withColumn("tile", F.pmod(F.xxhash64(member), F.col("_tiles")).cast("int"))
+    large = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > size)
+    large = stored(large.select(key, F.ceil(F.col("_rows") / size).cast("int").alias("_tiles")), "large-groups")
+    dealt = rows.join(large, key, "left").withColumn("_tiles", F.coalesce("_tiles", F.lit(1)))
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64(member), F.col("_tiles")).cast("int"))
     met = F.transform(F.sequence(F.lit(0), F.col("_tiles") - 1), lambda k: F.struct(F.least("tile", k).alias("low"), F.greatest("tile", k).alias("high")))
     dealt = dealt.select(*rows.columns, "tile", F.inline(met))
     return dealt.repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")

@@ -230,19 +230,23 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([ids, contents, start, key, pa.array(parts, pa.binary())], names=["doc_id", "content", "start", "key", "stretch"])
 
     picked = usable.join(lists, ["doc_id", "content"]).mapInArrow(pick, "doc_id bigint, content bigint, start bigint, key bigint, stretch binary")
-    picked = stored(picked.withColumn("digest", F.xxhash64("stretch")), "stretches")
-    distinct = stored(picked.groupBy("key", "digest", "stretch").agg(F.min("doc_id").alias("doc_id")), "distinct")
+    picked = stored(picked, "stretches").withColumn("digest", F.xxhash64("stretch"))
+    least_most = (F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    distinct = stored(picked.groupBy("key", "stretch").agg(*least_most), "distinct").withColumn("digest", F.xxhash64("stretch"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", CELL):
             stretch, start, count, first = first_documents(table["stretch"].to_pylist(), table["doc_id"].to_numpy())
-            keys, digests = table["key"].to_numpy(), table["digest"].to_numpy()
-            yield pa.record_batch([keys[stretch], digests[stretch], start, start + count + MATCH - 1, first], names=["key", "digest", "from", "to", "first"])
-
-    groups = dealt_groups(distinct, "key", "digest", CELL, least=1)
-    earlier = groups.mapInArrow(compare, "key bigint, digest bigint, from bigint, to bigint, first bigint")
-    spans = picked.drop("stretch").join(stored(earlier, "earlier"), ["key", "digest"]).where("first < doc_id")
-    spans = spans.groupBy("doc_id", "content").agg(F.collect_set(F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))).alias("spans"))
+            keys, digests, last = (table[name].to_numpy()[stretch] for name in ("key", "digest", "last"))
+            kept = first < last
+            columns = (keys, digests, start, start + count + MATCH - 1, first)
+            yield pa.record_batch([column[kept] for column in columns], names=["key", "digest", "from", "to", "first"])
+
+    groups = dealt_groups(distinct, "key", "digest", CELL)
+    earlier = stored(groups.mapInArrow(compare, "key bigint, digest bigint, from bigint, to bigint, first bigint"), "earlier")
+    spans = picked.drop("stretch").join(earlier, ["key", "digest"]).where("first < doc_id")
+    span = F.struct((F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    spans = stored(spans.groupBy("doc_id", "content").agg(F.collect_set(span).alias("spans")), "spans")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
