@@ -248,12 +248,16 @@ def forecast_series(
     """
     from drover.operators.insights import attach_scalars
 
-    m = attach_scalars(model, forecast_year)
-    m = m.withColumn("season", F.explode(F.sequence(F.lit(1), F.lit(periods))))
+    return year_ahead(attach_scalars(model, forecast_year), keys, periods, pct)
+
+
+def year_ahead(model: DataFrame, keys: Sequence[str], periods: int, pct: float) -> DataFrame:
+    """Three scenarios for each period of the ``forecast_year`` that every model row names."""
+    m = model.withColumn("season", F.explode(F.sequence(F.lit(1), F.lit(periods))))
     pidx = period_index(F.col("forecast_year"), F.col("season"), periods)
     m = m.withColumn("pidx", pidx).withColumn("_base", predict(m, F.col("pidx"), F.col("season")))
     return m.select(
-        *keys,
+        *[k for k in keys if k != "forecast_year"],
         "forecast_year",
         period_label(F.col("pidx"), periods).alias("period"),
         "residual_std",

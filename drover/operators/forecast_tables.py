@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drover import config
@@ -217,12 +217,21 @@ def _destination_months(exports_clean: DataFrame, products: Sequence[str]) -> Da
 def destination_forecast_accuracy(exports_clean: DataFrame, products: Sequence[str] = config.MIX_PRODUCTS) -> DataFrame:
     """How far off the forecast of each (product, destination) series would have been in its last year.
 
-    The last calendar year of a series is held out, the model is fitted on the
-    years before, and ``backtest_mape_pct`` is the mean error in percent; null
-    where fewer than six months remain to train on.
+    The last calendar year of a series is held out, the model is fitted on the months
+    before, and ``backtest_mape_pct`` is the mean error in percent; null where fewer than
+    six months remain to train on. ``accuracy_rank`` puts a product's destinations in order
+    of that error; those without one have no rank.
     """
     history = FC.monthly_history(_destination_months(exports_clean, products), "report_month", "tonnes", DESTINATION_SERIES)
-    return FC.backtest_mape(history, DESTINATION_SERIES, FC.MONTHLY)
+    per_year = history.groupBy(*DESTINATION_SERIES, "year").agg(F.count("*").alias("months"))
+    points = per_year.groupBy(*DESTINATION_SERIES).agg(F.sum("months").alias("months"), F.max_by("months", "year").alias("test_points"))
+    scored = points.join(FC.backtest_mape(history, DESTINATION_SERIES, FC.MONTHLY), DESTINATION_SERIES)
+    scored = scored.withColumn("backtest_mape_pct", F.round("backtest_mape_pct", 2))
+    best_first = Window.partitionBy("product").orderBy(F.col("backtest_mape_pct").asc_nulls_last(), "destination")
+    return scored.select(
+        *DESTINATION_SERIES, (F.col("months") - F.col("test_points")).alias("training_points"), "test_points", "backtest_mape_pct",
+        F.when(F.col("backtest_mape_pct").isNotNull(), F.row_number().over(best_first)).alias("accuracy_rank"),
+    )
 
 
 def forecast_destination_series(

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.operators import (
-    audit, clean, forecast, forecast_tables, reporting, revisions, rollup, summary, warehouse,
+    audit, clean, forecast, forecast_tables, ledger, reporting, revisions, rollup, screening, summary,
+    track_record, warehouse,
 )
 from drover.plans.context import Report
 from drover.sources import storage, workbooks
@@ -76,6 +77,28 @@ def release_lateness(spark: SparkSession, root: str) -> DataFrame:
     return revisions.release_lateness(clean.export_rows(archive.export_obs, archive.metric_catalog))
 
 
+def cleaning_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """How many delivered cells of each release were kept, superseded or rejected, and why."""
+    a = Archive(spark, root)
+    return ledger.cleaning_ledger(a.export_obs, a.metric_catalog, a.production_obs, a.workbook_catalog)
+
+
+def ytd_report_check(spark: SparkSession, root: str) -> DataFrame:
+    """Published year-to-date exports against the monthly figures that they should add up to."""
+    a = Archive(spark, root)
+    return screening.ytd_report_check(clean.export_rows(a.export_obs, a.metric_catalog))
+
+
+def export_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+    """Monthly exports far off their market's own seasonal trend, to check before they reach reports and forecasts."""
+    return screening.export_outliers(_shared_report(spark, root).exports_clean, k)
+
+
+def destination_spellings(spark: SparkSession, root: str) -> DataFrame:
+    """The preferred name of each destination as spelled, and the tonnes counted twice because of the spelling."""
+    return screening.destination_spellings(_report(spark, root).exports_clean)
+
+
 def production_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every release's typed production rows, stored partitioned by release month."""
     r = _report(spark, root)
@@ -329,6 +352,13 @@ def forecast_destination_series(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def forecast_track_record(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast that each past year would have had from the releases known before it, beside what came."""
+    r = _shared_report(spark, root)
+    return track_record.forecast_track_record(
+        clean.export_rows(r.export_obs, r.metric_catalog), r.production_cells, r.monthly_totals, r.market_summary)
+
+
 def destination_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Backtest error per product and destination, which tells the markets whose forecast can be relied on."""
     return forecast_tables.destination_forecast_accuracy(_report(spark, root).exports_clean)
