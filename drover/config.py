@@ -50,6 +50,9 @@ NATIONAL_STATE_LABEL = "Total (State)"
 NATIONAL_STATE = "Australia"
 KEPT_SERIES_TYPE = "Original"
 
+# First and last month of the published report, for the releases it reads and the dates it covers.
+REPORT_PERIOD = ("2024-01", "2025-12")
+
 # Product groups used by the report.
 CORE_PRODUCTS = ("beef", "lamb")
 MIX_PRODUCTS = ("beef", "lamb", "mutton")

@@ -8,6 +8,7 @@ rows to the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,16 @@ def table_shapes(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def control_totals(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Row count of each named table and the sum of the measure named beside it; null measures are skipped."""
+    parts = [
+        df.agg(F.count("*").alias("row_count"), F.sum(measure).cast("double").alias("control_total"))
+        .select(F.lit(name).alias("table_name"), "row_count", "control_total")
+        for name, (df, measure) in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def product_coverage(facts: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Rows and date range per product, metric group and unit of each fact."""
     parts = [

@@ -238,21 +238,21 @@ def parse_month(text: str, name: str = "month") -> tuple[int, int]:
     return int(text[:4]), int(text[5:])
 
 
-def data_window_filter(df: DataFrame, date_col: str, start: str | None, end: str | None) -> DataFrame:
-    """Keep rows from the first day of ``start`` through the last day of ``end``.
-
-    No bounds keeps everything; a single bound or reversed bounds is an error.
-    """
-    if start is None and end is None:
-        return df
-    if start is None or end is None:
+def validate_window(start: str | None, end: str | None) -> None:
+    """Refuse a malformed month, a window with one bound only, and one that ends before it starts."""
+    if (start is None) != (end is None):
         raise ValueError("a data window needs both start and end")
-    sy, sm = parse_month(start, "start")
-    ey, em = parse_month(end, "end")
-    if (sy, sm) > (ey, em):
+    if start is not None and parse_month(start, "start") > parse_month(end, "end"):
         raise ValueError(f"data window start {start} is after end {end}")
-    lo = F.make_date(F.lit(sy), F.lit(sm), F.lit(1))
-    hi = F.last_day(F.make_date(F.lit(ey), F.lit(em), F.lit(1)))
+
+
+def data_window_filter(df: DataFrame, date_col: str, start: str | None, end: str | None) -> DataFrame:
+    """Keep rows from the first day of ``start`` through the last day of ``end``; no bounds keep everything."""
+    validate_window(start, end)
+    if start is None:
+        return df
+    lo = F.make_date(*map(F.lit, parse_month(start)), F.lit(1))
+    hi = F.last_day(F.make_date(*map(F.lit, parse_month(end)), F.lit(1)))
     return df.filter(F.col(date_col).between(lo, hi))
 
 

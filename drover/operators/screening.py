@@ -89,6 +89,30 @@ def destination_spellings(exports_clean: DataFrame, products: Sequence[str] = co
     return spellings.select("destination", preferred.alias("preferred_name"), "row_count", "tonnes", "double_counted_tonnes")
 
 
+def export_level_breaks(exports_clean: DataFrame, least_months: int = 12, products: Sequence[str] = config.MIX_PRODUCTS) -> DataFrame:
+    """The month in which each market's monthly exports moved to another level, and how much of their spread that explains.
+
+    Of all cuts with ``least_months`` figures on either side, the one that leaves the least
+    squared deviation from the two sides' means; the earliest of equal ones. With figures
+    taken from the series' mean, what a cut explains follows from their running sum alone.
+    """
+    monthly = exports_clean.where((F.col("report_scope") == "monthly_flow") & F.col("product").isin(*products) & F.col("destination").isNotNull())
+    series = Window.partitionBy(*DESTINATION_SERIES)
+    before = series.orderBy("report_month").rowsBetween(Window.unboundedPreceding, -1)
+    months = monthly.groupBy(*DESTINATION_SERIES, "report_month").agg(F.sum("tonnes").alias("tonnes"))
+    months = months.withColumns({"n": F.count("*").over(series), "mean": F.avg("tonnes").over(series), "varies": F.min("tonnes").over(series) < F.max("tonnes").over(series)})
+    months = months.where(F.col("varies") & (F.col("n") >= 2 * least_months)).withColumn("off", F.col("tonnes") - F.col("mean"))
+    cuts = months.withColumns({"total": F.sum(F.col("off") * F.col("off")).over(series), "left": F.count("*").over(before), "sum": F.sum("off").over(before)})
+    cuts = cuts.where(F.col("left").between(F.lit(least_months), F.col("n") - least_months)).withColumn("right", F.col("n") - F.col("left"))
+    cuts = cuts.withColumn("explained", F.col("sum") * F.col("sum") * F.col("n") / (F.col("left") * F.col("right")) / F.col("total"))
+    best = cuts.withColumn("most", F.max("explained").over(series)).where("explained >= most - 1e-9").groupBy(*DESTINATION_SERIES)
+    first = best.agg(F.min_by(F.struct("report_month", "mean", "sum", "left", "right", "explained"), "report_month").alias("cut")).select(*DESTINATION_SERIES, "cut.*")
+    return first.select(
+        *DESTINATION_SERIES, F.col("report_month").alias("break_month"), (F.col("mean") + F.col("sum") / F.col("left")).alias("level_before"),
+        (F.col("mean") - F.col("sum") / F.col("right")).alias("level_after"), F.col("explained").alias("explained_share"),
+    )
+
+
 # ---------------------------------------------------------------- SQL statements of the results
 
 

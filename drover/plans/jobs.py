@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.operators import (
-    audit, clean, forecast, forecast_tables, ledger, reporting, revisions, rollup, screening, summary,
-    track_record, warehouse,
+    audit, clean, development, drivers, forecast, forecast_tables, ledger, reconcile, reporting, revisions, rollup,
+    screening, summary, track_record, warehouse,
 )
 from drover.plans.context import Report
 from drover.sources import storage, workbooks
@@ -99,6 +99,18 @@ def destination_spellings(spark: SparkSession, root: str) -> DataFrame:
     return screening.destination_spellings(_report(spark, root).exports_clean)
 
 
+def export_level_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """For every market the month in which its exports moved to another level."""
+    return screening.export_level_breaks(_report(spark, root).exports_clean)
+
+
+def expected_final_exports(spark: SparkSession, root: str) -> DataFrame:
+    """What each month's exports will be once later releases have revised them, as earlier months were."""
+    a = Archive(spark, root)
+    known = development.known_at_each_age(clean.export_rows(a.export_obs, a.metric_catalog, scopes=["monthly_flow"]))
+    return development.expected_final_exports(storage.write_once(known, "known_exports"))
+
+
 def production_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every release's typed production rows, stored partitioned by release month."""
     r = _report(spark, root)
@@ -118,12 +130,21 @@ def clean_production(spark: SparkSession, root: str, month: str | None = None, s
     return storage.write_and_read(clean.latest_production(cells), path, partition_by=["year"])
 
 
+def production_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's yearly change in production, split into animals slaughtered and weight per head."""
+    return drivers.production_change_drivers(_report(spark, root).production_latest)
+
+
 def exports_quarterly(spark: SparkSession, root: str) -> DataFrame:
-    """Quarterly rollup of monthly export flows, stored; no monthly flow at all is an error."""
-    r = _report(spark, root)
-    if r.exports_quarterly.isEmpty():
+    """Quarterly rollup of monthly export flows, stored; no monthly flow at all is an error.
+
+    The rollup is written to a folder of its own first, so an empty one is noticed
+    without working it out twice and never replaces a good one.
+    """
+    found = storage.write_once(_report(spark, root).exports_quarterly, "exports_quarterly")
+    if found.isEmpty():
         raise ValueError("no monthly-flow export rows to roll up")
-    return storage.write_and_read(r.exports_quarterly, storage.table_dir(spark, root, "exports_quarterly", "all"))
+    return storage.write_and_read(found, storage.table_dir(spark, root, "exports_quarterly", "all"))
 
 
 def market_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -352,6 +373,14 @@ def forecast_destination_series(spark: SparkSession, root: str) -> DataFrame:
     return rows
 
 
+def reconciled_export_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly export forecasts per destination that add up to the product's published forecast."""
+    r = _shared_report(spark, root)
+    core = r.exports_clean.where(F.col("product").isin(*r.settings.core_products))
+    targets = storage.write_once(r.monthly_exports_forecast, "export_targets")
+    return reconcile.reconciled_export_forecast(reconcile.export_parts(core), targets, r.forecast_year_frame, r.settings.scenario_pct)
+
+
 def forecast_track_record(spark: SparkSession, root: str) -> DataFrame:
     """The forecast that each past year would have had from the releases known before it, beside what came."""
     r = _shared_report(spark, root)
@@ -474,7 +503,9 @@ def published_star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def audit_table_shapes(spark: SparkSession, root: str) -> DataFrame:
+    """Row count and columns of the clean tables; each fact is cleaned once, stored and counted from there."""
     r = _report(spark, root)
+    r.__dict__.update({name: storage.write_once(getattr(r, name), name) for name in ("production_latest", "exports_clean")})
     return audit.table_shapes({
         "production_latest": r.production_latest, "exports_clean": r.exports_clean,
         "exports_quarterly": r.exports_quarterly, "market_summary": r.market_summary,
@@ -687,6 +718,23 @@ def _run_id() -> str:
 # ---------------------------------------------------------------- the whole run
 
 
+def _stored_report(spark: SparkSession, root: str, store: Callable[..., DataFrame], **options) -> Report:
+    """A report whose tables are each written with ``store`` and read back before the next one uses them."""
+    base, r = _report(spark, root, **options), _report(spark, root, **options)
+    exports = store("exports_clean", base.exports_clean, ["year"])
+    archive = store("production_archive", base.production_cells, ["release_month"])
+    production = store("production_latest", clean.latest_production(archive))
+    quarterly = store("exports_quarterly", rollup.exports_quarterly(exports))
+    r.__dict__.update({
+        "exports_clean": exports, "production_archive": archive, "production_latest": production, "exports_quarterly": quarterly,
+        "market_summary": store("market_summary", summary.market_summary(quarterly, production)),
+    })
+    r.__dict__["market_insights"] = store("market_insights", r.market_insights)
+    year = r.forecast_year_frame.first()["forecast_year"]
+    r.__dict__["market_forecast"] = store(f"market_forecast_for_{year}", r.market_forecast)
+    return r
+
+
 def reporting_run(spark: SparkSession, root: str, month: str | None = None, start: str | None = None, end: str | None = None,
                   data_start: str | None = None, data_end: str | None = None, forecast_year: int | None = None) -> DataFrame:
     """Clean, roll up, summarise, explain, forecast and package one release selection.
@@ -698,46 +746,64 @@ def reporting_run(spark: SparkSession, root: str, month: str | None = None, star
     table with its row count.
     """
     workbooks.validate_selection(month, start, end)
-    options = {"start": data_start, "end": data_end, "releases": storage.selected_releases(month, start, end), "forecast_year": forecast_year}
-    base = _report(spark, root, **options)
     label = storage.selection_label(month, start, end)
 
     def store(name, df, partition_by=()):
         return storage.write_and_read(df, storage.table_dir(spark, root, "run", label, name), partition_by)
 
-    exports_clean_df = store("exports_clean", base.exports_clean, ["year"])
-    production_archive_df = store("production_archive", base.production_cells, ["release_month"])
-    production_latest_df = store("production_latest", clean.latest_production(production_archive_df))
-    quarterly = store("exports_quarterly", rollup.exports_quarterly(exports_clean_df))
-    summary_df = store("market_summary", summary.market_summary(quarterly, production_latest_df))
-
-    r = _report(spark, root, **options)
-    r.__dict__.update({"exports_clean": exports_clean_df, "production_latest": production_latest_df,
-                       "production_archive": production_archive_df, "exports_quarterly": quarterly,
-                       "market_summary": summary_df})
-    insights_df = store("market_insights", r.market_insights)
-    forecast_df = store("market_forecast", r.market_forecast)
-    r.__dict__.update({"market_insights": insights_df, "market_forecast": forecast_df})
-    cards = store("forecast_base_cards", forecast_tables.forecast_base_cards(forecast_df))
-    r.__dict__["forecast_cards"] = cards
-    payload = reporting.report_payload(
+    r = _stored_report(spark, root, store, start=data_start, end=data_end, releases=storage.selected_releases(month, start, end), forecast_year=forecast_year)
+    r.__dict__["forecast_cards"] = store("forecast_base_cards", r.forecast_cards)
+    payload = store("report_payload", reporting.report_payload(
         {"start": data_start, "end": data_end, "releases": label},
-        reporting.coverage_stats(exports_clean_df, production_latest_df, summary_df),
-        reporting.latest_period_kpis(exports_clean_df, r.monthly_totals, summary_df),
+        reporting.coverage_stats(r.exports_clean, r.production_latest, r.market_summary),
+        reporting.latest_period_kpis(r.exports_clean, r.monthly_totals, r.market_summary),
         reporting.production_trend(r.national_totals),
         reporting.export_trend(r.monthly_totals),
-        reporting.export_mix_trend(rollup.quarterly_product_totals(quarterly, config.MIX_PRODUCTS)),
-        reporting.production_vs_exports(summary_df),
-        reporting.top_destinations(exports_clean_df, 8),
+        reporting.export_mix_trend(rollup.quarterly_product_totals(r.exports_quarterly, config.MIX_PRODUCTS)),
+        reporting.production_vs_exports(r.market_summary),
+        reporting.top_destinations(r.exports_clean, 8),
         r.key_findings,
-        cards,
+        r.forecast_cards,
         "1970-01-01T00:00:00",
-    )
-    payload_df = store("report_payload", payload)
+    ))
     return audit.table_shapes({
-        "exports_clean": exports_clean_df, "production_archive": production_archive_df,
-        "production_latest": production_latest_df, "exports_quarterly": quarterly, "market_summary": summary_df,
-        "market_insights": insights_df, "market_forecast": forecast_df, "forecast_base_cards": cards,
-        "report_payload": payload_df,
+        "exports_clean": r.exports_clean, "production_archive": r.production_archive,
+        "production_latest": r.production_latest, "exports_quarterly": r.exports_quarterly, "market_summary": r.market_summary,
+        "market_insights": r.market_insights, "market_forecast": r.market_forecast, "forecast_base_cards": r.forecast_cards,
+        "report_payload": payload,
     }).select("table_name", "row_count")
 
+
+def scoped_report_run(spark: SparkSession, root: str, month: str | None = None, start: str | None = None, end: str | None = None,
+                      data_start: str | None = None, data_end: str | None = None, forecast_year: int | None = None,
+                      all_releases: bool = False, all_dates: bool = False) -> DataFrame:
+    """The report's seven tables for a release selection, a data window and a forecast year, each with its control total.
+
+    The three options are independent. Releases are one ``month``, a range from ``start`` to
+    ``end``, or ``all_releases``; the window is ``data_start`` to ``data_end``, or
+    ``all_dates``. Both default to the report's own period. The latest selected release wins
+    before the window is applied. Invalid options are refused before any data is read; a
+    forecast year that isn't after the history stops the run. The tables are stored under
+    labels of the selection and the window, the forecast also under its year.
+    """
+    some_releases, some_dates = {month, start, end} != {None}, {data_start, data_end} != {None}
+    if all_releases and some_releases or all_dates and some_dates:
+        raise ValueError("choose all releases or some, and all dates or a window, not both")
+    if not (all_releases or some_releases):
+        start, end = config.REPORT_PERIOD
+    if not (all_dates or some_dates):
+        data_start, data_end = config.REPORT_PERIOD
+    workbooks.validate_selection(month, start, end)
+    clean.validate_window(data_start, data_end)
+    labels = f"releases={storage.selection_label(month, start, end)}", f"data={storage.selection_label(None, data_start, data_end)}"
+
+    def store(name, df, partition_by=()):
+        return storage.write_and_read(df, storage.table_dir(spark, root, "scoped", *labels, name), partition_by)
+
+    r = _stored_report(spark, root, store, start=data_start, end=data_end, releases=storage.selected_releases(month, start, end), forecast_year=forecast_year)
+    return audit.control_totals({
+        "production_archive": (r.production_archive, "value"), "clean_production": (r.production_latest, "value"),
+        "clean_exports": (r.exports_clean, "tonnes"), "exports_quarterly": (r.exports_quarterly, "tonnes"),
+        "market_summary": (r.market_summary, "exports_tonnes"), "market_insights": (r.market_insights, "value"),
+        "market_forecast": (r.market_forecast, "forecast_value"),
+    })
