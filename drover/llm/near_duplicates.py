@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from drover.llm.common import connected_components, in_parts, stored
@@ -79,7 +79,7 @@ def shared_values(values: DataFrame) -> DataFrame:
 
 
 def inverted_lists(shared: DataFrame) -> DataFrame:
-    """``value``, ``id``, ``n``, ``group`` and ``earlier`` for each retained value that a text is listed under.
+    """``value``, ``id``, ``n``, ``group``, ``place``, ``needed`` and ``onward`` for each retained value that a text is listed under.
 
     A pair that shares ``LEAST_SHARED`` of ``SKETCH`` values also shares one of
     the first ``SKETCH - LEAST_SHARED + 1`` of either side, in any common order;
@@ -87,15 +87,15 @@ def inverted_lists(shared: DataFrame) -> DataFrame:
     enough to match one whose sketch is cut: that sketch may lack values that both
     sets have. The order puts first what
     no other group retains, which needs no list, and then goes by frequency.
-    ``earlier`` has the text's lists before this one in that order, so a pair can
-    be taken from the first list that it shares and from no other.
+    ``needed`` is how many values the text must share with any other that it is linked
+    with, and ``onward`` how many it has from this one on.
     """
     whole = F.col("kept") < (SKETCH + 1) * SIMILARITY
-    needed = F.when(whole, F.ceil(F.col("kept") * SIMILARITY - 1e-9)).otherwise(LEAST_SHARED)
-    places = F.greatest(F.lit(0), F.size("values") - needed + 1).cast("int")
-    under = shared.select(F.slice("values", F.lit(1), places).alias("under"), "id", "n", "group")
-    placed = under.select(F.posexplode("under").alias("place", "value"), "under", "id", "n", "group")
-    return placed.select("value", "id", "n", "group", F.slice("under", F.lit(1), F.col("place")).alias("earlier"))
+    needed = F.when(whole, F.ceil(F.col("kept") * SIMILARITY - 1e-9)).otherwise(LEAST_SHARED).cast("int")
+    sized = shared.select("id", "n", "group", "values", needed.alias("needed"), F.size("values").alias("size"))
+    under = F.slice("values", F.lit(1), F.greatest(F.lit(0), F.col("size") - F.col("needed") + 1))
+    placed = sized.select("id", "n", "group", "needed", "size", F.posexplode(under).alias("place", "value"))
+    return placed.select("value", "id", "n", "group", "place", "needed", (F.col("size") - F.col("place")).alias("onward"))
 
 
 def _similar_sizes(a: Column, b: Column) -> Column:
@@ -159,7 +159,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     shared = stored(shared_values(retained), "shared")
 
     # First each text meets one random member of each of its lists.
-    lists = stored(inverted_lists(shared).drop("earlier"), "lists")
+    lists = stored(inverted_lists(shared).select("value", "id", "n"), "lists")
     leaders = lists.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct(F.xxhash64("value", "id"), "id")).alias("leader"))
     led = lists.join(leaders, "value").where(F.col("id") != F.col("leader.id")).where(_similar_sizes(F.col("n"), F.col("leader.n")))
     led = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
@@ -167,7 +167,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
 
     # Then only texts of different groups can still bring groups together. What one group alone
     # retains needs no lists any more, and in the others the texts outside of a list's largest group
-    # are compared with all of the list, each pair in the first list that it shares.
+    # are compared with all of the list, each pair in the first list that it shares. What two texts
+    # have in common then lies from there on in both, and may be too little for a link.
     groups = connected_components(links)
     retained = shared.select("id", "n", "kept", F.explode("values").alias("value")).join(groups, F.col("id") == F.col("node"), "left")
     retained = retained.select("id", "n", "kept", F.coalesce("component", "id").alias("group"), "value")
@@ -175,10 +176,13 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     sizes = placed.groupBy("value", "group").agg(F.count("*").alias("texts"))
     mixed = sizes.groupBy("value").agg(F.max_by("group", F.struct("texts", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     placed = placed.join(stored(mixed.select("value", "largest"), "mixed"), "value")
-    outside = placed.where(F.col("group") != F.col("largest")).drop("largest")
-    outside = outside.withColumnsRenamed({"id": "a", "n": "a_n", "group": "a_group", "earlier": "a_earlier"})
+    before = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    placed = stored(placed.withColumn("earlier", F.collect_list("value").over(before)), "mixed-lists")
+    outside = placed.where(F.col("group") != F.col("largest")).drop("largest", "place")
+    outside = outside.withColumnsRenamed({"id": "a", **{c: f"a_{c}" for c in ("n", "group", "needed", "onward", "earlier")}})
     once = ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("id"))) & ~F.arrays_overlap("a_earlier", "earlier")
-    left = outside.join(placed, "value").where((F.col("a_group") != F.col("group")) & _similar_sizes(F.col("a_n"), F.col("n")) & once)
+    enough = F.least("a_onward", "onward") >= F.greatest("a_needed", "needed")
+    left = outside.join(placed, "value").where((F.col("a_group") != F.col("group")) & _similar_sizes(F.col("a_n"), F.col("n")) & enough & once)
     left = left.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
     more = confirmed_pairs(stored(likely_pairs(left, texts), "likely"), docs, words)
 
