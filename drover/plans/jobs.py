@@ -22,6 +22,7 @@ from drover.operators import (
 from drover.plans.context import Report
 from drover.sources import storage, workbooks
 from drover.sources.tables import Archive
+from drover.streaming import releases
 
 INSIGHT_COLUMNS = ("insight_id", "product", "period", "comparison_period", "value", "comparison_value",
                    "change_value", "change_pct", "direction")
@@ -643,12 +644,10 @@ def clean_exports_grids(spark: SparkSession, root: str) -> DataFrame:
 
 def processed_table_read(spark: SparkSession, root: str) -> DataFrame:
     """Store the clean exports as headered CSV, then read them back by name with their schema."""
-    from drover.streaming.store import STATE_SCHEMA
-
     r = _report(spark, root)
     path = storage.table_dir(spark, root, "csv", "exports_clean_all")
     storage.write_table(r.exports_clean, path, fmt="csv")
-    return storage.read_processed(spark, path, STATE_SCHEMA, required=clean.EXPORT_COLUMNS)
+    return storage.read_processed(spark, path, clean.CLEAN_EXPORT_SCHEMA, required=clean.EXPORT_COLUMNS)
 
 
 def cached_report_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -674,37 +673,27 @@ def cached_report_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_release_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge releases one at a time, in a scrambled order with one repeat, into a fresh store.
+    """Apply the releases to a fresh store as they might arrive, and return the table that it then holds.
 
-    The raw export cells are first laid out as one folder per release, the
-    way releases arrive, so each batch reads only its own files.
+    Half of them come first, whatever their age; the second delivery has the others and
+    repeats every tenth of the first.
     """
-    from drover.streaming.releases import upsert_releases
-
     a = Archive(spark, root)
-    run = storage.fingerprint({"root": root, "run": _run_id()})
-    incoming = storage.table_dir(spark, root, "upsert", run, "incoming")
-    a.export_obs.hint("rebalance", "release_month").write.partitionBy("release_month").parquet(incoming)
-    arrived = spark.read.schema(a.export_obs.schema).parquet(incoming)
-    releases = [row["release_month"] for row in arrived.select("release_month").distinct()
-                .orderBy(F.xxhash64("release_month")).collect()]
-    order = releases + releases[:1]
-    store = upsert_releases(spark, arrived, a.metric_catalog, storage.table_dir(spark, root, "upsert", run, "store"), order)
-    return store.table().select(
+    store = storage.table_dir(spark, root, "upsert", _run_id())
+    deal = F.pmod(F.xxhash64("release_month"), F.lit(20))
+    for delivery in (deal < 10, (deal >= 10) | (deal == 0)):
+        releases.apply_releases(a.export_obs.where(delivery), a.metric_catalog, store)
+    return releases.current_exports(spark, store).select(
         "release_month", "report_month", "destination", "metric_name", "product", "report_scope",
         "is_cumulative", "tonnes", "source_file")
 
 
 def export_release_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the raw export cells into a fresh store and return the stored table."""
-    from drover.streaming.releases import run_export_stream
-
+    """Stream the raw export cells into a fresh store and return the table that it then holds."""
     a = Archive(spark, root)
-    run = storage.fingerprint({"root": root, "run": _run_id()})
-    store = run_export_stream(
-        spark, f"{root.rstrip('/')}/export_obs.parquet", a.metric_catalog,
-        storage.table_dir(spark, root, "stream", run, "store"), storage.table_dir(spark, root, "stream", run, "checkpoint"))
-    return store.table().select(
+    run = storage.table_dir(spark, root, "stream", _run_id())
+    releases.run_export_stream(spark, f"{root.rstrip('/')}/export_obs.parquet", a.metric_catalog, f"{run}/store", f"{run}/checkpoint")
+    return releases.current_exports(spark, f"{run}/store").select(
         "release_month", "report_month", "destination", "metric_name", "product", "report_scope", "tonnes",
         "source_file")
 

@@ -17,7 +17,6 @@ from drover.operators import clean, forecast, forecast_tables, reporting, revisi
 from drover.plans.context import Report
 from drover.sources import storage, workbooks
 from drover.sources.tables import Archive, read_table
-from drover.streaming.store import STATE_SCHEMA
 
 # The default reporting window of the report: 24 months, January 2024 to December 2025.
 REPORT_WINDOW = ("2024-01", "2025-12")
@@ -163,7 +162,7 @@ def typed_csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Read the CSV clean export table back with its declared schema, checking the required columns."""
     path = storage.table_dir(spark, root, "csv", "exports_clean_typed")
     storage.write_table(Report(spark, root).exports_clean, path, fmt="csv")
-    return storage.read_processed(spark, path, STATE_SCHEMA, required=clean.EXPORT_COLUMNS)
+    return storage.read_processed(spark, path, clean.CLEAN_EXPORT_SCHEMA, required=clean.EXPORT_COLUMNS)
 
 
 def load_or_build(spark: SparkSession, root: str) -> DataFrame:

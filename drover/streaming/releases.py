@@ -1,94 +1,70 @@
 """Keeping the clean export table current as releases arrive.
 
-Two ways in, one store (:class:`drover.streaming.store.ExportStore`):
-
-* :func:`upsert_releases` merges whole releases one at a time, in any order,
-  skipping releases the store has already applied, so a stopped job resumes
-  where it left off and a rerun changes nothing;
-* :func:`run_export_stream` reads raw export cells as a Structured Streaming
-  source and merges every micro-batch with ``foreachBatch``. The stream's
-  checkpoint records which input was committed; a micro-batch replayed after
-  a failure merges to the same result, so nothing is lost or counted twice.
-
-No watermark applies: a release may restate any past month, and the merge
-needs no state beyond the stored table itself.
+The stored table holds the clean cells of every release with their cell position,
+partitioned by release. Which of them is the latest is settled on reading, so releases
+may arrive in any order, and an older one never replaces a newer one.
+
+* :func:`apply_releases` writes whole releases. Each replaces its own partition only, so
+  a repeated release changes nothing, and the partitions tell which releases are applied.
+* :func:`run_export_stream` appends cells from a Structured Streaming source, where one
+  release can span several micro-batches. A micro-batch replayed after a failure repeats
+  rows, and of these reading takes one.
+
+No watermark applies: a release may restate any past month.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from drover.operators.clean import export_rows
+from drover.operators.clean import CLEAN_EXPORT_SCHEMA, EXPORT_COLUMNS, EXPORT_ROW_COLUMNS, export_rows
+from drover.operators.revisions import latest_release_exports
 from drover.sources.tables import EXPORT_OBS
-from drover.streaming.store import STATE_COLUMNS, ExportStore, batch_token
 
 
-def clean_release_rows(
-    export_obs: DataFrame,
-    metric_catalog: DataFrame,
-) -> DataFrame:
-    """Cleaned rows of a batch with cell positions kept.
+def stored_rows(spark: SparkSession, store: str) -> DataFrame:
+    """Clean cells of all stored releases; none if nothing is stored yet."""
+    try:
+        return spark.read.schema(CLEAN_EXPORT_SCHEMA).parquet(store).select(*EXPORT_ROW_COLUMNS)
+    except AnalysisException:
+        return spark.createDataFrame([], CLEAN_EXPORT_SCHEMA)
 
-    Repeats inside the batch are left to the merge, whose latest-row rule
-    resolves them together with the stored rows, so a batch costs no shuffle
-    of its own.
-    """
-    rows = export_rows(export_obs, metric_catalog)
-    return rows.select(*STATE_COLUMNS)
 
+def applied_releases(spark: SparkSession, store: str) -> list[str]:
+    """Releases in the store, in order."""
+    return sorted(r["release_month"] for r in stored_rows(spark, store).select("release_month").distinct().collect())
 
-def upsert_releases(
-    spark: SparkSession,
-    export_obs: DataFrame,
-    metric_catalog: DataFrame,
-    store_path: str,
-    releases: Iterable[str],
-) -> ExportStore:
-    """Merge the given releases into the store in the given order, each as one batch.
-
-    Releases the store has already applied are skipped before any work, so a
-    restarted run resumes after the last committed release.
-    """
-    store = ExportStore(spark, store_path)
-    for release in releases:
-        batch_id = f"release={release}"
-        if batch_token(batch_id) in store.applied_batches():
-            continue
-        batch = export_obs.filter(F.col("release_month") == release)
-        store.merge(clean_release_rows(batch, metric_catalog), batch_id)
-    return store
+
+def current_exports(spark: SparkSession, store: str) -> DataFrame:
+    """The clean export table: of each figure the row of the latest stored release."""
+    return latest_release_exports(stored_rows(spark, store)).select(*EXPORT_COLUMNS)
+
+
+def apply_releases(export_obs: DataFrame, metric_catalog: DataFrame, store: str) -> None:
+    """Write the releases in ``export_obs``, each complete, over what the store has of them."""
+    rows = export_rows(export_obs, metric_catalog).select(*EXPORT_ROW_COLUMNS)
+    # Few files a release, and several for one that is too large for one task.
+    writer = rows.hint("rebalance", "release_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("release_month").parquet(store)
 
 
 def run_export_stream(
     spark: SparkSession,
     source: str,
     metric_catalog: DataFrame,
-    store_path: str,
-    checkpoint_path: str,
+    store: str,
+    checkpoint: str,
     max_files_per_trigger: int = 1,
-) -> ExportStore:
+) -> None:
     """Stream raw export cells from a Parquet table, one file or a folder of them, into the store until it is drained."""
-    store = ExportStore(spark, store_path)
 
-    def merge_batch(batch: DataFrame, epoch_id: int) -> None:
-        # A new checkpoint counts from 0 again, so a known number doesn't mean known rows.
-        store.merge(clean_release_rows(batch, metric_catalog), f"epoch={epoch_id}", repeat=True)
+    def append(batch: DataFrame, _: int) -> None:
+        rows = export_rows(batch, metric_catalog).select(*EXPORT_ROW_COLUMNS)
+        rows.hint("rebalance", "release_month").write.mode("append").partitionBy("release_month").parquet(store)
 
     # As a pattern, the path may name a file as well as a folder; a plain path must be a folder here.
     pattern = f"{source[:-1]}[{source[-1]}]"
-    stream = (
-        spark.readStream.schema(EXPORT_OBS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(pattern)
-    )
-    query = (
-        stream.writeStream.foreachBatch(merge_batch)
-        .option("checkpointLocation", checkpoint_path)
-        .trigger(availableNow=True)
-        .start()
-    )
+    cells = spark.readStream.schema(EXPORT_OBS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
+    query = cells.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
-    return store

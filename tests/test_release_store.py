@@ -1,4 +1,4 @@
-"""No release is lost: tables in several files, new checkpoints, and writes that were cut off."""
+"""No release is lost: any order of arrival, repeats, tables in several files and new checkpoints."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from drover.operators import clean, forecast
 from drover.plans import jobs, steps
 from drover.sources.tables import Archive
-from drover.streaming.releases import clean_release_rows, run_export_stream
-from drover.streaming.store import ExportStore
+from drover.streaming import releases
 
 KEY = ["report_month", "destination", "metric_name", "tonnes", "release_month"]
 
@@ -26,32 +25,30 @@ def rebuilt(archive):
     return rows(clean.clean_exports(archive.export_obs, archive.metric_catalog))
 
 
+def test_any_order_repeats_and_restarts_equal_a_rebuild(spark, archive, rebuilt, tmp_path):
+    store = str(tmp_path / "store")
+    assert releases.applied_releases(spark, store) == [] and releases.current_exports(spark, store).isEmpty()
+    months = sorted(r.release_month for r in archive.export_obs.select("release_month").distinct().collect())
+    for some in (months[60:], months[:90], months[10:20] + months[100:]):
+        releases.apply_releases(archive.export_obs.where(F.col("release_month").isin(some)), archive.metric_catalog, store)
+    assert rows(releases.current_exports(spark, store)) == rebuilt
+    assert releases.applied_releases(spark, store) == [m for m in months if len(m) == 7]
+
+
 def test_stream_reads_folders_and_survives_a_new_checkpoint(spark, archive, rebuilt, tmp_path):
     source, store = str(tmp_path / "export_obs.parquet"), str(tmp_path / "store")
     late = F.col("release_month") > "2024-06"
     archive.export_obs.where(late).repartition(2).write.parquet(source)
-    run_export_stream(spark, source, archive.metric_catalog, store, str(tmp_path / "first"))
+    releases.run_export_stream(spark, source, archive.metric_catalog, store, str(tmp_path / "first"))
     archive.export_obs.where(~late).repartition(2).write.mode("append").parquet(source)
-    found = run_export_stream(spark, source, archive.metric_catalog, store, str(tmp_path / "second"))
-    assert rows(found.table()) == rebuilt
-    assert rows(ExportStore(spark, store).table()) == rebuilt
+    releases.run_export_stream(spark, source, archive.metric_catalog, store, str(tmp_path / "second"))
+    assert rows(releases.current_exports(spark, store)) == rebuilt
 
 
 def test_stream_reads_a_single_file(spark, small, archive, rebuilt, tmp_path):
-    found = run_export_stream(spark, f"{small}/export_obs.parquet", archive.metric_catalog, str(tmp_path / "store"), str(tmp_path / "log"))
-    assert rows(found.table()) == rebuilt
-
-
-def test_unfinished_version_is_ignored_and_applied_again(spark, archive, tmp_path):
-    store = ExportStore(spark, str(tmp_path))
-    batch = clean_release_rows(archive.export_obs.where("release_month = '2024-03'"), archive.metric_catalog)
-    store.merge(batch, "release=2024-03")
-    want = rows(store.table())
-    (mark,) = tmp_path.glob("data/v=0/*/_SUCCESS")
-    mark.unlink()
-    again = ExportStore(spark, str(tmp_path))
-    assert again.applied_batches() == set() and again.table().isEmpty()
-    assert again.merge(batch, "release=2024-03") and rows(again.table()) == want
+    store = str(tmp_path / "store")
+    releases.run_export_stream(spark, f"{small}/export_obs.parquet", archive.metric_catalog, store, str(tmp_path / "log"))
+    assert rows(releases.current_exports(spark, store)) == rebuilt
 
 
 def test_archives_keep_their_own_tables(spark, small, archive, tmp_path):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from drover.operators import clean, revisions
 from drover.sources.tables import EXPORT_OBS, METRIC_CATALOG
-from drover.streaming.releases import upsert_releases
+from drover.streaming import releases
 
 # Made-up report cells: three releases restating two months, with a repeated
 # cell, a subtotal, a null destination, a junk amount and a misnamed folder.
@@ -58,11 +58,11 @@ def test_revision_impact(spark, tables):
 @pytest.mark.parametrize("order", list(itertools.permutations(["2024-02", "2024-03", "2024-04"]))[:4])
 def test_upsert_any_order_equals_rebuild(spark, tables, tmp_path, order):
     obs, catalog = tables
-    store = upsert_releases(spark, obs, catalog, str(tmp_path / "store"), [*order, order[0]])
-    got = store.table().select(*clean.EXPORT_COLUMNS)
+    store = str(tmp_path / "store")
+    for release in [*order, order[0]]:
+        releases.apply_releases(obs.where(F.col("release_month") == release), catalog, store)
+    got = releases.current_exports(spark, store)
     want = clean.clean_exports(obs, catalog)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    # A restarted run skips every release already applied.
-    again = upsert_releases(spark, obs, catalog, str(tmp_path / "store"), list(order))
-    assert again.table().count() == want.count() == 4
+    assert releases.applied_releases(spark, store) == sorted(order)
     assert sorted(r["tonnes"] for r in want.filter(F.col("destination").isNotNull()).collect()) == [3.0, 7.0, 12.0]
