@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drover.llm.common import labelled_sample
+from drover.llm.common import labelled_sample, stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks")
 SYMBOLS = b"#*$%&|<>"
@@ -169,7 +169,9 @@ def fit_rules(docs: DataFrame, labels: DataFrame, rows: int = 20_000, **options)
 
     Only the statistics of those documents reach the driver.
     """
-    measured = measure_texts(labelled_sample(docs, labels, rows)).where(~base_failed())
+    # Stored first, so that only these documents are measured.
+    sample = stored(labelled_sample(docs, labels, rows), "sample")
+    measured = measure_texts(sample).where(~base_failed())
     found = measured.select("doc_id", "quality", *SHARES).toPandas().sort_values(["doc_id", *SHARES])
     if found.empty:
         return []
