@@ -56,6 +56,25 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
+def resolved(target: Column, page: Column) -> Column:
+    """Full URL that ``target`` means on ``page``; null for other schemes, such as mailto, and places on the page itself."""
+    path = F.when(path_of(page) == "", F.lit("/")).otherwise(path_of(page))
+    folder = F.regexp_extract(path, r"^(?s)(.*/)?", 0)
+    query = F.regexp_extract(target, r"(?s)[?#].*$", 0)
+    local = F.regexp_extract(target, r"^[^?#]*", 0)
+    parts = F.split(F.when(local.startswith("/"), local).otherwise(F.concat(folder, local)), "/")
+    # "." stays in a folder and ".." leaves it; as the last part both mean a folder.
+    up = lambda done: F.when(F.size(done) > 1, F.slice(done, F.lit(1), F.greatest(F.lit(0), F.size(done) - 1))).otherwise(done)
+    walk = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: F.when(part == "..", up(done)).when(part == ".", done).otherwise(F.concat(done, F.array(part))))
+    walked = F.concat(F.array_join(walk, "/"), F.when(F.element_at(parts, -1).isin(".", ".."), F.lit("/")).otherwise(""))
+    return (
+        F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+        .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:|^#|^$"), F.lit(None).cast("string"))
+        .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .otherwise(F.concat(F.lit("http://"), host_of(page), F.when(local == "", path).otherwise(walked), query))
+    )
+
+
 def alias_edges(pages: DataFrame) -> DataFrame:
     """Edges from each page's address to the addresses that its canonical links and refresh redirects name.
 
@@ -65,14 +84,8 @@ def alias_edges(pages: DataFrame) -> DataFrame:
     named = F.filter(tags, lambda t: t.rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b|http-equiv\s*=\s*[\"']?refresh\b"))
     found = pages.where(F.col("html").rlike(r"(?i)canonical|refresh")).select("url", F.explode(named).alias("tag"))
     target = F.regexp_extract("tag", r"(?i)\b(?:href|url)\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    found = found.select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("to")).where("to <> ''")
-    root = F.concat(F.lit("http://"), host_of(F.col("url")))
-    to = (
-        F.when(F.col("to").contains("://"), F.col("to"))
-        .when(F.col("to").startswith("//"), F.concat(F.lit("http:"), F.col("to")))
-        .when(F.col("to").startswith("/"), F.concat(root, F.col("to")))
-        .otherwise(F.concat(root, F.regexp_extract(F.concat(path_of(F.col("url")), F.lit("")), r"^(.*/)?", 0), F.col("to")))
-    )
+    found = found.select("url", F.replace(target, F.lit("&amp;"), F.lit("&")).alias("to"))
+    to = resolved(F.col("to"), F.col("url"))
     return found.select(address_of(F.col("url")).alias("a"), address_of(to).alias("b")).where("a <> b")
 
 
@@ -103,13 +116,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | N
     aliases = stored(ruled.where("action is null").join(blocked, "component").select(F.col("node").alias("_address")), "aliases")
 
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "decided_by", "html")]
-    judged = pages.select(
-        *kept, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), address_of(F.col("url")).alias("_address")
-    ).withColumn("_found", matching_rule(F.col("host"), F.col("path"), rules))
+    url = F.col("url")
+    judged = pages.select(F.struct(*kept).alias("_row"), host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("_address"))
+    judged = judged.withColumn("_found", matching_rule(F.col("host"), F.col("path"), rules))
     judged = judged.join(aliases.withColumn("_alias", F.lit(True)), "_address", "left")
     by_alias = F.col("_found").isNull() & F.col("_alias").isNotNull()
     return judged.select(
-        *kept, "host", "path", F.col("_found")["rule"].alias("rule"),
+        "_row.*", "host", "path", F.col("_found")["rule"].alias("rule"),
         F.coalesce(F.col("_found")["action"], F.when(by_alias, "block"), F.lit("allow")).alias("verdict"),
         F.when(F.col("_found").isNotNull(), "rule").when(by_alias, "alias").otherwise("default").alias("decided_by"),
     )

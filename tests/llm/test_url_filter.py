@@ -1,6 +1,8 @@
 """URL rules and the decisions that aliases take over, on made-up pages."""
 
-from drover.llm.url_filter import Rule, judge_urls
+from pyspark.sql import functions as F
+
+from drover.llm.url_filter import Rule, judge_urls, resolved
 
 RULES = (Rule("allow", "com", "/"), Rule("block", "shop.com", "/en/"), Rule("allow", "www.shop.com", "/en/"), Rule("block", "net", "/es/"))
 
@@ -42,6 +44,20 @@ def test_aliases_take_over_blocks_unless_one_is_allowed(spark):
     }
 
 
+def test_relative_targets(spark):
+    given = [
+        ("/login?next=http://x.net/es/1", "http://a.org/1", "http://a.org/login?next=http://x.net/es/1"), ("page.html", "http://a.org", "http://a.org/page.html"),
+        ("?p=2", "http://a.org/x/y?p=1", "http://a.org/x/y?p=2"), ("?p=2", "http://a.org", "http://a.org/?p=2"), ("b", "http://a.org/x/y", "http://a.org/x/b"),
+        ("../b/./c", "http://a.org/x/y/z", "http://a.org/x/b/c"), ("../../../b", "http://a.org/x/", "http://a.org/b"), ("..", "http://a.org/x/y/z", "http://a.org/x/"),
+        ("#top", "http://a.org/1", None), ("", "http://a.org/1", None), ("mailto:a@b.org", "http://a.org/1", None), ("//b.org/2", "http://a.org/1", "http://b.org/2"),
+        ("HTTPS://b.org/2", "http://a.org/1", "HTTPS://b.org/2"),
+    ]
+    df = spark.createDataFrame([g[:2] for g in given], "target string, page string")
+    assert [r[0] for r in df.select(resolved(F.col("target"), F.col("page"))).collect()] == [g[2] for g in given]
+    canonical = '<link rel="canonical" href="/login?next=http://x.net/es/1">'
+    assert verdicts(spark, [(1, "http://a.org/1", canonical), (2, "http://x.net/es/1", None)])[1][3] == "allow"
+
+
 def test_redirects_seen_while_crawling(spark):
     hops = spark.createDataFrame([("http://f.org/1", "http://f.org/2"), ("http://f.org/2", "http://x.net/es/")], "a string, b string")
     assert verdicts(spark, [(1, "http://f.org/1", None)], redirects=hops)[1][3] == "block"
@@ -49,5 +65,5 @@ def test_redirects_seen_while_crawling(spark):
 
 def test_empty_table_and_clashing_columns(spark):
     assert verdicts(spark, []) == {}
-    pages = spark.createDataFrame([("http://x.net/es/", None, "mine")], "url string, html string, verdict string")
-    assert [r.verdict for r in judge_urls(pages, RULES).collect()] == ["block"]
+    pages = spark.createDataFrame([("http://x.net/es/", None, "mine", 1, 2, 3)], "url string, html string, verdict string, _alias int, _address int, _found int")
+    assert [(r.verdict, r._alias, r._address, r._found) for r in judge_urls(pages, RULES).collect()] == [("block", 1, 2, 3)]
