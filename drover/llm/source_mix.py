@@ -2,10 +2,10 @@
 
 A source's target divided by its size says how often each of its documents is
 expected in the mix. The whole part of that is certain: every document gets so
-many copies. The rest is an inclusion probability, and the documents with the
-smallest ratio of random odds to inclusion odds get one more copy, until the
-source's target is reached (Pareto order sampling: a sample of fixed size, not
-one that varies as independent draws would).
+many copies. The rest is an inclusion probability, higher for longer documents, as
+fragments teach less. The documents with the smallest ratio of random odds to inclusion
+odds get one more copy, until the source's target is reached (Pareto order sampling: a
+sample of fixed size, not one that varies as independent draws would).
 """
 
 from __future__ import annotations
@@ -55,6 +55,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, most: i
     return rows.select("source", "source_size", target.cast("double").alias("target"))
 
 
+def appeal(size: Column) -> Column:
+    """How likely a document is drawn, compared with others of its source: it grows with the logarithm of its size."""
+    return F.log(size.cast("double") + 2.0)
+
+
 def pareto_order(draw: Column, inclusion: Column) -> Column:
     """Random odds divided by inclusion odds, for a 64-bit random number and a probability; mapped onto 0 to 1, order kept."""
     chance = (draw.cast("double") + float(2**63) + 1.0) / float(2**64 + 2**12)
@@ -75,15 +80,20 @@ def mix_sources(
     source is a source of its own, and empty tables stay empty.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
+    kept = F.struct(*docs.columns).alias("_row")
     size = F.coalesce(word_count(F.col("text")), F.lit(0))
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     rows = stored(docs.select("source", size.alias("size"), draw.alias("_draw")), "sizes")
-    plan = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), (F.try_divide(F.sum(F.col("size") * appeal(F.col("size"))), F.sum("size"))).alias("mean"))
+    sources = stored(sources.withColumn("mean", F.coalesce("mean", F.lit(1.0))), "sources")
+    plan = source_targets(sources.select("source", "source_size"), weights, most)
+    mean = sources.select(F.col("source").alias("_mean_source"), "mean")
+    plan = plan.join(mean, F.col("source").eqNullSafe(F.col("_mean_source"))).drop("_mean_source")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = plan.withColumn("certain", F.floor(rate + 1e-9)).withColumn("inclusion", F.greatest(F.lit(0.0), rate - F.col("certain")))
     plan = stored(plan.withColumn("wanted", F.col("inclusion") * F.col("source_size")).withColumnRenamed("source", "_source"), "plan")
     same_source = F.col("source").eqNullSafe(F.col("_source"))
-    order = pareto_order(F.col("_draw"), F.col("inclusion"))
+    order = pareto_order(F.col("_draw"), F.col("inclusion") * appeal(F.col("size")) / F.col("mean"))
 
     # Where the running size of a source's documents, in their order, reaches what it still wants:
     # first by ranges, then document by document inside that one range.
@@ -107,9 +117,9 @@ def mix_sources(
     ).withColumnRenamed("_source", "_last_source")
     plan = stored(plan.join(last, F.col("_source").eqNullSafe(F.col("_last_source")), "left").drop("_last_source"), "plan")
 
-    whole = docs.withColumns({"size": size, "_draw": draw}).join(plan, same_source, "left")
+    whole = docs.select(kept, "source", size.alias("size"), draw.alias("_draw")).join(plan, same_source, "left")
     extra = F.coalesce((F.col("wanted") > 0) & (order <= F.col("_last")), F.lit(False)).cast("int")
-    return whole.select(*docs.columns, "size", "source_size", "target", F.least(F.lit(most), F.col("certain") + extra).cast("int").alias("copies"))
+    return whole.select("_row.*", "size", "source_size", "target", F.least(F.lit(most), F.col("certain") + extra).cast("int").alias("copies"))
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:

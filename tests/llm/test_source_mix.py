@@ -58,3 +58,12 @@ def test_empty_and_wordless_tables(spark):
     assert mix_sources(df).collect() == []
     df = spark.createDataFrame([(1, "", "a"), (2, None, None)], "doc_id bigint, text string, source string")
     assert [r.size for r in mix_sources(df).collect()] == [0, 0]
+
+
+def test_longer_documents_are_likelier_and_columns_may_clash(spark):
+    docs = [(i, " ".join(["w"] * (5 if i % 2 else 200)), "ab"[i % 20 == 0], i, i) for i in range(4000)]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string, source string, wanted int, inclusion int")
+    rows = [r for r in mix_sources(df).collect() if r.source == "a"]
+    assert all(r.wanted == r.inclusion == r.doc_id for r in rows)
+    mean = lambda size: sum(r.copies for r in rows if r.size == size) / sum(r.size == size for r in rows)
+    assert rows[0].target < rows[0].source_size and mean(5) < mean(200) < 1
