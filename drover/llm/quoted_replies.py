@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from drover.llm.common import stored
 
 # Lines that mail programs put above a quote, such as "On Monday, Ann wrote:".
-INTRODUCTION = r"(?i)^\s*(?:on|am|le|el)\b.{0,200}\b(?:wrote|schrieb|a écrit|escribió)\s*:\s*$"
+INTRODUCTION = r"(?i)^\s*(?:on|am|le|el)\b.*\b(?:wrote|schrieb|a écrit|escribió)\s*:\s*$"
 
 
 def quote_level(line: Column) -> Column:
@@ -37,23 +37,14 @@ def own_words(text: Column) -> Column:
 
 def _quoted_passages(messages: DataFrame) -> DataFrame:
     """``conv_id``, ``turn``, ``level`` and ``passage`` of each run of quoted lines at one level."""
-    form = "array<struct<level:int,text:string>>"
-
-    def step(acc: Column, line: Column) -> Column:
-        level = quote_level(line)
-        new = F.array(F.struct(level.alias("level"), line.alias("text"))).cast(form)
-        last = F.element_at(acc["done"], -1)
-        longer = F.array(F.struct(level.alias("level"), F.concat_ws("\n", last["text"], line).alias("text"))).cast(form)
-        head = F.slice(acc["done"], F.lit(1), F.greatest(F.lit(0), F.size(acc["done"]) - 1))
-        same = (F.size(acc["done"]) > 0) & (acc["level"] == level)
-        done = F.when(level == 0, acc["done"]).when(same, F.concat(head, longer)).otherwise(F.concat(acc["done"], new))
-        return F.struct(level.alias("level"), done.alias("done"))
-
-    start = F.struct(F.lit(0).alias("level"), F.array().cast(form).alias("done"))
-    passages = F.aggregate(F.split("text", "\n"), start, step, lambda acc: acc["done"])
+    lines = F.split(F.replace("text", F.lit("\0"), F.lit(" ")), "\n")
+    # A null character, which no line has, goes before each line of another level than the line above.
+    levelled = F.transform(lines, lambda line: F.struct(quote_level(line).alias("level"), line.alias("text")))
+    joined = F.transform(F.array(levelled), lambda all_lines: F.array_join(F.transform(all_lines, lambda line, i: F.concat(
+        F.when(line["level"] == F.get(all_lines, i - 1)["level"], F.lit("\n")).otherwise(F.lit("\0")), line["text"])), ""))[0]
     quoting = messages.where(F.col("text").rlike(r"(?m)^[\x20\t]*>"))
-    found = quoting.select("conv_id", "turn", F.explode(passages).alias("p"))
-    return found.select("conv_id", "turn", "p.level", F.col("p.text").alias("passage"))
+    found = quoting.select("conv_id", "turn", F.explode(F.split(joined, "\0")).alias("passage"))
+    return found.select("conv_id", "turn", quote_level(F.col("passage")).alias("level"), "passage").where("level > 0")
 
 
 def _keys(text: Column) -> Column:
@@ -67,12 +58,13 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
     A quoted passage points to the earliest message of its conversation that has
     the same words as a whole or in a line; one that no earlier turn has, to the first
-    conversation with a message of exactly these words, or to the last one if the
+    conversation with a message of exactly the whole passage, or to the last one if the
     first is the passage's own. Of several, the least deeply quoted counts, then
     the one with most words in common.
     """
-    quotes = stored(_quoted_passages(messages).select("conv_id", "turn", "level", _keys(F.col("passage"))
-                    .alias("k")).select("conv_id", "turn", "level", "k.key", "k.chars").distinct(), "quotes")
+    quotes = _quoted_passages(messages).select("conv_id", "turn", "level", F.xxhash64(normalised(F.col("passage"))).alias("all"), _keys(F.col("passage")).alias("k"))
+    quotes = quotes.groupBy("conv_id", "turn", "level", "k.key", "k.chars").agg(F.bool_or(F.col("k.key") == F.col("all")).alias("entire"))
+    quotes = stored(quotes, "quotes")
     wanted = quotes.select("key").distinct()
     own = messages.select("conv_id", "turn", own_words(F.col("text")).alias("own"))
     lines = own.select("conv_id", "turn", _keys(F.col("own")).alias("k")).select("conv_id", "turn", "k.key")
@@ -84,7 +76,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     near = F.when(F.col("to_turn") < F.col("turn"), F.struct("conv_id", F.col("to_turn").alias("turn")))
     last = F.struct(F.col("last.conv_id").alias("conv_id"), (-F.col("last.back")).alias("turn"))
     far = F.when(F.col("first.conv_id") != F.col("conv_id"), F.col("first")).when(F.col("last.conv_id") != F.col("conv_id"), last)
-    found = found.withColumn("to", F.coalesce(near, far)).where("to is not null")
+    found = found.withColumn("to", F.coalesce(near, F.when(F.col("entire"), far))).where("to is not null")
     ranked = found.groupBy("conv_id", "turn", "level", "to").agg(F.sum("chars").alias("chars"))
     best = ranked.groupBy("conv_id", "turn").agg(F.min_by("to", F.struct("level", -F.col("chars"), "to")).alias("to"))
     return best.select("conv_id", "turn", F.col("to.conv_id").alias("to_conv_id"), F.col("to.turn").alias("to_turn"))

@@ -50,3 +50,9 @@ def test_long_chain_and_empty_table(spark):
     df = spark.createDataFrame([(7, i, "a", t) for i, t in enumerate(texts)], "conv_id bigint, turn bigint, role string, text string")
     assert {r.turn: (r.text, r.depth) for r in order_replies(df).collect()} == {i: (f"word {i}", i) for i in range(40)}
     assert order_replies(df.limit(0)).collect() == []
+
+
+def test_a_line_alone_does_not_link_conversations(spark):
+    messages = [(1, 0, "> Do you come?\n> Yes\nGood."), (2, 0, "Yes"), (3, 0, "On " + "the day after " * 40 + "Ann wrote:\n> Yes\nFine.")]
+    df = spark.createDataFrame([(c, t, "a", text) for c, t, text in messages], "conv_id bigint, turn bigint, role string, text string")
+    assert {r.conv_id: (r.text, r.to_conv_id) for r in order_replies(df).collect()} == {1: ("Good.", None), 2: ("Yes", None), 3: ("Fine.", 2)}
