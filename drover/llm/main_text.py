@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Elements whose content is no text of the page.
-HIDDEN = "script|style|noscript|template|iframe|svg|object|textarea|select|button|title"
+HIDDEN = "noscript|template|iframe|svg|object|textarea|title"
+SCRIPTS = "script|style"
 # Elements that are never part of an article.
 SURROUNDINGS = frozenset("nav footer aside form menu dialog".split())
 # Elements that hold the main text.
@@ -49,8 +50,13 @@ LONG_WORDS = 12
 PROSE_DENSITY = 0.2
 LINK_DENSITY = 0.5
 
+# Elements that end a button or a list of choices without an end tag of its own. A button may hold a plain div.
+ENDING = "address|article|aside|blockquote|body|button|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|html|li|main|nav|ol|p|pre|section|select|table|t[dhr]|ul"
+HELD = rf"(?:[^<]++|<(?!/?(?:{ENDING})\b))*+"
+CONTROLS = "|".join(rf"<{tag}\b[^>]*+>(?:{HELD}(?:<div\b[^>]*+>{HELD}</div\s*+>{HELD})*+</{tag}\s*+>|{HELD})" for tag in ("button", "select"))
+
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:{HIDDEN}|button|select)\b[^>]*+(?<=/)>|{CONTROLS}|<({HIDDEN}|{SCRIPTS})\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"""|<(/?)([a-z][a-z0-9-]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*+(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )

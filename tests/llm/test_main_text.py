@@ -1,5 +1,7 @@
 """Main text of made-up pages."""
 
+import pytest
+
 from drover.llm.main_text import extract_main_text, main_text
 
 PROSE = "The ship was late and it is not clear who was on the deck with the captain of the port."
@@ -57,3 +59,15 @@ def test_rows(spark):
     found = [(r.page_id, len(r.text)) for r in extract_main_text(pages).collect()]
     assert found == [(1, 0), (2, 0), (2, 99_999)]
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+STORY = "The river rose in the night and the people of the town were on the roofs by the morning."
+
+
+@pytest.mark.parametrize("before", [
+    "<button>Share", "<div><button class=x>Share</div>", "<select><option>One<option>Two", "<svg/>", "<iframe src=x />", "<button/>",
+    "<button><div>Share</div></button>", "<button><span>Share</span></button>", "<svg><text>Share</text></svg>",
+])
+def test_controls_end_with_the_block_around_them(before):
+    page = f"<article>{before}<p>{STORY}</p><div>{STORY}</div><button>More</button></article>"
+    assert main_text(page) == f"{STORY} {STORY}"
