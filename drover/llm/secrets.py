@@ -41,9 +41,32 @@ ALLOWED = (
     r"(?<![A-Za-z0-9])[A-Za-z0-9]*(?i:abcdefgh|01234567|12345678)[A-Za-z0-9]*",
 )
 
+# So many matches are gathered before they are joined with those before, as joining copies them all.
+GATHERED = 256
+
 SPANS = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
+def gathered(items: Column, form: str, one: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Walk through ``items`` and gather arrays: ``at``, where the walk ended, and ``found``, the arrays as one of type ``form``.
+
+    ``one`` takes the place reached and an item, and gives the next place and what to add.
+    The walk gathers in blocks, so its time grows with the number of items and not with its square.
+    """
+    def step(acc: Column, item: Column) -> Column:
+        at, added = one(acc["at"], item)
+        return F.struct(at.cast("bigint").alias("at"), F.concat(acc["found"], added.cast(form)).alias("found"))
+
+    def block(acc: Column, number: Column) -> Column:
+        part = F.slice(items, (number * GATHERED + 1).cast("int"), F.lit(GATHERED))
+        walked = F.aggregate(part, F.struct(acc["at"].alias("at"), F.array().cast(form).alias("found")), step)
+        return _bound(walked, lambda w: F.struct(w["at"].alias("at"), F.concat(acc["found"], F.array(w["found"])).alias("found")))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(f"array<{form}>").alias("found"))
+    blocks = F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.size(items) - 1) / GATHERED).cast("int")))
+    return F.aggregate(blocks, start, block, lambda acc: F.struct(acc["at"].alias("at"), F.flatten(acc["found"]).alias("found")))
+
+
 def matches_of(text: Column, pattern: str, value_group: int = 0) -> Column:
     """Leftmost non-overlapping matches as an array of ``start``, ``end`` and ``value`` (a group of the match)."""
     values = F.regexp_extract_all(text, F.lit(pattern), value_group)
@@ -51,17 +74,13 @@ def matches_of(text: Column, pattern: str, value_group: int = 0) -> Column:
     parts = F.arrays_zip(F.split(text, pattern).alias("gap"), whole.alias("hit"), values.alias("value"))
     form = "array<struct<start:bigint,end:bigint,value:string>>"
 
-    def step(acc: Column, part: Column) -> Column:
-        start = acc["at"] + F.length(part["gap"])
+    def one(at: Column, part: Column) -> tuple[Column, Column]:
+        start = at + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        one = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"))).cast(form)
-        return F.struct(
-            end.cast("bigint").alias("at"),
-            F.when(part["hit"].isNull(), acc["found"]).otherwise(F.concat(acc["found"], one)).alias("found"),
-        )
+        match = F.array(F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value")))
+        return end, F.when(part["hit"].isNull(), F.array().cast(form)).otherwise(match.cast(form))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(form).alias("found"))
-    located = F.aggregate(parts, start, step, lambda acc: acc["found"])
+    located = _bound(parts, lambda p: gathered(p, form, one)["found"])
     return F.when(F.size(values) > 0, located).otherwise(F.array().cast(form))
 
 
@@ -110,14 +129,13 @@ def _spans(matches: Column, kind: str) -> Column:
 
 def _blanked(text: Column, spans: Column) -> Column:
     """``text`` with spaces in place of ``spans``, which are in order of their starts; all else keeps its place."""
-    def step(acc: Column, span: Column) -> Column:
-        start, end = F.greatest(acc["at"], span["start"]), F.greatest(acc["at"], span["end"])
-        before = F.substring(text, (acc["at"] + 1).cast("int"), (start - acc["at"]).cast("int"))
-        return F.struct(end.alias("at"), F.concat(acc["parts"], F.array(before, F.repeat(F.lit(" "), (end - start).cast("int")))).alias("parts"))
+    def one(at: Column, span: Column) -> tuple[Column, Column]:
+        start, end = F.greatest(at, span["start"]), F.greatest(at, span["end"])
+        before = F.substring(text, (at + 1).cast("int"), (start - at).cast("int"))
+        return end, F.array(before, F.repeat(F.lit(" "), (end - start).cast("int")))
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))
-    return F.aggregate(spans, start, step, rest)
+    rest = lambda acc: F.concat(F.array_join(acc["found"], ""), F.substring(text, (acc["at"] + 1).cast("int"), F.length(text)))
+    return F.when(F.size(spans) > 0, _bound(gathered(spans, "array<string>", one), rest)).otherwise(text)
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -167,16 +185,12 @@ def redact(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
 
     Texts without secrets, null ones included, stay exactly as they are.
     """
-    def step(acc: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), (acc["at"] + 1).cast("int"), (span["start"] - acc["at"]).cast("int"))
-        apart = F.concat(acc["parts"], F.array(before, F.lit(mark)))
-        return F.struct(
-            F.greatest(acc["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= acc["at"], apart).otherwise(acc["parts"]).alias("parts"),
-        )
+    def one(at: Column, span: Column) -> tuple[Column, Column]:
+        before = F.substring("text", (at + 1).cast("int"), (span["start"] - at).cast("int"))
+        apart = F.when(span["start"] >= at, F.array(before, F.lit(mark))).otherwise(F.array().cast("array<string>"))
+        return F.greatest(at, span["end"]), apart
 
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda acc: F.concat(F.array_join(acc["parts"], ""), F.substring(F.col("text"), (acc["at"] + 1).cast("int"), F.length("text")))
+    rest = lambda acc: F.concat(F.array_join(acc["found"], ""), F.substring("text", (acc["at"] + 1).cast("int"), F.length("text")))
     found = find_secrets(set_apart(docs, "text"))
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, rest)).otherwise(F.col("text"))
+    clean = F.when(F.size("spans") > 0, _bound(gathered(F.col("spans"), "array<string>", one), rest)).otherwise(F.col("text"))
     return found.select(*[clean.alias(c) if c == "text" else F.col("_row")[c].alias(c) for c in docs.columns])
