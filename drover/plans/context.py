@@ -229,13 +229,13 @@ class Report(Tables):
 
     @cached_property
     def monthly_exports_forecast(self) -> DataFrame:
-        return forecast_tables.forecast_monthly_exports(
-            self.monthly_totals, self.forecast_year_frame, self.settings.scenario_pct, self.settings.core_products)
+        return self._keep(forecast_tables.forecast_monthly_exports(
+            self.monthly_totals, self.forecast_year_frame, self.settings.scenario_pct, self.settings.core_products))
 
     @cached_property
     def quarterly_production_forecast(self) -> DataFrame:
-        return forecast_tables.forecast_quarterly_production(
-            self.market_summary, self.forecast_year_frame, self.settings.scenario_pct, self.settings.core_products)
+        return self._keep(forecast_tables.forecast_quarterly_production(
+            self.market_summary, self.forecast_year_frame, self.settings.scenario_pct, self.settings.core_products))
 
     @cached_property
     def forecast_rollup(self) -> DataFrame:

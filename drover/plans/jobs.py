@@ -360,10 +360,9 @@ def forecast_export_share(spark: SparkSession, root: str) -> DataFrame:
 def market_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The published forecast, stored in a folder labelled with the forecast year."""
     r = _shared_report(spark, root)
-    stored = storage.write_and_read(r.market_forecast, storage.table_dir(spark, root, "market_forecast", "latest"))
-    year = stored.agg(F.max("forecast_year")).collect()[0][0]
-    labelled = storage.table_dir(spark, root, "market_forecast", f"for_{year}")
-    return storage.write_and_read(stored, labelled).orderBy(*forecast_tables.forecast_order())
+    year = r.forecast_year_frame.first()["forecast_year"]
+    stored = storage.write_and_read(r.market_forecast, storage.table_dir(spark, root, "market_forecast", f"for_{year}"))
+    return stored.orderBy(*forecast_tables.forecast_order())
 
 
 def forecast_destination_series(spark: SparkSession, root: str) -> DataFrame:
@@ -378,8 +377,7 @@ def reconciled_export_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Monthly export forecasts per destination that add up to the product's published forecast."""
     r = _shared_report(spark, root)
     core = r.exports_clean.where(F.col("product").isin(*r.settings.core_products))
-    targets = storage.write_once(r.monthly_exports_forecast, "export_targets")
-    return reconcile.reconciled_export_forecast(reconcile.export_parts(core), targets, r.forecast_year_frame, r.settings.scenario_pct)
+    return reconcile.reconciled_export_forecast(reconcile.export_parts(core), r.monthly_exports_forecast, r.forecast_year_frame, r.settings.scenario_pct)
 
 
 def forecast_track_record(spark: SparkSession, root: str) -> DataFrame:
