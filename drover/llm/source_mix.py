@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drover.llm.common import WORD, set_apart, stored, text_or_empty
+from drover.llm.common import WORD, set_apart, stored
 
 WEIGHTS = (5.0, 2.0, 1.0)
 MOST_COPIES = 3
