@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from drover.functions import columns as C
 from drover.operators.clean import CLEAN_EXPORTS_CTE, CLEAN_PRODUCTION_CTE
-from drover.operators.rollup import EXPORTS_QUARTERLY_CTE
 from drover.operators.summary import MARKET_SUMMARY_CTE
 from drover.operators.warehouse import (
     FACT_EXPORT_COLUMNS, FACT_PRODUCTION_COLUMNS, STAR_CTE,
