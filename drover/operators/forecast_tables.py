@@ -206,7 +206,7 @@ def forecast_order():
 DESTINATION_SERIES = ["product", "destination"]
 
 
-def _destination_months(exports_clean: DataFrame, products: Sequence[str]) -> DataFrame:
+def destination_months(exports_clean: DataFrame, products: Sequence[str]) -> DataFrame:
     """Exported tonnes per month of every (product, destination) series."""
     return (
         exports_clean.filter(F.col("product").isin(*products) & F.col("destination").isNotNull())
@@ -222,7 +222,7 @@ def destination_forecast_accuracy(exports_clean: DataFrame, products: Sequence[s
     six months remain to train on. ``accuracy_rank`` puts a product's destinations in order
     of that error; those without one have no rank.
     """
-    history = FC.monthly_history(_destination_months(exports_clean, products), "report_month", "tonnes", DESTINATION_SERIES)
+    history = FC.monthly_history(destination_months(exports_clean, products), "report_month", "tonnes", DESTINATION_SERIES)
     per_year = history.groupBy(*DESTINATION_SERIES, "year").agg(F.count("*").alias("months"))
     points = per_year.groupBy(*DESTINATION_SERIES).agg(F.sum("months").alias("months"), F.max_by("months", "year").alias("test_points"))
     scored = points.join(FC.backtest_mape(history, DESTINATION_SERIES, FC.MONTHLY), DESTINATION_SERIES)
@@ -246,7 +246,7 @@ def forecast_destination_series(
     series, a one-row aggregate attached to every model.
     """
     keys = DESTINATION_SERIES
-    series = _destination_months(exports_clean, products)
+    series = destination_months(exports_clean, products)
     history = FC.monthly_history(series, "report_month", "tonnes", keys)
     fitted = FC.seasonal_trend_fit(history, keys, FC.MONTHLY, on_short="null", min_points=min_points)
     fy = series.agg((F.max(F.year("report_month")) + 1).alias("forecast_year"))

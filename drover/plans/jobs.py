@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.operators import (
-    audit, clean, development, drivers, forecast, forecast_tables, ledger, reconcile, reporting, revisions, rollup,
+    audit, best_method, change_log, clean, development, drivers, forecast, forecast_tables, ledger, reconcile, reporting, revisions, rollup,
     screening, summary, track_record, warehouse,
 )
 from drover.plans.context import Report
@@ -164,6 +164,12 @@ def as_of_market_summary(spark: SparkSession, root: str, as_of: str = "2020-06")
     return _report(spark, root, as_of=as_of).market_summary
 
 
+def market_summary_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Which published figures of the market summary each release changed, from what to what."""
+    r = _report(spark, root)
+    return change_log.market_summary_changes(clean.export_rows(r.export_obs, r.metric_catalog), r.production_cells)
+
+
 # ---------------------------------------------------------------- totals
 
 
@@ -392,6 +398,11 @@ def destination_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return forecast_tables.destination_forecast_accuracy(_report(spark, root).exports_clean)
 
 
+def best_method_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of every market, short series included, by the method that did best on its last year."""
+    return best_method.best_method_forecast(_shared_report(spark, root).exports_clean)
+
+
 def forecast_base_cards(spark: SparkSession, root: str) -> DataFrame:
     return _shared_report(spark, root).forecast_cards
 
