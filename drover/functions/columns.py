@@ -2,9 +2,9 @@
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation. White space is the set of :data:`drover.config.WHITESPACE`:
-stripping is ``trim`` over that set, which is far cheaper than a pattern and
-stays cheap when Catalyst copies it into pushed-down filters, and patterns
-use it as an explicit character class.
+stripping is ``trim`` over that set, and patterns use it as an explicit character
+class. Both cost several times as much as a look at the text, and nearly all
+published text is clean already, so it is looked at first.
 """
 
 from __future__ import annotations
@@ -29,14 +29,22 @@ def _col(c) -> Column:
 WS = r"(?U)[\s\x{1c}-\x{1f}]"
 
 
+# Text that starts and ends with a visible ASCII character.
+_STRIPPED = r"^[!-~](?s:.*[!-~])?\z"
+# Visible ASCII words with one space between them.
+_COLLAPSED = r"^[!-~]++(?: [!-~]++)*+\z"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
-    return F.trim(_col(c), F.lit(config.WHITESPACE))
+    c = _col(c)
+    return F.when(c.rlike(_STRIPPED), c).otherwise(F.trim(c, F.lit(config.WHITESPACE)))
 
 
 def collapse_ws(c) -> Column:
     """Collapse every run of white space to one space and strip the ends."""
-    return strip_ws(F.regexp_replace(_col(c), WS + "+", " "))
+    c = _col(c)
+    return F.when(c.rlike(_COLLAPSED), c).otherwise(F.trim(F.regexp_replace(c, WS + "+", " "), F.lit(" ")))
 
 
 def valid_release_month(c) -> Column:
@@ -71,7 +79,9 @@ def title_month_match(c) -> Column:
     The month name must be a full English name with its capital letter,
     followed by white space and four digits.
     """
-    pattern = "(" + "|".join(config.MONTH_NAMES) + ")" + WS + "+[0-9]{4}"
+    # Most places of a title are ruled out by their first letter, before any name is tried.
+    initials = "".join(sorted({name[0] for name in config.MONTH_NAMES}))
+    pattern = f"(?=[{initials}])(" + "|".join(config.MONTH_NAMES) + ")" + WS + "+[0-9]{4}"
     return F.regexp_substr(_col(c), F.lit(pattern))
 
 

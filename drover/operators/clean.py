@@ -61,8 +61,8 @@ CLEAN_EXPORT_SCHEMA = T.StructType([
 def is_subtotal(destination) -> Column:
     """True for report subtotal rows: empty, an exact subtotal label, or a ``Total``/``Other`` prefix."""
     d = F.col(destination) if isinstance(destination, str) else destination
-    prefix = "(?i)^(" + "|".join(config.SUBTOTAL_PREFIXES) + ")" + C.WS
-    return F.coalesce((d == "") | d.isin(*config.SUBTOTAL_EXACT) | d.rlike(prefix), F.lit(False))
+    exact, prefix = "|".join(("", *config.SUBTOTAL_EXACT)), "|".join(config.SUBTOTAL_PREFIXES)
+    return F.coalesce(d.rlike(rf"^(?:(?:{exact})\z|(?i:{prefix}){C.WS})"), F.lit(False))
 
 
 def report_scope_columns(source_file) -> list[Column]:
@@ -108,7 +108,8 @@ def export_rows(
             "report_title",
             C.month_of_match("_title_month").alias("report_month"),
             C.strip_ws("destination").alias("destination"),
-            C.collapse_ws("metric_name").alias("metric_name"),
+            # Never null, so the catalog join needs no filter that works the name out once more.
+            F.coalesce(C.collapse_ws("metric_name"), F.lit("")).alias("metric_name"),
             C.plain_decimal("amount").alias("tonnes"),
             *report_scope_columns("source_file"),
         )
