@@ -81,3 +81,13 @@ def test_breaks_match_trying_every_cut(spark):
         assert r.break_month == month(cut), name
         assert (r.level_before, r.level_after, r.explained_share) == pytest.approx((y[:cut].mean(), y[cut:].mean(), 1 - cuts[cut] / spread(y)), abs=1e-9)
     assert not found
+
+
+def test_many_parts_take_no_time_in_the_square(spark):
+    rows = "select 'lamb' product, concat('m', id div 12) destination, add_months(date'2020-01-01', int(id % 12)) report_month, 1d + id % 7 tonnes from range(1200)"
+    targets = spark.createDataFrame([("lamb", "2021-01", "base", 300.0)], "product string, period string, scenario string, forecast_value double")
+    found = reconcile.reconciled_export_forecast(spark.sql(rows), targets, spark.createDataFrame([(2021,)], "forecast_year int"))
+    assert sum(r.forecast_value for r in found.collect()) == pytest.approx(300)
+    # A sum from each row to the last starts anew at every row; a running sum does not.
+    plan = found._jdf.queryExecution().toString().lower()
+    assert "unboundedpreceding$(), currentrow$()" in plan and "currentrow$(), unboundedfollowing$()" not in plan
