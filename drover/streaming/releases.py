@@ -55,9 +55,13 @@ def run_export_stream(
     metric_catalog: DataFrame,
     store: str,
     checkpoint: str,
-    max_files_per_trigger: int = 1,
+    max_bytes_per_trigger: int = 256 << 20,
 ) -> None:
-    """Stream raw export cells from a Parquet table, one file or a folder of them, into the store until it is drained."""
+    """Stream raw export cells from a Parquet table, one file or a folder of them, into the store until it is drained.
+
+    A micro-batch takes files up to ``max_bytes_per_trigger``, and one at least, so an archive
+    of many small reports needs no more batches than its size calls for.
+    """
 
     def append(batch: DataFrame, _: int) -> None:
         rows = export_rows(batch, metric_catalog).select(*EXPORT_ROW_COLUMNS)
@@ -65,6 +69,6 @@ def run_export_stream(
 
     # As a pattern, the path may name a file as well as a folder; a plain path must be a folder here.
     pattern = f"{source[:-1]}[{source[-1]}]"
-    cells = spark.readStream.schema(EXPORT_OBS).option("maxFilesPerTrigger", max_files_per_trigger).parquet(pattern)
+    cells = spark.readStream.schema(EXPORT_OBS).option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(pattern)
     query = cells.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -45,6 +45,16 @@ def test_stream_reads_folders_and_survives_a_new_checkpoint(spark, archive, rebu
     assert rows(releases.current_exports(spark, store)) == rebuilt
 
 
+def test_stream_takes_small_files_together(spark, archive, rebuilt, tmp_path):
+    source = str(tmp_path / "export_obs.parquet")
+    archive.export_obs.repartition(6).write.parquet(source)
+    for name, limit, batches in (("together", {}, 1), ("apart", {"max_bytes_per_trigger": 1}, 6)):
+        store, log = str(tmp_path / f"{name}_store"), tmp_path / name
+        releases.run_export_stream(spark, source, archive.metric_catalog, store, str(log), **limit)
+        assert len([c for c in (log / "commits").iterdir() if c.name.isdigit()]) == batches
+        assert rows(releases.current_exports(spark, store)) == rebuilt
+
+
 def test_stream_reads_a_single_file(spark, small, archive, rebuilt, tmp_path):
     store = str(tmp_path / "store")
     releases.run_export_stream(spark, f"{small}/export_obs.parquet", archive.metric_catalog, store, str(tmp_path / "log"))
