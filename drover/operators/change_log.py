@@ -28,7 +28,7 @@ def amounts_by_release(rows: DataFrame, keys: Sequence[str], value: str, measure
     sum that a row counts in, null for none; a row without one still ends the figure before it.
     Amounts are decimals, so what was added is taken away exactly.
     """
-    versions = latest_by(rows, (*keys, "release_month"), extra_order=[F.col(value).desc()])
+    versions = latest_by(rows, (*keys, "release_month"), extra_order=[F.col(value).desc()], together=keys)
     revised = F.lead("release_month").over(Window.partitionBy(*keys).orderBy("release_month"))
     versions = versions.select("quarter", "product", measure.alias("measure"), F.col(value).cast("decimal(38,6)").alias("amount"),
                                "release_month", revised.alias("revised"))

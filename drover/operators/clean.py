@@ -83,16 +83,15 @@ def report_scope_columns(source_file) -> list[Column]:
     ]
 
 
-def export_rows(
+def export_cells(
     export_obs: DataFrame,
     metric_catalog: DataFrame,
     scopes: Sequence[str] | None = None,
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """Clean export cells of every release, before the latest-release rule.
+    """Valid export cells of every release with their product, and the columns that tell which one is the latest.
 
-    Keeps the cell position so that revisions can break ties. ``scopes``
-    restricts report scopes before revisions are resolved.
+    ``scopes`` restricts report scopes before revisions are resolved.
     """
     rows = (
         export_obs
@@ -111,7 +110,6 @@ def export_rows(
             # Never null, so the catalog join needs no filter that works the name out once more.
             F.coalesce(C.collapse_ws("metric_name"), F.lit("")).alias("metric_name"),
             C.plain_decimal("amount").alias("tonnes"),
-            *report_scope_columns("source_file"),
         )
         .filter(~is_subtotal("destination"))
         .filter(F.col("tonnes") > 0)
@@ -122,15 +120,31 @@ def export_rows(
         .drop("report_title")
     )
     if scopes is not None:
-        rows = rows.filter(F.col("report_scope").isin(*scopes))
+        rows = rows.filter(report_scope_columns("source_file")[0].isin(*scopes))
     catalog = metric_catalog.select("metric_name", "product", "metric_group", "unit")
+    return rows.join(catalog, "metric_name", "inner")
+
+
+def describe_exports(cells: DataFrame) -> DataFrame:
+    """Export cells with the columns that follow from their report file and month."""
     return (
-        rows.join(catalog, "metric_name", "inner")
+        cells
+        .withColumns(dict(zip(("report_scope", "is_cumulative", "period_type"), report_scope_columns("source_file"))))
         .withColumn("year", F.year("report_month"))
         .withColumn("quarter", C.quarter_label("report_month"))
     )
 
 
+def export_rows(
+    export_obs: DataFrame,
+    metric_catalog: DataFrame,
+    scopes: Sequence[str] | None = None,
+    extra_keys: Sequence[str] = (),
+) -> DataFrame:
+    """Clean export cells of every release, before the latest-release rule, with their cell position."""
+    return describe_exports(export_cells(export_obs, metric_catalog, scopes, extra_keys))
+
+
 def clean_exports(
     export_obs: DataFrame,
     metric_catalog: DataFrame,
@@ -139,11 +153,14 @@ def clean_exports(
     scopes: Sequence[str] | None = None,
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """The clean export fact: one latest-release row per report month, destination and metric."""
-    rows = export_rows(export_obs, metric_catalog, scopes, extra_keys)
-    rows = data_window_filter(rows, "report_month", start, end)
-    latest = latest_by(rows, (*extra_keys, *EXPORT_KEY), extra_order=[F.col("tonnes").desc()])
-    return latest.select(*extra_keys, *EXPORT_COLUMNS)
+    """The clean export fact: one latest-release row per report month, destination and metric.
+
+    What follows from the report file and month is added to the latest rows only, so less is sorted.
+    """
+    cells = export_cells(export_obs, metric_catalog, scopes, extra_keys)
+    cells = data_window_filter(cells, "report_month", start, end)
+    latest = latest_by(cells, (*extra_keys, *EXPORT_KEY), extra_order=[F.col("tonnes").desc()])
+    return describe_exports(latest).select(*extra_keys, *EXPORT_COLUMNS)
 
 
 # ---------------------------------------------------------------- production

@@ -5,9 +5,9 @@ the latest release wins; ties within a release go to the greatest file name,
 then column, then row of the underlying cell, so the winner never depends on
 input order.
 
-``row_number() = 1`` over the key lets Spark plan a partial
-``WindowGroupLimit`` before the shuffle, so each map task forwards at most one
-row per key: a key that holds a third of all rows still moves one row per task.
+Rows are dealt out by key before they are ranked, so only the shuffled
+partitions are sorted. Their size follows the session's settings, while a split
+of a well compressed table can hold many millions of rows.
 
 :func:`revision_impact` measures how much each release changed figures that
 an earlier release had already published, :func:`release_lateness` how long
@@ -21,8 +21,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PRODUCTION_KEY = ("date", "series_id")
-EXPORT_KEY = ("report_month", "destination", "metric_name")
+# The column with the most values comes first: it settles nearly all comparisons when rows are sorted by key.
+PRODUCTION_KEY = ("series_id", "date")
+EXPORT_KEY = ("destination", "report_month", "metric_name")
 RELEASE_ORDER = ("release_month", "source_file", "col_idx", "row_idx")
 
 
@@ -31,10 +32,15 @@ def latest_by(
     keys: Sequence[str],
     order: Sequence[str] = RELEASE_ORDER,
     extra_order: Sequence[Column] = (),
+    together: Sequence[str] | None = None,
 ) -> DataFrame:
-    """One row per ``keys``: the greatest by ``order`` (all descending)."""
+    """One row per ``keys``: the greatest by ``order`` (all descending).
+
+    ``together`` names the first few of the keys, if rows that are equal in these are to
+    stay in one partition for a later window over them; that then needs no shuffle of its own.
+    """
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order], *extra_order)
-    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    return df.repartition(*(together or keys)).withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_release_production(obs: DataFrame, keys: Sequence[str] = PRODUCTION_KEY) -> DataFrame:

@@ -28,7 +28,7 @@ def known_by_year(rows: DataFrame, keys: Sequence[str], value: str, date: str, l
     one row with the latest year that matters.
     """
     rows = rows.withColumn("known_from", F.substring("release_month", 1, 4).cast("int") + 1)
-    rows = latest_by(rows, (*keys, "known_from"), extra_order=[F.col(value).desc()])
+    rows = latest_by(rows, (*keys, "known_from"), extra_order=[F.col(value).desc()], together=keys)
     replaced = F.lead("known_from").over(Window.partitionBy(*keys).orderBy("known_from"))
     rows = attach_scalars(rows.withColumn("replaced", replaced), last_year)
     first = F.greatest("known_from", F.year(date) + 1)

@@ -66,3 +66,12 @@ def test_upsert_any_order_equals_rebuild(spark, tables, tmp_path, order):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert releases.applied_releases(spark, store) == sorted(order)
     assert sorted(r["tonnes"] for r in want.filter(F.col("destination").isNotNull()).collect()) == [3.0, 7.0, 12.0]
+
+
+def test_rows_are_sorted_in_shuffled_partitions_only(spark):
+    rows = spark.createDataFrame([("a", "2024-01", "f", 1, 1), ("a", "2024-02", "f", 1, 1)], "k string, release_month string, source_file string, col_idx int, row_idx int")
+    latest = revisions.latest_by(rows, ["k"])
+    assert [r.release_month for r in latest.collect()] == ["2024-02"]
+    # The plan is printed from its result down to its source.
+    before_shuffle = latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].split("Exchange")[-1]
+    assert "Scan" in before_shuffle and "Sort" not in before_shuffle
