@@ -43,6 +43,14 @@ def _shared_report(spark: SparkSession, root: str, **kw) -> Report:
     return Report(spark, root, share=True, **kw)
 
 
+def _by_release(rows: DataFrame) -> DataFrame:
+    """Rows dealt out by release in partitions of even size, for a table stored by release.
+
+    Each task sorts what it writes, and a split of the raw table can hold many millions of rows.
+    """
+    return rows.hint("rebalance", "release_month")
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -116,7 +124,7 @@ def production_archive(spark: SparkSession, root: str) -> DataFrame:
     """Every release's typed production rows, stored partitioned by release month."""
     r = _report(spark, root)
     path = storage.table_dir(spark, root, "production_archive", "all")
-    return storage.write_and_read(r.production_archive, path, partition_by=["release_month"])
+    return storage.write_and_read(_by_release(r.production_archive), path, partition_by=["release_month"])
 
 
 def clean_production(spark: SparkSession, root: str, month: str | None = None, start: str | None = None,
@@ -125,7 +133,7 @@ def clean_production(spark: SparkSession, root: str, month: str | None = None, s
     workbooks.validate_selection(month, start, end)
     label = storage.selection_label(month, start, end)
     r = _report(spark, root, releases=storage.selected_releases(month, start, end))
-    cells = storage.write_and_read(r.production_cells, storage.table_dir(spark, root, "production_archive", label),
+    cells = storage.write_and_read(_by_release(r.production_cells), storage.table_dir(spark, root, "production_archive", label),
                                    partition_by=["release_month"])
     path = storage.table_dir(spark, root, "production_latest", label)
     return storage.write_and_read(clean.latest_production(cells), path, partition_by=["year"])
@@ -720,7 +728,7 @@ def _stored_report(spark: SparkSession, root: str, store: Callable[..., DataFram
     """A report whose tables are each written with ``store`` and read back before the next one uses them."""
     base, r = _report(spark, root, **options), _report(spark, root, **options)
     exports = store("exports_clean", base.exports_clean, ["year"])
-    archive = store("production_archive", base.production_cells, ["release_month"])
+    archive = store("production_archive", _by_release(base.production_cells), ["release_month"])
     production = store("production_latest", clean.latest_production(archive))
     quarterly = store("exports_quarterly", rollup.exports_quarterly(exports))
     r.__dict__.update({
