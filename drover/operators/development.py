@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from drover.operators.insights import attach_scalars
 from drover.operators.revisions import EXPORT_KEY, latest_by
 
 
@@ -26,19 +25,22 @@ def known_at_each_age(rows: DataFrame) -> DataFrame:
     decimals keep that exact for figures of up to six decimals.
     """
     release = F.to_date(F.concat("release_month", F.lit("-01")))
-    newest = rows.agg(F.max("release_month").alias("newest"))
     aged = rows.withColumn("age", F.greatest(F.lit(0), _months(release, F.col("report_month"))))
-    aged = latest_by(aged, (*EXPORT_KEY, "age"), extra_order=[F.col("tonnes").desc()]).withColumn("exact", F.col("tonnes").cast("decimal(38,6)"))
+    aged = latest_by(aged, (*EXPORT_KEY, "age"), extra_order=[F.col("tonnes").desc()], together=EXPORT_KEY)
+    aged = aged.withColumn("exact", F.col("tonnes").cast("decimal(38,6)"))
     before = F.lag("exact", 1).over(Window.partitionBy(*EXPORT_KEY).orderBy("age"))
     change = aged.withColumn("change", F.col("exact") - F.coalesce(before, F.lit(0)))
-    changes = change.groupBy("product", "report_month", "age").agg(F.sum("change").alias("change"))
+    changes = change.groupBy("product", "report_month", "age").agg(F.sum("change").alias("change"), F.max("release_month").alias("newest"))
 
-    last = F.greatest(F.lit(0), _months(F.to_date(F.concat("newest", F.lit("-01"))), F.col("report_month")))
-    ages = attach_scalars(changes.groupBy("product", "report_month").agg(F.min("age").alias("first")), newest)
-    ages = ages.select("product", "report_month", last.alias("age_months"), F.explode(F.sequence("first", last)).alias("age"))
+    # From here on there is one row per product, month and age, so the cells themselves are read once only.
+    newest = F.to_date(F.concat(F.max("newest").over(Window.partitionBy()), F.lit("-01")))
     so_far = Window.partitionBy("product", "report_month").orderBy("age")
-    grid = ages.join(changes, ["product", "report_month", "age"], "left")
-    return grid.withColumn("tonnes", F.sum("change").over(so_far).cast("double")).drop("change")
+    totals = changes.withColumns({
+        "age_months": F.greatest(F.lit(0), _months(newest, F.col("report_month"))),
+        "tonnes": F.sum("change").over(so_far).cast("double"), "following": F.lead("age").over(so_far),
+    })
+    until = F.coalesce(F.col("following") - 1, "age_months")
+    return totals.select("product", "report_month", "age_months", F.explode(F.sequence("age", until)).alias("age"), "tonnes")
 
 
 def expected_final_exports(known: DataFrame) -> DataFrame:

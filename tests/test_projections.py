@@ -24,7 +24,9 @@ def test_growth_with_revision_worked_out_by_hand(spark):
     rows = [(release, month(k), place, "Total Lamb", "lamb", "f", 1, 1, tonnes) for release, k, place, tonnes in figures]
     rows = spark.createDataFrame(rows, "release_month string, report_month date, destination string, metric_name string, product string, "
                                        "source_file string, col_idx int, row_idx int, tonnes double")
-    found = sorted(map(tuple, development.expected_final_exports(development.known_at_each_age(rows)).collect()))
+    known = development.known_at_each_age(rows)
+    assert known._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1  # the cells are read once
+    found = sorted(map(tuple, development.expected_final_exports(known).collect()))
     first, second = (120 + 220) / (100 + 200), 131 / 120
     want = [("lamb", month(0), 2, 131.0, 1.0, 131.0), ("lamb", month(1), 1, 220.0, second, 220 * second), ("lamb", month(2), 0, 50.0, first * second, 50 * first * second)]
     assert [f[:3] for f in found] == [w[:3] for w in want]
