@@ -74,6 +74,8 @@ def forecast_track_record(
     error: Column = F.when(F.col("actual") != 0, (F.col("base") - F.col("actual")) / F.abs("actual") * 100)
     return compared.select(
         F.col("forecast_year").cast("int").alias("forecast_year"), "target_metric", "product", "period",
-        *[F.round(c, 2).alias(c) for c in (*config.SCENARIOS, "actual")], F.round(error, 2).alias("error_pct"),
+        *[F.round(c, 2).alias(c) for c in config.SCENARIOS],
+        # As a decimal, a half is rounded up in whatever order the figures were summed.
+        F.round(F.col("actual").cast("decimal(38,6)"), 2).cast("double").alias("actual"), F.round(error, 2).alias("error_pct"),
         F.col("actual").between(F.col("conservative"), F.col("high")).alias("in_band"),
     )
