@@ -6,8 +6,8 @@ then column, then row of the underlying cell, so the winner never depends on
 input order.
 
 Rows are dealt out by key before they are ranked, so only the shuffled
-partitions are sorted. Their size follows the session's settings, while a split
-of a well compressed table can hold many millions of rows.
+partitions are sorted. Their number follows the rows of the tables read, so a task
+sorts no more in a large archive than in a small one.
 
 :func:`revision_impact` measures how much each release changed figures that
 an earlier release had already published, :func:`release_lateness` how long
@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drover.sources import storage
+
 # The column with the most values comes first: it settles nearly all comparisons when rows are sorted by key.
 PRODUCTION_KEY = ("series_id", "date")
 EXPORT_KEY = ("destination", "report_month", "metric_name")
@@ -39,8 +41,13 @@ def latest_by(
     ``together`` names the first few of the keys, if rows that are equal in these are to
     stay in one partition for a later window over them; that then needs no shuffle of its own.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order], *extra_order)
-    return df.repartition(*(together or keys)).withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    dealt = df.repartition(storage.sort_partitions(df), *(together or keys))
+    by = keys
+    if together is None:
+        # Most rows are put in order by one number, without a look at their texts.
+        dealt, by = dealt.withColumn("_key", F.xxhash64(*keys)), ("_key", *keys)
+    w = Window.partitionBy(*by).orderBy(*[F.col(c).desc_nulls_last() for c in order], *extra_order)
+    return dealt.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank", "_key")
 
 
 def latest_release_production(obs: DataFrame, keys: Sequence[str] = PRODUCTION_KEY) -> DataFrame:

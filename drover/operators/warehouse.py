@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from drover import config
 from drover.operators.clean import CLEAN_EXPORTS_CTE, CLEAN_PRODUCTION_CTE
-from drover.sources.storage import write_once
+from drover.sources.storage import sort_partitions, write_once
 
 FACT_PRODUCTION_COLUMNS = (
     "production_id", "folder_month", "date", "quarter", "year", "product", "metric_group", "unit", "measure",
@@ -59,7 +59,7 @@ def surrogate_key(df: DataFrame, name: str, order: Sequence[Column]) -> DataFram
     pass and the numbering pass read the same partitions even if an executor is
     lost in between.
     """
-    tagged = df.orderBy(*order).select(
+    tagged = df.repartitionByRange(sort_partitions(df), *order).sortWithinPartitions(*order).select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_pos"))
     tagged = write_once(tagged, "sorted")
     counts = tagged.groupBy("_part").agg(F.count("*").alias("_rows"), F.min("_pos").alias("_first"))

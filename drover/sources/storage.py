@@ -14,12 +14,16 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Rows of a published table that one task sorts.
+SORTED_ROWS = 500_000
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder of this session: ``spark.checkpoint.dir`` or the context's checkpoint folder."""
@@ -96,6 +100,17 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
     return write_and_read(df, f"{shared_dir(df.sparkSession)}/runs/{uuid.uuid4().hex}/{name}")
 
 
+def sort_partitions(df: DataFrame) -> int:
+    """How many partitions ``df`` is dealt out to before they are sorted: one for ``SORTED_ROWS`` rows, but one a core at least.
+
+    The rows of the Parquet files that ``df`` reads are counted, which takes no more than their footers.
+    """
+    spark = df.sparkSession
+    files = [unquote(f) for f in df.inputFiles() if f.endswith(".parquet")]
+    read = spark.read.parquet(*files).count() if files else 0
+    return max(spark.sparkContext.defaultParallelism, -(-read // SORTED_ROWS))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a completed write left its ``_SUCCESS`` marker at ``path``."""
     try:

@@ -7,7 +7,8 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from drover.operators import clean, revisions
+from drover.operators import clean, revisions, warehouse
+from drover.sources import storage
 from drover.sources.tables import EXPORT_OBS, METRIC_CATALOG
 from drover.streaming import releases
 
@@ -75,3 +76,13 @@ def test_rows_are_sorted_in_shuffled_partitions_only(spark):
     # The plan is printed from its result down to its source.
     before_shuffle = latest._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1].split("Exchange")[-1]
     assert "Scan" in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_sorted_partitions_follow_the_rows_read(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "with space" / "cells.parquet")
+    spark.range(100).selectExpr("id k", "'2024-01' release_month", "'f' source_file", "1 col_idx", "1 row_idx").write.parquet(path)
+    monkeypatch.setattr(storage, "SORTED_ROWS", 5)
+    latest = revisions.latest_by(spark.read.parquet(path), ["k"])
+    assert latest.count() == 100 and latest.rdd.getNumPartitions() == 20
+    keyed = warehouse.surrogate_key(spark.read.parquet(path), "n", [F.col("k").desc()])
+    assert [(r.n, r.k) for r in keyed.orderBy("n").collect()] == [(n, 100 - n) for n in range(1, 101)]
