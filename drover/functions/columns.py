@@ -17,7 +17,7 @@ from drover import config
 _RELEASE_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
 # A plain signed decimal: digits with an optional fraction, no separators or exponent.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_ISO_DATE_WITH_OPTIONAL_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+_ISO_DATE_WITH_OPTIONAL_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
 
 
 def _col(c) -> Column:
@@ -29,8 +29,6 @@ def _col(c) -> Column:
 WS = r"(?U)[\s\x{1c}-\x{1f}]"
 
 
-# Text that starts and ends with a visible ASCII character.
-_STRIPPED = r"^[!-~](?s:.*[!-~])?\z"
 # Visible ASCII words with one space between them.
 _COLLAPSED = r"^[!-~]++(?: [!-~]++)*+\z"
 
@@ -38,7 +36,9 @@ _COLLAPSED = r"^[!-~]++(?: [!-~]++)*+\z"
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space, Unicode spaces included."""
     c = _col(c)
-    return F.when(c.rlike(_STRIPPED), c).otherwise(F.trim(c, F.lit(config.WHITESPACE)))
+    # Text is compared byte by byte, so these bounds tell whether it starts and ends with a visible ASCII character.
+    visible = lambda text: (text >= "!") & (text < "\x7f")
+    return F.when(visible(c) & visible(F.substring(c, -1, 1)), c).otherwise(F.trim(c, F.lit(config.WHITESPACE)))
 
 
 def collapse_ws(c) -> Column:
@@ -47,6 +47,15 @@ def collapse_ws(c) -> Column:
     return F.when(c.rlike(_COLLAPSED), c).otherwise(F.trim(F.regexp_replace(c, WS + "+", " "), F.lit(" ")))
 
 
+def split_parts(c) -> Column:
+    """The parts of a text with semicolons between them, stripped and without the empty ones."""
+    c = _col(c)
+    # Between visible words with single spaces, a part has one space at most on either side.
+    plain = F.replace(F.replace(c, F.lit(" ;"), F.lit(";")), F.lit("; "), F.lit(";"))
+    joined = F.when(c.rlike(_COLLAPSED), plain).otherwise(F.regexp_replace(strip_ws(c), f"{WS}*;{WS}*", ";"))
+    return F.array_remove(F.split(joined, ";"), "")
+
+
 def valid_release_month(c) -> Column:
     """True when the text is a release folder name ``YYYY-MM`` with month 01-12."""
     return F.coalesce(_col(c).rlike(_RELEASE_MONTH), F.lit(False))
@@ -67,10 +76,7 @@ def lenient_decimal(c) -> Column:
 def iso_date(c) -> Column:
     """An ISO date, optionally followed by a time of day, as a date; anything else is null."""
     s = strip_ws(c)
-    return F.when(
-        s.rlike(_ISO_DATE_WITH_OPTIONAL_TIME),
-        F.try_to_date(F.regexp_extract(s, _ISO_DATE_WITH_OPTIONAL_TIME, 1), "yyyy-MM-dd"),
-    )
+    return F.when(s.rlike(_ISO_DATE_WITH_OPTIONAL_TIME), F.substring(s, 1, 10).try_cast("date"))
 
 
 def title_month_match(c) -> Column:
@@ -88,10 +94,10 @@ def title_month_match(c) -> Column:
 def month_of_match(found) -> Column:
     """First day of the month named by a :func:`title_month_match` result."""
     found = _col(found)
-    name = F.regexp_extract(found, r"^[A-Za-z]+", 0)
     year = F.substring(found, -4, 4).cast("int")
-    month = F.array_position(F.array(*[F.lit(m) for m in config.MONTH_NAMES]), name)
-    return F.make_date(year, month.cast("int"), F.lit(1))
+    # Three letters tell the months apart.
+    place = F.instr(F.lit("".join(name[:3] for name in config.MONTH_NAMES)), F.substring(found, 1, 3))
+    return F.make_date(year, ((place + 2) / 3).cast("int"), F.lit(1))
 
 
 def month_from_title(c) -> Column:

@@ -62,7 +62,9 @@ def is_subtotal(destination) -> Column:
     """True for report subtotal rows: empty, an exact subtotal label, or a ``Total``/``Other`` prefix."""
     d = F.col(destination) if isinstance(destination, str) else destination
     exact, prefix = "|".join(("", *config.SUBTOTAL_EXACT)), "|".join(config.SUBTOTAL_PREFIXES)
-    return F.coalesce(d.rlike(rf"^(?:(?:{exact})\z|(?i:{prefix}){C.WS})"), F.lit(False))
+    # Most names are ruled out by their first letter.
+    initials = {"", *(name[0] for name in config.SUBTOTAL_EXACT), *(case(name[0]) for name in config.SUBTOTAL_PREFIXES for case in (str.lower, str.upper))}
+    return F.coalesce(F.substring(d, 1, 1).isin(*sorted(initials)) & d.rlike(rf"^(?:(?:{exact})\z|(?i:{prefix}){C.WS})"), F.lit(False))
 
 
 def report_scope_columns(source_file) -> list[Column]:
@@ -96,6 +98,8 @@ def export_cells(
     rows = (
         export_obs
         .filter(C.valid_release_month("release_month"))
+        .filter(C.plain_decimal("amount") > 0)
+        .filter(~is_subtotal(C.strip_ws("destination")))
         # The title is scanned once; the month is then read from the short match.
         .withColumn("_title_month", C.title_month_match("report_title"))
         .select(
@@ -109,10 +113,9 @@ def export_cells(
             C.strip_ws("destination").alias("destination"),
             # Never null, so the catalog join needs no filter that works the name out once more.
             F.coalesce(C.collapse_ws("metric_name"), F.lit("")).alias("metric_name"),
-            C.plain_decimal("amount").alias("tonnes"),
+            # Only plain decimals are left, so the text is not looked at again.
+            F.col("amount").try_cast("double").alias("tonnes"),
         )
-        .filter(~is_subtotal("destination"))
-        .filter(F.col("tonnes") > 0)
         # The parsed month is referenced by name here, so its pattern runs once per row.
         .withColumn("report_month", F.when(F.col("report_month").isNotNull(), F.col("report_month")).otherwise(
             F.raise_error(F.concat(F.lit("report title names no month: "),
@@ -153,12 +156,16 @@ def clean_exports(
     scopes: Sequence[str] | None = None,
     extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """The clean export fact: one latest-release row per report month, destination and metric.
+    """The clean export fact: one latest-release row per report month, destination and metric."""
+    cells = export_cells(export_obs, metric_catalog, scopes, extra_keys)
+    return latest_exports(data_window_filter(cells, "report_month", start, end), extra_keys)
+
+
+def latest_exports(cells: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """Of valid export cells, the latest release's row per report month, destination and metric.
 
     What follows from the report file and month is added to the latest rows only, so less is sorted.
     """
-    cells = export_cells(export_obs, metric_catalog, scopes, extra_keys)
-    cells = data_window_filter(cells, "report_month", start, end)
     latest = latest_by(cells, (*extra_keys, *EXPORT_KEY), extra_order=[F.col("tonnes").desc()])
     return describe_exports(latest).select(*extra_keys, *EXPORT_COLUMNS)
 
@@ -172,8 +179,11 @@ def split_description(description) -> list[Column]:
     Parts are stripped and empty parts discarded; absent parts are null. The
     national label becomes the country name.
     """
-    d = F.col(description) if isinstance(description, str) else description
-    parts = F.filter(F.transform(F.split(d, ";"), lambda p: C.strip_ws(p)), lambda p: p != "")
+    return name_parts(C.split_parts(description))
+
+
+def name_parts(parts: Column) -> list[Column]:
+    """measure, animal and state from the parts of a description."""
     state = F.get(parts, 2)
     return [
         F.get(parts, 0).alias("measure"),
@@ -195,17 +205,23 @@ def production_observations(
         .filter(F.col("series_type") == config.KEPT_SERIES_TYPE)
         .withColumn("stem", F.regexp_replace("source_file", r"\.xlsx$", ""))
         .join(catalog, "stem", "inner")
+        # Texts are parsed in a generator, since a filter on plain columns would parse them once more.
+        .select("*", F.inline(F.array(F.struct(
+            C.iso_date("date_text").alias("date"),
+            C.split_parts("description").alias("_parts"),
+            C.lenient_decimal("value_text").alias("value"),
+        ))))
         .select(
             *extra_keys,
             "release_month",
-            C.iso_date("date_text").alias("date"),
+            "date",
             "product",
             "metric_group",
             "unit",
-            *split_description("description"),
+            *name_parts(F.col("_parts")),
             "series_type",
             "series_id",
-            C.lenient_decimal("value_text").alias("value"),
+            "value",
             "source_file",
             *CELL_POSITION,
         )

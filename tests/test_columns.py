@@ -66,3 +66,10 @@ def test_description_split(spark):
     got = [tuple(r) for r in df.select(*clean.split_description("d")).collect()]
     assert got == [("Meat Produced", "Beef", "Australia"), ("Slaughtered", "Cattle", "North"),
                    ("Slaughtered", "Lambs", None), ("Slaughtered", "Lambs", "West")]
+
+
+def test_split_parts(spark):
+    texts = ["a ; b c ; d ;", ";a;; b", " a\t; b  c ;;d ", "é ; x", "a  ;  b", ";", "", None]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(C.split_parts("t")).collect()]
+    want = [None if t is None else [p.strip() for p in t.split(";") if p.strip()] for t in texts]
+    assert got == want
