@@ -19,7 +19,7 @@ from drover.operators import (
     audit, best_method, change_log, clean, development, drivers, forecast, forecast_tables, ledger, reconcile, reporting, revisions, rollup,
     screening, summary, track_record, warehouse,
 )
-from drover.plans.context import Report
+from drover.plans.context import SHARED_EXPORT_COLUMNS, Report
 from drover.sources import storage, workbooks
 from drover.sources.tables import Archive
 from drover.streaming import releases
@@ -395,10 +395,18 @@ def reconciled_export_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_track_record(spark: SparkSession, root: str) -> DataFrame:
-    """The forecast that each past year would have had from the releases known before it, beside what came."""
-    r = _shared_report(spark, root)
-    return track_record.forecast_track_record(
-        clean.export_rows(r.export_obs, r.metric_catalog), r.production_cells, r.monthly_totals, r.market_summary)
+    """The forecast that each past year would have had from the releases known before it, beside what came.
+
+    The cells of all releases are cleaned once and stored; today's figures and the past ones are both taken from there.
+    """
+    r = _report(spark, root)
+    exports = storage.write_once(clean.export_cells(r.export_obs, r.metric_catalog), "export_cells")
+    production = storage.write_once(r.production_cells, "production_cells")
+    r.__dict__.update({
+        "exports_clean": storage.write_once(clean.latest_exports(exports).select(*SHARED_EXPORT_COLUMNS), "exports_clean"),
+        "production_latest": clean.latest_production(production),
+    })
+    return track_record.forecast_track_record(exports, production, r.monthly_totals, r.market_summary)
 
 
 def destination_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
