@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Rows of a published table that one task sorts.
-SORTED_ROWS = 500_000
+SORTED_ROWS = 1_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
