@@ -9,6 +9,10 @@ ones suffice, which keeps it out of the lists of frequent shingles.
 Groups are what counts, not all of their pairs. So each text is first compared
 with one member of each of its lists; only texts that then still lie in different
 groups are compared further, which links everything that all pairs would link.
+
+Where very many texts share most of their shingles and yet lie in different groups,
+sketches are too coarse to tell which of them may match. These texts are looked up by
+the rarest shingles of their whole sets, so one that is unlike all others meets few.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ SIMILARITY = 0.8
 # Of 64 values in the sketch of a pair's union, a pair with similarity 0.8 shares 51 on average;
 # fewer than 32 have a probability below one in ten million.
 LEAST_SHARED = 32
+# Texts of a list that would have more pairs to compare than this are looked up by their whole sets.
+CROWDED = 1_000
 
 
 def shingle_hashes(text: str | None, words: int) -> set[int]:
@@ -78,7 +84,7 @@ def shared_values(values: DataFrame) -> DataFrame:
     return shared.groupBy("id", "n", "kept", "group").agg(ordered.alias("values"))
 
 
-def inverted_lists(shared: DataFrame) -> DataFrame:
+def inverted_lists(shared: DataFrame, complete: bool = False) -> DataFrame:
     """``value``, ``id``, ``n``, ``group``, ``place``, ``needed`` and ``onward`` for each retained value that a text is listed under.
 
     A pair that shares ``LEAST_SHARED`` of ``SKETCH`` values also shares one of
@@ -88,9 +94,10 @@ def inverted_lists(shared: DataFrame) -> DataFrame:
     sets have. The order puts first what
     no other group retains, which needs no list, and then goes by frequency.
     ``needed`` is how many values the text must share with any other that it is linked
-    with, and ``onward`` how many it has from this one on.
+    with, and ``onward`` how many it has from this one on. ``complete`` says that the
+    values are those of whole sets instead of sketches.
     """
-    whole = F.col("kept") < (SKETCH + 1) * SIMILARITY
+    whole = F.lit(complete) | (F.col("kept") < (SKETCH + 1) * SIMILARITY)
     needed = F.when(whole, F.ceil(F.col("kept") * SIMILARITY - 1e-9)).otherwise(LEAST_SHARED).cast("int")
     sized = shared.select("id", "n", "group", "values", needed.alias("needed"), F.size("values").alias("size"))
     under = F.slice("values", F.lit(1), F.greatest(F.lit(0), F.col("size") - F.col("needed") + 1))
@@ -98,6 +105,14 @@ def inverted_lists(shared: DataFrame) -> DataFrame:
     return placed.select("value", "id", "n", "group", "place", "needed", (F.col("size") - F.col("place")).alias("onward"))
 
 
+def mixed_lists(lists: DataFrame) -> DataFrame:
+    """The lists with texts of several groups, with their ``largest`` group and the number of ``pairs`` with a text outside of it."""
+    sizes = lists.groupBy("value", "group").agg(F.count("*").alias("texts"))
+    pairs = F.sum("texts") * (F.sum("texts") - F.max("texts"))
+    mixed = sizes.groupBy("value").agg(F.max_by("group", F.struct("texts", "group")).alias("largest"), pairs.alias("pairs")).where("pairs > 0")
+    return lists.join(stored(mixed, "mixed"), "value")
+
+
 def _similar_sizes(a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * round(SIMILARITY * 100)
 
@@ -122,9 +137,9 @@ def likely_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(held >= least).select("a", "b")
 
 
-def confirmed_pairs(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The pairs whose full shingle sets have the wanted Jaccard similarity."""
-    needed = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "needed")
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``id`` and ``hashes``, all shingles, of the texts that ``ids`` (one column) names."""
+    needed = stored(ids.toDF("doc_id").distinct(), "needed")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_parts(batches):
@@ -132,7 +147,31 @@ def confirmed_pairs(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["id", "hashes"])
 
     texts = docs.select("doc_id", "text").join(needed, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(hashed, "id bigint, hashes array<bigint>").dropDuplicates(["id"]), "sets")
+    return stored(texts.mapInArrow(hashed, "id bigint, hashes array<bigint>").dropDuplicates(["id"]), "sets")
+
+
+def crowded_pairs(crowded: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The pairs of texts in different groups that may be linked, by the rarest shingles of their whole sets.
+
+    ``crowded`` has ``id`` and ``group``. How many shingles a pair must share follows from
+    the sizes of both sets. The first that it shares, rarest first, thus stands so early in
+    both that as many are left from there on.
+    """
+    sets = shingle_sets(docs, crowded.select("id"), words).join(crowded, "id")
+    size = F.size("hashes").cast("bigint")
+    values = sets.select("id", size.alias("n"), size.alias("kept"), "group", F.explode("hashes").alias("value"))
+    listed = stored(mixed_lists(inverted_lists(shared_values(values), complete=True)), "crowded-lists")
+    outside = listed.where(F.col("group") != F.col("largest")).select("value", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "group", "onward")])
+    once = (F.col("group") == F.col("largest")) | (F.col("a_id") < F.col("id"))
+    percent = round(SIMILARITY * 100)
+    enough = F.least("a_onward", "onward") * (100 + percent) >= (F.col("a_n") + F.col("n")) * percent
+    pairs = outside.join(listed, "value").where((F.col("a_group") != F.col("group")) & enough & once)
+    return pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct()
+
+
+def confirmed_pairs(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The pairs whose full shingle sets have the wanted Jaccard similarity."""
+    sets = shingle_sets(docs, pairs.select("a").union(pairs.select("b")), words)
     both = pairs.join(sets.withColumnsRenamed({"id": "a", "hashes": "x"}), "a").join(sets.withColumnsRenamed({"id": "b", "hashes": "y"}), "b")
     shared = F.size(F.array_intersect("x", "y"))
     enough = shared * 100 >= (F.size("x") + F.size("y") - shared) * round(SIMILARITY * 100)
@@ -173,18 +212,19 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     retained = shared.select("id", "n", "kept", F.explode("values").alias("value")).join(groups, F.col("id") == F.col("node"), "left")
     retained = retained.select("id", "n", "kept", F.coalesce("component", "id").alias("group"), "value")
     placed = stored(inverted_lists(shared_values(retained)), "lists")
-    sizes = placed.groupBy("value", "group").agg(F.count("*").alias("texts"))
-    mixed = sizes.groupBy("value").agg(F.max_by("group", F.struct("texts", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
-    placed = placed.join(stored(mixed.select("value", "largest"), "mixed"), "value")
+    placed = mixed_lists(placed)
     before = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = stored(placed.withColumn("earlier", F.collect_list("value").over(before)), "mixed-lists")
-    outside = placed.where(F.col("group") != F.col("largest")).drop("largest", "place")
+    # A pair whose first list is crowded is found by whole sets, since both of its texts then are among the crowded.
+    crowded = crowded_pairs(stored(placed.where(F.col("pairs") > CROWDED).select("id", "group").distinct(), "crowded"), docs, words)
+    placed = placed.where(F.col("pairs") <= CROWDED)
+    outside = placed.where(F.col("group") != F.col("largest")).drop("largest", "place", "pairs")
     outside = outside.withColumnsRenamed({"id": "a", **{c: f"a_{c}" for c in ("n", "group", "needed", "onward", "earlier")}})
     once = ((F.col("group") == F.col("largest")) | (F.col("a") < F.col("id"))) & ~F.arrays_overlap("a_earlier", "earlier")
     enough = F.least("a_onward", "onward") >= F.greatest("a_needed", "needed")
     left = outside.join(placed, "value").where((F.col("a_group") != F.col("group")) & _similar_sizes(F.col("a_n"), F.col("n")) & enough & once)
     left = left.select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b"))
-    more = confirmed_pairs(stored(likely_pairs(left, texts), "likely"), docs, words)
+    more = confirmed_pairs(stored(likely_pairs(left, texts).union(crowded), "likely"), docs, words)
 
     groups = connected_components(links.union(more))
     named = classes.join(groups, F.col("id") == F.col("node"), "left").select("content", F.coalesce("component", "id").alias("component_id"))

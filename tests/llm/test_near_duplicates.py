@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from drover.llm import near_duplicates
 from drover.llm.near_duplicates import group_near_duplicates
 
 
@@ -51,6 +52,27 @@ def test_groups_match_all_pairs(spark, words):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(docs, words)
 
 
+@pytest.mark.parametrize("words", [2, 5])
+def test_groups_match_all_pairs_in_crowded_lists(spark, monkeypatch, words):
+    monkeypatch.setattr(near_duplicates, "CROWDED", 0)
+    rng = random.Random(words)
+    vocabulary = [f"w{i}" for i in range(60)]
+    docs = list(enumerate([text for length in (20, 70, 120, 200) for text in family(rng, 40, length, length // 8, vocabulary)], 1))
+    found = group_near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), words).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == groups(docs, words)
+
+
+def test_texts_that_share_much_but_too_little_are_not_all_compared(spark, monkeypatch):
+    compared = []
+    confirmed = near_duplicates.confirmed_pairs
+    monkeypatch.setattr(near_duplicates, "confirmed_pairs", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    docs = [(i, " ".join([f"all{k}" for k in range(120)] + [f"own{i}-{k}" for k in range(20)])) for i in range(100)]
+    found = group_near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), 1).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i for i in range(100)}
+    # The second comparison is that of texts in different groups; all pairs would be 4,950.
+    assert compared[1] < 1000
+
+
 def test_texts_just_below_and_above_the_size_of_a_sketch(spark):
     docs = []
     for i in range(200):
