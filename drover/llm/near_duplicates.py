@@ -7,7 +7,7 @@ lists a text enters follows from how many values a pair must share: the rarest
 ones suffice, which keeps it out of the lists of frequent shingles.
 
 Groups are what counts, not all of their pairs. So each text is first compared
-with one member of each of its lists; only texts that then still lie in different
+with the most typical member of each of its lists; only texts that then still lie in different
 groups are compared further, which links everything that all pairs would link.
 
 Where very many texts share most of their shingles and yet lie in different groups,
@@ -76,16 +76,20 @@ def shared_values(values: DataFrame) -> DataFrame:
     """Of each text's retained values those that texts of other groups retain too, most common last.
 
     ``values`` has ``id``, ``n``, ``kept``, ``group`` and ``value``. Returns one
-    row a text, with ``values`` as an array.
+    row a text, with ``values`` as an array and ``typical``, the number of them that are
+    about as common as the middle one. Of texts that are edited copies of each other the
+    one with the fewest edits has most of these.
     """
     tally = values.groupBy("value").agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
     shared = values.join(stored(tally.where("low < high").select("value", "texts"), "values"), "value")
-    ordered = F.array_sort(F.collect_list(F.struct("texts", "value")))["value"]
-    return shared.groupBy("id", "n", "kept", "group").agg(ordered.alias("values"))
+    ordered = shared.groupBy("id", "n", "kept", "group").agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("ordered"))
+    middle = F.element_at("ordered", F.ceil(F.size("ordered") / 2).cast("int"))["texts"]
+    typical = F.size(F.filter("ordered", lambda v: (v["texts"] * 2 >= middle) & (v["texts"] <= middle * 2)))
+    return ordered.select("id", "n", "kept", "group", F.col("ordered.value").alias("values"), typical.alias("typical"))
 
 
 def inverted_lists(shared: DataFrame, complete: bool = False) -> DataFrame:
-    """``value``, ``id``, ``n``, ``group``, ``place``, ``needed`` and ``onward`` for each retained value that a text is listed under.
+    """``value``, ``id``, ``n``, ``group``, ``typical``, ``place``, ``needed`` and ``onward`` for each retained value that a text is listed under.
 
     A pair that shares ``LEAST_SHARED`` of ``SKETCH`` values also shares one of
     the first ``SKETCH - LEAST_SHARED + 1`` of either side, in any common order;
@@ -99,10 +103,21 @@ def inverted_lists(shared: DataFrame, complete: bool = False) -> DataFrame:
     """
     whole = F.lit(complete) | (F.col("kept") < (SKETCH + 1) * SIMILARITY)
     needed = F.when(whole, F.ceil(F.col("kept") * SIMILARITY - 1e-9)).otherwise(LEAST_SHARED).cast("int")
-    sized = shared.select("id", "n", "group", "values", needed.alias("needed"), F.size("values").alias("size"))
+    sized = shared.select("id", "n", "group", "typical", "values", needed.alias("needed"), F.size("values").alias("size"))
     under = F.slice("values", F.lit(1), F.greatest(F.lit(0), F.col("size") - F.col("needed") + 1))
-    placed = sized.select("id", "n", "group", "needed", "size", F.posexplode(under).alias("place", "value"))
-    return placed.select("value", "id", "n", "group", "place", "needed", (F.col("size") - F.col("place")).alias("onward"))
+    placed = sized.select("id", "n", "group", "typical", "needed", "size", F.posexplode(under).alias("place", "value"))
+    return placed.select("value", "id", "n", "group", "typical", "place", "needed", (F.col("size") - F.col("place")).alias("onward"))
+
+
+def led_pairs(lists: DataFrame) -> DataFrame:
+    """Each text with the most typical member of each of its lists, unless both are in one group or differ too much in size.
+
+    Edited copies of one text share most of their lists, which then have the same leader,
+    the one that most of them are close to. So a text meets few leaders, however many copies there are.
+    """
+    leaders = lists.groupBy("value").agg(F.max_by(F.struct("id", "n", "group"), F.struct("typical", F.xxhash64("id"), "id")).alias("leader"))
+    led = lists.join(leaders, "value").where((F.col("group") != F.col("leader.group")) & _similar_sizes(F.col("n"), F.col("leader.n")))
+    return led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
 
 
 def mixed_lists(lists: DataFrame) -> DataFrame:
@@ -156,22 +171,34 @@ def crowded_pairs(crowded: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     ``crowded`` has ``id`` and ``group``. How many shingles a pair must share follows from
     the sizes of both sets. The first that it shares, rarest first, thus stands so early in
     both that as many are left from there on.
+
+    Whole sets also show which text is the most typical, so each text meets that one first. What
+    is linked with it, and so in its group, needs no comparison with the other members.
     """
-    sets = shingle_sets(docs, crowded.select("id"), words).join(crowded, "id")
+    sets = shingle_sets(docs, crowded.select("id"), words)
     size = F.size("hashes").cast("bigint")
-    values = sets.select("id", size.alias("n"), size.alias("kept"), "group", F.explode("hashes").alias("value"))
-    listed = stored(mixed_lists(inverted_lists(shared_values(values), complete=True)), "crowded-lists")
+    values = sets.join(crowded, "id").select("id", size.alias("n"), size.alias("kept"), "group", F.explode("hashes").alias("value"))
+    lists = stored(inverted_lists(shared_values(values), complete=True), "crowded-lists")
+    links = stored(similar_pairs(stored(led_pairs(lists), "led"), sets), "links")
+    ends = links.join(crowded.toDF("a", "x"), "a").join(crowded.toDF("b", "y"), "b")
+    merged = connected_components(ends.select("x", "y")).withColumnRenamed("node", "group")
+    lists = lists.join(merged, "group", "left").withColumn("group", F.coalesce("component", "group")).drop("component", "typical")
+    listed = stored(mixed_lists(lists), "mixed-lists")
     outside = listed.where(F.col("group") != F.col("largest")).select("value", *[F.col(c).alias(f"a_{c}") for c in ("id", "n", "group", "onward")])
     once = (F.col("group") == F.col("largest")) | (F.col("a_id") < F.col("id"))
     percent = round(SIMILARITY * 100)
     enough = F.least("a_onward", "onward") * (100 + percent) >= (F.col("a_n") + F.col("n")) * percent
     pairs = outside.join(listed, "value").where((F.col("a_group") != F.col("group")) & enough & once)
-    return pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct()
+    return pairs.select(F.least("a_id", "id").alias("a"), F.greatest("a_id", "id").alias("b")).distinct().union(links)
 
 
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """The pairs whose full shingle sets have the wanted Jaccard similarity."""
-    sets = shingle_sets(docs, pairs.select("a").union(pairs.select("b")), words)
+    return similar_pairs(pairs, shingle_sets(docs, pairs.select("a").union(pairs.select("b")), words))
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that have the wanted Jaccard similarity by their ``sets`` (``id``, ``hashes``)."""
     both = pairs.join(sets.withColumnsRenamed({"id": "a", "hashes": "x"}), "a").join(sets.withColumnsRenamed({"id": "b", "hashes": "y"}), "b")
     shared = F.size(F.array_intersect("x", "y"))
     enough = shared * 100 >= (F.size("x") + F.size("y") - shared) * round(SIMILARITY * 100)
@@ -197,12 +224,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     retained = texts.select("id", "n", F.size("sketch").alias("kept"), F.col("id").alias("group"), F.explode("sketch").alias("value"))
     shared = stored(shared_values(retained), "shared")
 
-    # First each text meets one random member of each of its lists.
-    lists = stored(inverted_lists(shared).select("value", "id", "n"), "lists")
-    leaders = lists.groupBy("value").agg(F.min_by(F.struct("id", "n"), F.struct(F.xxhash64("value", "id"), "id")).alias("leader"))
-    led = lists.join(leaders, "value").where(F.col("id") != F.col("leader.id")).where(_similar_sizes(F.col("n"), F.col("leader.n")))
-    led = led.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
-    links = stored(confirmed_pairs(stored(likely_pairs(led, texts), "likely"), docs, words), "links")
+    # First each text meets the most typical member of each of its lists.
+    lists = stored(inverted_lists(shared).select("value", "id", "n", "group", "typical"), "lists")
+    links = stored(confirmed_pairs(stored(likely_pairs(led_pairs(lists), texts), "likely"), docs, words), "links")
 
     # Then only texts of different groups can still bring groups together. What one group alone
     # retains needs no lists any more, and in the others the texts outside of a list's largest group
@@ -211,7 +235,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5) -> DataFrame:
     groups = connected_components(links)
     retained = shared.select("id", "n", "kept", F.explode("values").alias("value")).join(groups, F.col("id") == F.col("node"), "left")
     retained = retained.select("id", "n", "kept", F.coalesce("component", "id").alias("group"), "value")
-    placed = stored(inverted_lists(shared_values(retained)), "lists")
+    placed = stored(inverted_lists(shared_values(retained)).drop("typical"), "lists")
     placed = mixed_lists(placed)
     before = Window.partitionBy("id").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     placed = stored(placed.withColumn("earlier", F.collect_list("value").over(before)), "mixed-lists")

@@ -73,6 +73,22 @@ def test_texts_that_share_much_but_too_little_are_not_all_compared(spark, monkey
     assert compared[1] < 1000
 
 
+def test_copies_that_are_only_close_to_their_original_are_not_all_compared(spark, monkeypatch):
+    compared = []
+    confirmed = near_duplicates.confirmed_pairs
+    monkeypatch.setattr(near_duplicates, "confirmed_pairs", lambda pairs, *rest: compared.append(pairs.count()) or confirmed(pairs, *rest))
+    rng = random.Random(3)
+    original = [f"w{k}" for k in range(140)]
+    docs = [(0, " ".join(original))]
+    for i in range(1, 150):
+        replaced = set(rng.sample(range(140), 15))
+        docs.append((i, " ".join(f"own{i}-{k}" if k in replaced else w for k, w in enumerate(original))))
+    found = group_near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), 1).collect()
+    assert {r.component_id for r in found} == {0}
+    # All pairs would be 11,175.
+    assert sum(compared) < 1500, compared
+
+
 def test_texts_just_below_and_above_the_size_of_a_sketch(spark):
     docs = []
     for i in range(200):
